@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
-from aircask.operators import records as R
 from aircask.plans.ingest import ingest, replay_landing
 from aircask.session import run_dir
 from aircask.sources.archive import ArchiveTable
@@ -115,7 +114,8 @@ def manifest_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 def gzip_decompress(spark: SparkSession, tables: str) -> DataFrame:
     """Every non-empty '.csv.gz' object decompressed to UTF-8 text, or marked bad."""
-    return A.decode_objects(_objects(spark, tables)).select("key", "ok", "n_bytes", "text", "error")
+    decoded = A.decode_objects(_objects(spark, tables))
+    return decoded.select("key", "ok", F.when(F.col("ok"), F.col("n_bytes")).alias("n_bytes"), "text", "error")
 
 
 def archive_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -145,12 +145,125 @@ def landing_upsert(spark: SparkSession, tables: str, cut: int | None = None) ->
 
 def lower_median(df: DataFrame, column: str) -> int | None:
     """The lower median of a column, computed exactly by Spark."""
-    row = df.select(F.percentile_disc(column, 0.5).alias("m")).collect()[0]
+    row = df.select(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)").alias("m")).collect()[0]
     return row.m
 
 
-def _archive_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines of every good archive data file: name is the key."""
-    good = A.decode_objects(_objects(spark, tables)).where("ok")
-    files = good.select(F.col("key").alias("file_name"), F.lit(True).alias("decoded"), "text")
-    return R.line_rows(R.with_records(files))
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+# Manifest rows checked: a year is an optional sign and ASCII digits, white space around.
+CHECKED_MANIFEST_CTE = r"""
+checked_years AS (
+  SELECT row_no, coalesce(location_id, '') AS location_id,
+         TRY_CAST(NULLIF(regexp_extract(coalesce(start_year, ''),
+           '^[ \t\n\x0b\f\r]*([+-]?[0-9]+)[ \t\n\x0b\f\r]*$', 1), '') AS INTEGER) AS lo,
+         TRY_CAST(NULLIF(regexp_extract(coalesce(end_year, ''),
+           '^[ \t\n\x0b\f\r]*([+-]?[0-9]+)[ \t\n\x0b\f\r]*$', 1), '') AS INTEGER) AS hi
+  FROM site_manifest
+), checked AS (
+  SELECT row_no, location_id,
+         CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN lo END AS start_year_int,
+         CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN hi END AS end_year_int,
+         (lo IS NOT NULL AND hi IS NOT NULL) AS valid,
+         CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN NULL
+              WHEN lo IS NULL AND hi IS NULL THEN 'both'
+              WHEN lo IS NULL THEN 'start_year' ELSE 'end_year' END AS reason
+  FROM checked_years
+), asked AS (
+  SELECT row_no, location_id, CAST(unnest(range(start_year_int, end_year_int + 1)) AS INTEGER) AS year
+  FROM checked WHERE valid AND start_year_int <= end_year_int
+), requests AS (
+  SELECT location_id, year, max(row_no) AS row_no,
+         'records/csv.gz/locationid=' || location_id || '/year=' || CAST(year AS VARCHAR) || '/' AS prefix
+  FROM asked GROUP BY location_id, year
+), usable AS (
+  SELECT * FROM archive_objects
+  WHERE size > 0 AND NOT regexp_matches(regexp_extract(key, '[^/]*$'), '^[_.]')
+)"""
+
+MANIFEST_VALIDATE_SQL = "WITH" + CHECKED_MANIFEST_CTE + "\nSELECT * FROM checked"
+
+MANIFEST_REQUESTS_SQL = "WITH" + CHECKED_MANIFEST_CTE + "\nSELECT location_id, year, row_no, prefix FROM requests"
+
+REQUEST_OVERLAPS_SQL = "WITH" + CHECKED_MANIFEST_CTE + """
+SELECT location_id, year, count(*) AS n_rows, list_sort(list(row_no)) AS row_nos
+FROM asked GROUP BY location_id, year HAVING count(*) >= 2"""
+
+ARCHIVE_LIST_SQL = r"""
+SELECT key, regexp_extract(key, '[^/]*$') AS file_name,
+       CASE WHEN starts_with(key, 'records/csv.gz/locationid=')
+            THEN regexp_extract(key, '^records/csv\.gz/locationid=([^/]*)', 1) END AS location_id,
+       CASE WHEN starts_with(key, 'records/csv.gz/locationid=')
+             AND regexp_full_match(regexp_extract(key, '/year=([^/]*)', 1), '[0-9]+')
+            THEN TRY_CAST(regexp_extract(key, '/year=([^/]*)', 1) AS INTEGER) END AS year,
+       size, last_modified
+FROM archive_objects"""
+
+MANIFEST_SELECT_SQL = "WITH" + CHECKED_MANIFEST_CTE + """
+SELECT o.key, r.location_id, r.year, r.row_no, o.size
+FROM archive_objects o JOIN requests r ON starts_with(o.key, r.prefix)"""
+
+MISSING_PARTITIONS_SQL = "WITH" + CHECKED_MANIFEST_CTE + """
+SELECT location_id, year, prefix, row_no FROM requests r
+WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE starts_with(u.key, r.prefix))"""
+
+LANDING_NAME_SQL = r"""
+WITH b AS (SELECT key, regexp_extract(key, '[^/]*$') AS base_name FROM archive_objects)
+SELECT key, base_name,
+       CASE WHEN suffix(base_name, '.csv.gz') THEN left(base_name, length(base_name) - 3) ELSE base_name END
+         AS file_name,
+       'landing/' || CASE WHEN suffix(base_name, '.csv.gz') THEN left(base_name, length(base_name) - 3)
+                          ELSE base_name END AS path
+FROM b"""
+
+LANDING_DEDUPE_SQL = "WITH" + CHECKED_MANIFEST_CTE + r""", named AS (
+  SELECT u.key, r.row_no, r.year,
+         CASE WHEN suffix(regexp_extract(u.key, '[^/]*$'), '.csv.gz')
+              THEN left(regexp_extract(u.key, '[^/]*$'), length(regexp_extract(u.key, '[^/]*$')) - 3)
+              ELSE regexp_extract(u.key, '[^/]*$') END AS file_name
+  FROM usable u JOIN requests r ON starts_with(u.key, r.prefix)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY row_no DESC, year DESC, key DESC) AS rk,
+         count(*) OVER (PARTITION BY file_name) AS n_candidates
+  FROM named
+)
+SELECT file_name, key, n_candidates FROM ranked WHERE rk = 1"""
+
+PARTITION_INVENTORY_SQL = "WITH listed AS (" + ARCHIVE_LIST_SQL + r""")
+SELECT location_id, year, count(*) AS n_objects,
+       count(*) FILTER (WHERE suffix(file_name, '.csv.gz') AND NOT regexp_matches(file_name, '^[_.]')
+                        AND size > 0) AS n_data_files,
+       sum(size) AS total_bytes, min(last_modified) AS first_modified, max(last_modified) AS last_modified
+FROM listed WHERE location_id IS NOT NULL AND year IS NOT NULL GROUP BY location_id, year"""
+
+BASENAME_CONFLICTS_SQL = "WITH named AS (" + LANDING_NAME_SQL + """)
+SELECT file_name, count(*) AS n_keys, list_sort(list(key)) AS keys
+FROM named GROUP BY file_name HAVING count(*) >= 2"""
+
+LATE_OBJECTS_SQL = r"""
+WITH b AS (
+  SELECT key, last_modified, regexp_extract(key, '[^/]*$') AS base_name FROM archive_objects
+), d AS (
+  SELECT key, last_modified, regexp_extract(base_name, '^location-([^-]*)-[0-9]{8}', 1) AS location_id,
+         CAST(TRY_STRPTIME(regexp_extract(base_name, '^location-[^-]*-([0-9]{8})', 1), '%Y%m%d') AS DATE)
+           AS data_date
+  FROM b WHERE regexp_matches(base_name, '^location-[^-]*-[0-9]{8}')
+)
+SELECT key, location_id, data_date, last_modified,
+       (epoch_us(last_modified) - epoch_us(CAST(data_date + 1 AS TIMESTAMP))) / 3600000000.0 AS lag_hours
+FROM d
+WHERE data_date IS NOT NULL
+  AND (epoch_us(last_modified) - epoch_us(CAST(data_date + 1 AS TIMESTAMP))) / 3600000000.0 > 24 * 7"""
+
+MANIFEST_COVERAGE_SQL = "WITH" + CHECKED_MANIFEST_CTE + """, per_year AS (
+  SELECT a.row_no, a.year, count(u.key) AS n
+  FROM asked a LEFT JOIN usable u
+    ON starts_with(u.key, 'records/csv.gz/locationid=' || a.location_id || '/year=' || CAST(a.year AS VARCHAR) || '/')
+  GROUP BY a.row_no, a.year
+), per_row AS (
+  SELECT row_no, count(*) FILTER (WHERE n > 0) AS n_found, sum(n) AS n_objects FROM per_year GROUP BY row_no
+)
+SELECT c.row_no, c.location_id,
+       CAST(greatest(CAST(c.end_year_int AS BIGINT) - c.start_year_int + 1, 0) AS INTEGER) AS n_years,
+       CAST(coalesce(p.n_found, 0) AS INTEGER) AS n_found, CAST(coalesce(p.n_objects, 0) AS BIGINT) AS n_objects
+FROM checked c LEFT JOIN per_row p USING (row_no) WHERE c.valid"""

@@ -78,10 +78,13 @@ def land_winners(objects: DataFrame, winners: DataFrame, landing: str) -> DataFr
     )
 
 
-def ingest(spark: SparkSession, manifest: DataFrame, archive, folder: str) -> IngestRun:
-    """Land every archive file the manifest asks for into `<folder>/landing`.
+def ingest(spark: SparkSession, manifest: DataFrame, archive, folder: str,
+           landing: str | None = None) -> IngestRun:
+    """Land every archive file the manifest asks for into `landing` (default `<folder>/landing`).
 
-    `archive` is an ArchiveTable or ArchiveStore. Returns the run's tables.
+    `archive` is an ArchiveTable or ArchiveStore. Files land by name: a name
+    already in the landing folder is replaced only when its new winner lands.
+    Returns the run's tables.
     """
     validated = materialize(M.validate_manifest(manifest), f"{folder}/manifest_checked")
     rejected = materialize(validated.where(~F.col("valid")).select("row_no", "location_id", "reason"),
@@ -91,7 +94,7 @@ def ingest(spark: SparkSession, manifest: DataFrame, archive, folder: str) -> In
     objects = archive.objects(prefixes)
     missing = materialize(A.missing_partitions(objects, requests), f"{folder}/missing")
     winners = materialize(A.landing_winners(A.select_objects(objects, requests)), f"{folder}/winners")
-    landing = f"{folder}/landing"
+    landing = landing or f"{folder}/landing"
     log = materialize(land_winners(objects, winners, landing), f"{folder}/landing_log")
     return IngestRun(folder, landing, rejected, missing, log)
 

@@ -291,3 +291,30 @@ def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
     )
     return skeleton.join(counts, ["stage", "outcome"], "left").select(
         "stage", "outcome", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+FILE_FILTER_SQL = r"""
+SELECT path, modified, regexp_extract(path, '[^/]*$') AS file_name,
+       (regexp_full_match(path, 'pending/[^/]+') AND regexp_extract(path, '[^/]*$') <> 'processed'
+        AND NOT regexp_matches(regexp_extract(path, '[^/]*$'), '^[_.]') AND length > 0) AS eligible
+FROM pending_files"""
+
+LEDGER_RECONCILE_SQL = "WITH filtered AS (" + FILE_FILTER_SQL + """
+), d AS (
+  SELECT path, modified, bool_or(eligible) AS eligible FROM filtered GROUP BY path, modified
+), l AS (
+  SELECT path, modified, count(*) AS n, bool_or(status = 'processed') AS p, bool_or(status = 'failed') AS f
+  FROM prior_ledger GROUP BY path, modified
+)
+SELECT coalesce(d.path, l.path) AS path, coalesce(d.modified, l.modified) AS modified,
+       CASE WHEN d.path IS NULL THEN 'orphan' WHEN coalesce(l.p, false) THEN 'processed'
+            WHEN coalesce(l.f, false) THEN 'failed' WHEN NOT d.eligible THEN 'ignored' ELSE 'new' END AS state,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS n_ledger_rows
+FROM d FULL OUTER JOIN l ON d.path = l.path AND d.modified = l.modified"""
+
+REDELIVERED_FILES_SQL = """
+SELECT path, count(*) AS n_deliveries, min(modified) AS first_modified, max(modified) AS last_modified,
+       count(DISTINCT content) = 1 AS same_content
+FROM pending_files GROUP BY path HAVING count(*) >= 2"""
