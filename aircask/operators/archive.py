@@ -97,34 +97,32 @@ def fetch_winners(objects: DataFrame, winners: DataFrame) -> DataFrame:
         "file_name", "key", F.length("content").cast("bigint").alias("length"), "content")
 
 
-def decode_objects(objects: DataFrame) -> DataFrame:
+def decode_objects(objects: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decompress every non-empty '.csv.gz' object; one bad object never affects another.
 
-    Returns key, ok, n_bytes, text, error and bad_offset (first invalid UTF-8 byte).
+    Returns key (and the `keep` columns), ok, n_bytes, text, error and
+    bad_offset (first invalid UTF-8 byte).
     """
+    keep = ["key"] + [c for c in (keep or []) if c != "key"]
     gz = objects.where(F.col("key").endswith(".csv.gz") & (F.col("size") > 0))
-    decoded = decode_content(gz.select("key", "content", F.lit(True).alias("_gz")),
-                             gzipped="_gz", keep=["key"])
-    return decoded
+    return decode_content(gz.select(*keep, "content", F.lit(True).alias("_gz")), gzipped="_gz", keep=keep)
 
 
 def integrity_verdicts(objects: DataFrame) -> DataFrame:
     """The first fault that keeps each object out of the replay, or 'ok'.
 
-    Only objects that pass the metadata checks are decompressed.
+    Metadata faults are decided from key and size alone; only the remaining
+    objects have their content read and decompressed.
     """
     name = base_name(F.col("key"))
-    meta = objects.select(
-        "key",
-        "size",
+    early_verdict = (
         F.when(F.col("size") == 0, "empty")
         .when(is_hidden_name(name), "hidden")
         .when(~name.endswith(".csv.gz"), "not_csv_gz")
-        .alias("verdict"),
     )
-    early = meta.where(F.col("verdict").isNotNull()).select(
+    early = objects.select("key", early_verdict.alias("verdict")).where(F.col("verdict").isNotNull()).select(
         "key", "verdict", F.lit(None).cast("bigint").alias("n_bytes"))
-    candidates = objects.join(meta.where(F.col("verdict").isNull()).select("key"), "key", "left_semi")
+    candidates = objects.where((F.col("size") > 0) & ~is_hidden_name(name) & name.endswith(".csv.gz"))
     decoded = decode_content(candidates.select("key", "content", F.lit(True).alias("_gz")),
                              gzipped="_gz", keep=["key"])
     late = decoded.select(

@@ -1,10 +1,9 @@
 """Replay order: number records by file name (code point order), then line number.
 
 The sequence number is built in two levels so that no record-level window
-ever runs in one partition: a running total over one row per file gives each
-file its offset, and a record's position inside its file's array (computed on
-the file's own row) is added to it. Only the per-file frame is ordered
-globally.
+ever runs: a distributed running total over one row per file gives each file
+its offset, and a record's position inside its file's array (computed on the
+file's own row) is added to it.
 """
 
 from __future__ import annotations
@@ -15,31 +14,45 @@ from pyspark.sql import functions as F
 from aircask.session import bounded_broadcast, materialize
 
 
-def file_offsets(counts: DataFrame, name: str = "file_name", n: str = "n") -> DataFrame:
-    """Per file, the number of items in all files whose name sorts before it."""
-    before = Window.orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(name, F.coalesce(F.sum(n).over(before), F.lit(0)).cast("bigint").alias("offset"))
+def file_offsets(counts: DataFrame, work_path: str, name: str = "file_name", n: str = "n",
+                 slices: int | None = None) -> DataFrame:
+    """Per file, the number of items in all files whose name sorts before it.
 
-
-def number_items(files: DataFrame, items: str, work_path: str | None = None,
-                 name: str = "file_name") -> DataFrame:
+    A distributed prefix sum: the per-file counts are range-partitioned by name
+    into slices, each slice's total is offset by the totals of the slices before
+    it (a frame of one row per slice), and a running sum inside each slice adds
+    the rest. No task ever holds more than one slice of the file list.
+    """
+    spark = counts.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from a sample, so each file's slice is fixed once by writing it.
+    sliced = materialize(counts.repartitionByRange(slices, name).withColumn("slice", F.spark_partition_id()),
+                         work_path)
+    totals = sliced.groupBy("slice").agg(F.sum(n).alias("total"))
+    before_slice = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slice_base = totals.select("slice", F.coalesce(F.sum("total").over(before_slice), F.lit(0)).alias("base"))
+    within = Window.partitionBy("slice").orderBy(name).rowsBetween(Window.unboundedPreceding, -1)
+    return sliced.join(F.broadcast(slice_base), "slice").select(
+        name, (F.col("base") + F.coalesce(F.sum(n).over(within), F.lit(0))).cast("bigint").alias("offset"))
+
+
+def number_items(files: DataFrame, items: str, work_path: str, name: str = "file_name") -> DataFrame:
     """Explode `items` (an array per file row) with a gapless seq in (name, position) order.
 
-    With `work_path`, the file rows are first written there as parquet, so the
-    per-file counts are read from a narrow column and the upstream work (decoding,
-    parsing) is not repeated for the second pass.
+    The file rows are first written under `work_path` as parquet, so the
+    per-file counts are read from a narrow column and the upstream work
+    (decoding, parsing) is not repeated for the second pass.
     """
-    base = files.select(name, items)
-    if work_path:
-        base = materialize(base, work_path)
+    base = materialize(files.select(name, items), f"{work_path}/files")
     counts = base.select(name, F.coalesce(F.size(items), F.lit(0)).alias("n"))
-    offsets = bounded_broadcast(file_offsets(counts, name))
+    offsets = materialize(file_offsets(counts, f"{work_path}/counts", name), f"{work_path}/offsets")
+    offsets = bounded_broadcast(offsets)
     return base.join(offsets, name, "inner").select(
         name, "offset", F.posexplode(items).alias("pos", "item")
     ).select((F.col("offset") + F.col("pos") + 1).alias("seq"), name, "item")
 
 
-def ordered_records(files: DataFrame, work_path: str | None = None) -> DataFrame:
+def ordered_records(files: DataFrame, work_path: str) -> DataFrame:
     """Valid records in replay order: seq, file_name, line_no, fields."""
     numbered = number_items(files, "valid", work_path)
     return numbered.select("seq", "file_name", F.col("item.line_no").alias("line_no"),

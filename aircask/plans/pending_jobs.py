@@ -17,7 +17,7 @@ from aircask.operators import manifest as M
 from aircask.operators import records as R
 from aircask.operators.replay import number_items, ordered_records
 from aircask.plans.ingest import ingest
-from aircask.session import run_dir
+from aircask.session import bounded_broadcast, run_dir
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
 from aircask.sources.sinks import write_ordered_text
@@ -197,9 +197,9 @@ def redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def invalid_text_files(spark: SparkSession, tables: str) -> DataFrame:
     """Archive data files and pending deliveries that are not valid UTF-8, with the first bad byte."""
-    archive = A.decode_objects(read_table(spark, tables, "archive_objects")).where(F.col("bad_offset").isNotNull())
-    objects = read_table(spark, tables, "archive_objects").select("key", "last_modified")
-    archive_rows = archive.join(objects, "key").select(
+    archive = A.decode_objects(read_table(spark, tables, "archive_objects"), keep=["last_modified"]).where(
+        F.col("bad_offset").isNotNull())
+    archive_rows = archive.select(
         F.lit("archive").alias("source"), F.col("key").alias("name"),
         F.col("last_modified").alias("modified"), "bad_offset")
     pending = _deliveries(spark, tables).where((F.col("length") > 0) & ~is_utf8(F.col("content")))
@@ -237,7 +237,8 @@ def failed_file_retry(spark: SparkSession, tables: str) -> DataFrame:
     deliveries = _deliveries(spark, tables)
     latest = deliveries.select("path", "modified").groupBy("path").agg(F.max("modified").alias("modified"))
     chosen = targets.join(latest, "path", "left")
-    picked = deliveries.join(chosen.where(F.col("modified").isNotNull()), ["path", "modified"], "left_semi")
+    picked = deliveries.join(bounded_broadcast(chosen.where(F.col("modified").isNotNull())),
+                             ["path", "modified"], "left_semi")
     files = R.with_records(R.decode_files(picked)).withColumn(
         "ok", F.col("decoded") & R.eligible(F.col("path"), F.col("length")))
     batch_id = ledger.agg(F.coalesce(F.max("batch_id"), F.lit(0))).collect()[0][0] + 1
