@@ -21,7 +21,7 @@ from aircask.functions.text import (
     landing_file_name,
     partition_prefix,
 )
-from aircask.session import bounded_broadcast
+from aircask.session import bounded_broadcast, spread
 
 # Metadata columns of an archive object (everything but its bytes).
 META = ["key", "last_modified", "size"]
@@ -104,7 +104,7 @@ def decode_objects(objects: DataFrame, keep: list[str] | None = None) -> DataFra
     bad_offset (first invalid UTF-8 byte).
     """
     keep = ["key"] + [c for c in (keep or []) if c != "key"]
-    gz = objects.where(F.col("key").endswith(".csv.gz") & (F.col("size") > 0))
+    gz = spread(objects.where(F.col("key").endswith(".csv.gz") & (F.col("size") > 0)))
     return decode_content(gz.select(*keep, "content", F.lit(True).alias("_gz")), gzipped="_gz", keep=keep)
 
 
@@ -122,7 +122,7 @@ def integrity_verdicts(objects: DataFrame) -> DataFrame:
     )
     early = objects.select("key", early_verdict.alias("verdict")).where(F.col("verdict").isNotNull()).select(
         "key", "verdict", F.lit(None).cast("bigint").alias("n_bytes"))
-    candidates = objects.where((F.col("size") > 0) & ~is_hidden_name(name) & name.endswith(".csv.gz"))
+    candidates = spread(objects.where((F.col("size") > 0) & ~is_hidden_name(name) & name.endswith(".csv.gz")))
     decoded = decode_content(candidates.select("key", "content", F.lit(True).alias("_gz")),
                              gzipped="_gz", keep=["key"])
     late = decoded.select(

@@ -94,19 +94,19 @@ def with_records(files: DataFrame) -> DataFrame:
 
 def line_rows(files: DataFrame) -> DataFrame:
     """Physical lines: file_name, line_no from 1, line (empty lines included)."""
-    return files.select("file_name", F.posexplode("lines").alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return files.select("file_name", F.posexplode_outer("lines").alias("pos", "line")).where(
+        F.col("pos").isNotNull()).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def clean_rows(files: DataFrame) -> DataFrame:
     """Stripped, non-empty lines with their physical line numbers."""
-    return files.select("file_name", F.explode("kept").alias("k")).select(
+    return files.select("file_name", F.explode_outer("kept").alias("k")).where(F.col("k").isNotNull()).select(
         "file_name", "k.line_no", "k.line")
 
 
 def record_rows(files: DataFrame, column: str = "records") -> DataFrame:
     """Parsed records: file_name, line_no, fields."""
-    return files.select("file_name", F.explode(column).alias("r")).select(
+    return files.select("file_name", F.explode_outer(column).alias("r")).where(F.col("r").isNotNull()).select(
         "file_name", "r.line_no", "r.fields")
 
 
@@ -128,7 +128,9 @@ def width_profile(files: DataFrame) -> DataFrame:
     Counted inside each file's row first, so the aggregation sees one row per
     (file, width) rather than per record.
     """
-    widths = files.select("file_name", F.explode(F.transform("valid", lambda r: F.size(r["fields"]))).alias("w"))
+    widths = files.select(
+        "file_name", F.explode_outer(F.transform("valid", lambda r: F.size(r["fields"]))).alias("w")
+    ).where(F.col("w").isNotNull())
     return widths.groupBy("file_name", F.col("w").cast("int").alias("n_fields")).agg(
         F.count("*").alias("n_records"))
 
@@ -138,8 +140,8 @@ def repeated_headers(files: DataFrame) -> DataFrame:
     first = F.element_at("records", 1)
     repeats = F.filter("records", lambda r: (r["line_no"] > first["line_no"]) & (r["fields"] == first["fields"]))
     return files.where(F.size("records") > 1).select(
-        "file_name", first["line_no"].alias("first_line_no"), F.explode(repeats).alias("r")
-    ).select("file_name", F.col("r.line_no").alias("line_no"), "first_line_no")
+        "file_name", first["line_no"].alias("first_line_no"), F.explode_outer(repeats).alias("r")
+    ).where(F.col("r").isNotNull()).select("file_name", F.col("r.line_no").alias("line_no"), "first_line_no")
 
 
 def duplicate_records(files: DataFrame) -> DataFrame:
@@ -167,7 +169,8 @@ def duplicate_records(files: DataFrame) -> DataFrame:
         files.where(F.size("records") > 1)
         .select("file_name", pairs.alias("sorted"))
         .withColumn("starts", starts)
-        .select("file_name", F.explode(F.filter(runs, lambda r: r["n"] >= 2)).alias("d"))
+        .select("file_name", F.explode_outer(F.filter(runs, lambda r: r["n"] >= 2)).alias("d"))
+        .where(F.col("d").isNotNull())
         .select("file_name", "d.fields", "d.n", "d.first_line_no")
     )
 
@@ -207,7 +210,8 @@ def malformed_lines(files: DataFrame) -> DataFrame:
     cleaned = clean_rows(files).where(F.col("line").contains('"'))
     tokens = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD), 1)
     kinds = F.array_distinct(F.filter(F.flatten(F.transform(tokens, _token_kinds)), lambda k: k.isNotNull()))
-    return cleaned.select("file_name", "line_no", F.explode(kinds).alias("kind"))
+    return cleaned.select("file_name", "line_no", F.explode_outer(kinds).alias("kind")).where(
+        F.col("kind").isNotNull())
 
 
 def location_of(file_name: F.Column) -> F.Column:

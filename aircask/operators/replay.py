@@ -48,8 +48,8 @@ def number_items(files: DataFrame, items: str, work_path: str, name: str = "file
     offsets = materialize(file_offsets(counts, f"{work_path}/counts", name), f"{work_path}/offsets")
     offsets = bounded_broadcast(offsets)
     return base.join(offsets, name, "inner").select(
-        name, "offset", F.posexplode(items).alias("pos", "item")
-    ).select((F.col("offset") + F.col("pos") + 1).alias("seq"), name, "item")
+        name, "offset", F.posexplode_outer(items).alias("pos", "item")
+    ).where(F.col("pos").isNotNull()).select((F.col("offset") + F.col("pos") + 1).alias("seq"), name, "item")
 
 
 def ordered_records(files: DataFrame, work_path: str) -> DataFrame:

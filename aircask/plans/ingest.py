@@ -27,7 +27,7 @@ from aircask.operators import archive as A
 from aircask.operators import manifest as M
 from aircask.operators import records as R
 from aircask.operators.replay import ordered_records
-from aircask.session import materialize
+from aircask.session import materialize, spread
 from aircask.sources.sinks import write_named_files
 
 # Above this many requested prefixes the scan is not restricted by key
@@ -63,7 +63,7 @@ def land_winners(objects: DataFrame, winners: DataFrame, landing: str) -> DataFr
     Names ending in '.csv.gz' are decompressed (all members); other names land
     byte for byte. A winner that fails to decompress is not written.
     """
-    fetched = A.fetch_winners(objects, winners).withColumn(
+    fetched = spread(A.fetch_winners(objects, winners)).withColumn(
         "gzipped", base_name(F.col("key")).endswith(".csv.gz"))
     unzipped = gunzip_content(fetched.select("file_name", "key", "content", "gzipped"),
                               keep=["file_name", "key"])
@@ -115,7 +115,7 @@ def replay_landing(spark: SparkSession, run: IngestRun) -> DataFrame:
         "length",
         "content",
     )
-    decoded = R.decode_files(files)
+    decoded = R.decode_files(spread(files))
     decoded.where(~F.col("decoded")).select("file_name", "length").write.parquet(f"{run.folder}/undecodable")
     parsed = R.with_records(decoded.where("decoded"))
     ordered = ordered_records(parsed, f"{run.folder}/replay_files")

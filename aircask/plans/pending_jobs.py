@@ -17,7 +17,7 @@ from aircask.operators import manifest as M
 from aircask.operators import records as R
 from aircask.operators.replay import number_items, ordered_records
 from aircask.plans.ingest import ingest
-from aircask.session import bounded_broadcast, run_dir
+from aircask.session import bounded_broadcast, run_dir, spread
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
 from aircask.sources.sinks import write_ordered_text
@@ -33,7 +33,7 @@ def _ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_files(spark: SparkSession, tables: str) -> DataFrame:
     """One row per snapshot file with its decoded flag and line/record arrays."""
-    return R.with_records(R.decode_files(R.snapshot(_deliveries(spark, tables))))
+    return R.with_records(R.decode_files(spread(R.snapshot(_deliveries(spark, tables)))))
 
 
 def file_filter(spark: SparkSession, tables: str) -> DataFrame:
@@ -213,8 +213,8 @@ def union_files(spark: SparkSession, tables: str) -> DataFrame:
     good = A.decode_objects(read_table(spark, tables, "archive_objects")).where("ok")
     archive_lines = good.select(
         F.lit("archive").alias("source"), F.col("key").alias("name"),
-        F.posexplode(split_lines(F.col("text"))).alias("pos", "line"),
-    ).select("source", "name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+        F.posexplode_outer(split_lines(F.col("text"))).alias("pos", "line"),
+    ).where(F.col("pos").isNotNull()).select("source", "name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
     pending_lines = R.line_rows(snapshot_files(spark, tables)).select(
         F.lit("pending").alias("source"), F.col("file_name").alias("name"), "line_no", "line")
     return archive_lines.unionByName(pending_lines)
@@ -243,7 +243,7 @@ def failed_file_retry(spark: SparkSession, tables: str) -> DataFrame:
         "ok", F.col("decoded") & R.eligible(F.col("path"), F.col("length")))
     batch_id = ledger.agg(F.coalesce(F.max("batch_id"), F.lit(0))).collect()[0][0] + 1
     records = files.where("ok").select(
-        "file_name", "modified", F.explode("valid").alias("r")).select(
+        "file_name", "modified", F.explode_outer("valid").alias("r")).where(F.col("r").isNotNull()).select(
         "file_name", "modified", "r.line_no", render_record(F.col("r.fields")).alias("payload"))
     records.write.parquet(f"{folder}/sink/batch_id={batch_id}")
     result = chosen.join(files.select("path", "modified", "ok", F.size("valid").alias("n")),

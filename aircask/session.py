@@ -59,3 +59,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over at least the cluster's parallelism when the scan gives fewer partitions.
+
+    Per-file decoding and parsing is CPU-bound; a small table read as one split
+    would otherwise run it in one task. A scan that already has enough
+    partitions (any large input) is left as it is, so no shuffle is added there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

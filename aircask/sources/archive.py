@@ -17,11 +17,17 @@ from aircask.sources.readers import archive_from_store
 
 
 def key_under(prefixes: list[str]) -> F.Column:
-    """Predicate 'key starts with one of the prefixes'; each term is pushed to the parquet scan."""
-    cond = F.lit(False)
-    for p in prefixes:
-        cond = cond | F.col("key").startswith(p)
-    return cond
+    """Predicate 'key starts with one of the prefixes'; each term is pushed to the parquet scan.
+
+    The terms are combined as a balanced tree, so thousands of prefixes keep
+    the expression shallow.
+    """
+    terms = [F.col("key").startswith(p) for p in prefixes]
+    if not terms:
+        return F.lit(False)
+    while len(terms) > 1:
+        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
 
 
 @dataclass
