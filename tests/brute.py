@@ -344,3 +344,66 @@ def manifest_replay(folder, manifest_rows=None):
                 rows.append((fname, i + 1, repr(parse(ln.strip()))))
     rows.sort(key=lambda r: (r[0].encode("utf-8"), r[1]))
     return [(i + 1, f, n, p) for i, (f, n, p) in enumerate(rows)]
+
+
+def landing_upsert(folder):
+    manifest = table(folder, "site_manifest")
+    rows = sorted(r["row_no"] for r in manifest)
+    cut = rows[(len(rows) - 1) // 2] if rows else None
+    old = {r[0]: r for r in archive_ingest(folder, [m for m in manifest if cut is not None and m["row_no"] < cut])}
+    new = {r[0]: r for r in archive_ingest(folder, [m for m in manifest if cut is None or m["row_no"] >= cut])}
+    out = []
+    for name in set(old) | set(new):
+        o, n = old.get(name), new.get(name)
+        old_ok = o is not None and o[3] == "landed"
+        if n is None:
+            out.append((name, o[1] if old_ok else None, "unchanged"))
+        elif n[3] == "landed":
+            out.append((name, n[1], "replaced" if old_ok else "added"))
+        elif old_ok:
+            out.append((name, o[1], "kept"))
+        else:
+            out.append((name, None, "failed"))
+    return out
+
+
+def failed_file_retry(folder):
+    status = {}
+    for r in table(folder, "prior_ledger"):
+        status.setdefault(r["path"], set()).add(r["status"])
+    targets = [p for p, s in status.items() if "failed" in s and "processed" not in s]
+    latest = {}
+    for r in table(folder, "pending_files"):
+        cur = latest.get(r["path"])
+        if cur is None or r["modified"] > cur["modified"]:
+            latest[r["path"]] = r
+    out = []
+    for p in targets:
+        r = latest.get(p)
+        if r is None:
+            out.append((p, None, "failed", 0))
+            continue
+        _, ok, _, recs = file_records(r)
+        ok = ok and eligible(r["path"], r["length"])
+        out.append((p, r["modified"], "processed" if ok else "failed", len(recs) if ok else 0))
+    return out
+
+
+def ingest_audit(folder):
+    manifest = table(folder, "site_manifest")
+    valid = sum(1 for r in manifest if year(r["start_year"]) is not None and year(r["end_year"]) is not None)
+    reqs = requests(manifest)
+    usable = [o["key"] for o in table(folder, "archive_objects")
+              if o["size"] > 0 and not base_name(o["key"]).startswith(("_", "."))]
+    found = sum(1 for _, prefix in reqs.values() if any(k.startswith(prefix) for k in usable))
+    landing = archive_ingest(folder)
+    files = snapshot_records(folder)
+    return [
+        ("manifest", "valid", valid), ("manifest", "rejected", len(manifest) - valid),
+        ("request", "found", found), ("request", "missing", len(reqs) - found),
+        ("landing", "landed", sum(1 for r in landing if r[3] == "landed")),
+        ("landing", "failed", sum(1 for r in landing if r[3] == "failed")),
+        ("replay", "file_read", sum(1 for f in files if f[1])),
+        ("replay", "file_failed", sum(1 for f in files if not f[1])),
+        ("replay", "record_sent", len(ordered_replay(folder))),
+    ]
