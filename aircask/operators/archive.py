@@ -10,7 +10,7 @@ the form records/csv.gz/locationid=<id>/year=<y>/.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircask.functions.gzip import decode_content
@@ -162,29 +162,61 @@ def basename_conflicts(objects: DataFrame) -> DataFrame:
     )
 
 
-def late_objects(objects: DataFrame, min_lag_days: int = 7) -> DataFrame:
-    """Objects named location-<id>-<yyyymmdd>... written more than `min_lag_days` after that day."""
-    name = base_name(F.col("key"))
-    parts = F.regexp_extract(name, r"^location-([^-]*)-([0-9]{8})", 0)
-    loc = F.regexp_extract(name, r"^location-([^-]*)-([0-9]{8})", 1)
-    day = F.regexp_extract(name, r"^location-([^-]*)-([0-9]{8})", 2)
-    dated = objects.select(
-        "key",
-        F.when(parts != "", loc).alias("location_id"),
-        F.when(parts != "", F.try_to_timestamp(day, F.lit("yyyyMMdd"))).alias("_day"),
-        "last_modified",
-    ).where(F.col("_day").isNotNull())
-    # Only real calendar dates survive: the parsed date must print back as the same digits.
-    dated = dated.where(F.date_format("_day", "yyyyMMdd") == F.regexp_extract(
-        base_name(F.col("key")), r"^location-[^-]*-([0-9]{8})", 1))
-    data_date = F.to_date("_day")
-    day_end_seconds = (F.unix_date(data_date) + 1).cast("bigint") * 86400
-    lag_hours = (F.unix_micros("last_modified") - day_end_seconds * 1_000_000) / 3.6e9
-    return dated.select(
-        "key", "location_id", data_date.alias("data_date"), "last_modified", lag_hours.alias("lag_hours")
+# A dated file name: 'location-', a location without '-', '-', then eight digits of a day.
+DATED_NAME = r"^location-([^-]*)-([0-9]{8})"
+
+
+def dated_files(df: DataFrame, path: str) -> DataFrame:
+    """Add location_id and data_date from names like location-<id>-<yyyymmdd>...; undated rows are dropped.
+
+    Only real calendar days count: the parsed day must print back as the same digits.
+    """
+    name = base_name(F.col(path))
+    digits = F.regexp_extract(name, DATED_NAME, 2)
+    day = F.to_date(F.try_to_timestamp(digits, F.lit("yyyyMMdd")))
+    return (
+        df.withColumn("location_id", F.regexp_extract(name, DATED_NAME, 1))
+        .withColumn("data_date", F.when(digits != "", day))
+        .where(F.col("data_date").isNotNull() & (F.date_format("data_date", "yyyyMMdd") == digits))
+    )
+
+
+def late_by_name(df: DataFrame, path: str, written: str, min_lag_days: int = 7) -> DataFrame:
+    """Dated files written more than `min_lag_days` after the end of their data day, with the lag in hours."""
+    day_end_micros = (F.unix_date("data_date").cast("bigint") + 1) * 86400 * 1_000_000
+    lag_hours = (F.unix_micros(written) - day_end_micros) / 3.6e9
+    return dated_files(df, path).select(
+        path, "location_id", "data_date", written, lag_hours.alias("lag_hours")
     ).where(F.col("lag_hours") > 24 * min_lag_days)
 
 
+def late_objects(objects: DataFrame, min_lag_days: int = 7) -> DataFrame:
+    """Archive objects written more than `min_lag_days` after the day their name gives."""
+    return late_by_name(objects.select("key", "last_modified"), "key", "last_modified", min_lag_days)
+
+
+def day_gaps(objects: DataFrame) -> DataFrame:
+    """Per location, runs of days between its first and last usable data file that have none.
+
+    Days are made distinct per location before the window, so a window
+    partition holds at most one row per calendar day, however many files a
+    busy location uploads.
+    """
+    data = usable(objects).where(base_name(F.col("key")).endswith(".csv.gz")).select("key")
+    days = dated_files(data, "key").select("location_id", "data_date").distinct()
+    prev = F.lag("data_date").over(Window.partitionBy("location_id").orderBy("data_date"))
+    return (
+        days.withColumn("prev", prev)
+        .where(F.datediff("data_date", "prev") > 1)
+        .select(
+            "location_id",
+            F.date_add("prev", 1).alias("gap_start"),
+            F.date_sub("data_date", 1).alias("gap_end"),
+            (F.datediff("data_date", "prev") - 1).cast("int").alias("n_days"),
+        )
+    )
+
+
 def manifest_coverage(objects: DataFrame, asked: DataFrame, validated: DataFrame) -> DataFrame:
     """Per valid manifest row: years asked, years found and usable objects selected.
 

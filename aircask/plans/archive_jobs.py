@@ -106,6 +106,11 @@ def late_object_report(spark: SparkSession, tables: str, min_lag_days: int = 7)
     return A.late_objects(_objects(spark, tables), min_lag_days)
 
 
+def archive_day_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of days with no usable data file, per location, between its first and last day."""
+    return A.day_gaps(_objects(spark, tables))
+
+
 def manifest_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per valid manifest row: years asked, years found and usable objects."""
     validated = M.validate_manifest(_manifest(spark, tables))
@@ -267,3 +272,19 @@ SELECT c.row_no, c.location_id,
        CAST(greatest(CAST(c.end_year_int AS BIGINT) - c.start_year_int + 1, 0) AS INTEGER) AS n_years,
        CAST(coalesce(p.n_found, 0) AS INTEGER) AS n_found, CAST(coalesce(p.n_objects, 0) AS BIGINT) AS n_objects
 FROM checked c LEFT JOIN per_row p USING (row_no) WHERE c.valid"""
+
+DAY_GAPS_SQL = r"""
+WITH data AS (
+  SELECT regexp_extract(key, '[^/]*$') AS base_name FROM archive_objects
+  WHERE size > 0 AND NOT regexp_matches(regexp_extract(key, '[^/]*$'), '^[_.]')
+    AND suffix(regexp_extract(key, '[^/]*$'), '.csv.gz')
+), days AS (
+  SELECT DISTINCT regexp_extract(base_name, '^location-([^-]*)-[0-9]{8}', 1) AS location_id,
+         CAST(TRY_STRPTIME(regexp_extract(base_name, '^location-[^-]*-([0-9]{8})', 1), '%Y%m%d') AS DATE) AS d
+  FROM data WHERE regexp_matches(base_name, '^location-[^-]*-[0-9]{8}')
+), ordered AS (
+  SELECT location_id, d, lag(d) OVER (PARTITION BY location_id ORDER BY d) AS prev FROM days WHERE d IS NOT NULL
+)
+SELECT location_id, CAST(prev + 1 AS DATE) AS gap_start, CAST(d - 1 AS DATE) AS gap_end,
+       CAST(d - prev - 1 AS INTEGER) AS n_days
+FROM ordered WHERE d - prev > 1"""

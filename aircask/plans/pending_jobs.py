@@ -176,6 +176,12 @@ def pending_ledger_reconcile(spark: SparkSession, tables: str) -> DataFrame:
                        F.coalesce("n_ledger_rows", F.lit(0)).cast("bigint").alias("n_ledger_rows"))
 
 
+def pending_arrival_lag(spark: SparkSession, tables: str, min_lag_days: int = 7) -> DataFrame:
+    """Deliveries that arrived more than `min_lag_days` after the day their file name gives."""
+    deliveries = _deliveries(spark, tables).select("path", "modified")
+    return A.late_by_name(deliveries, "path", "modified", min_lag_days)
+
+
 def redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
     """Paths delivered more than once, with first and last arrival and whether all copies match.
 
@@ -319,3 +325,17 @@ REDELIVERED_FILES_SQL = """
 SELECT path, count(*) AS n_deliveries, min(modified) AS first_modified, max(modified) AS last_modified,
        count(DISTINCT content) = 1 AS same_content
 FROM pending_files GROUP BY path HAVING count(*) >= 2"""
+
+ARRIVAL_LAG_SQL = r"""
+WITH b AS (SELECT path, modified, regexp_extract(path, '[^/]*$') AS base_name FROM pending_files),
+d AS (
+  SELECT path, modified, regexp_extract(base_name, '^location-([^-]*)-[0-9]{8}', 1) AS location_id,
+         CAST(TRY_STRPTIME(regexp_extract(base_name, '^location-[^-]*-([0-9]{8})', 1), '%Y%m%d') AS DATE)
+           AS data_date
+  FROM b WHERE regexp_matches(base_name, '^location-[^-]*-[0-9]{8}')
+)
+SELECT path, location_id, data_date, modified,
+       (epoch_us(modified) - epoch_us(CAST(data_date + 1 AS TIMESTAMP))) / 3600000000.0 AS lag_hours
+FROM d
+WHERE data_date IS NOT NULL
+  AND (epoch_us(modified) - epoch_us(CAST(data_date + 1 AS TIMESTAMP))) / 3600000000.0 > 24 * 7"""
