@@ -260,7 +260,7 @@ def failed_file_retry(spark: SparkSession, tables: str) -> DataFrame:
     )
     result.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.parquet(
         f"{folder}/ledger/batch_id={batch_id}")
-    return spark.read.parquet(f"{folder}/ledger/batch_id={batch_id}")
+    return spark.read.parquet(f"{folder}/ledger/batch_id={batch_id}").select("path", "modified", "status", "n_records")
 
 
 def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
