@@ -44,11 +44,12 @@ def file_filter(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def snapshot(deliveries: DataFrame) -> DataFrame:
+def snapshot(deliveries: DataFrame, content: DataFrame | None = None) -> DataFrame:
     """The folder as a replay sees it: per path its latest delivery, kept if eligible.
 
     The latest delivery is found on metadata alone; content is then read only
-    for the chosen (path, modified) pairs.
+    for the chosen (path, modified) pairs, from `content` when given (the same
+    deliveries, for example spread over more partitions).
     """
     latest = (
         deliveries.select("path", "modified", "length")
@@ -59,7 +60,7 @@ def snapshot(deliveries: DataFrame) -> DataFrame:
         .select("path", "modified")
     )
     keys = bounded_broadcast(latest)
-    return deliveries.join(keys, ["path", "modified"], "left_semi")
+    return (deliveries if content is None else content).join(keys, ["path", "modified"], "left_semi")
 
 
 def decode_files(deliveries: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def _ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_files(spark: SparkSession, tables: str) -> DataFrame:
     """One row per snapshot file with its decoded flag and line/record arrays."""
-    return R.with_records(R.decode_files(spread(R.snapshot(_deliveries(spark, tables)))))
+    deliveries = _deliveries(spark, tables)
+    return R.with_records(R.decode_files(R.snapshot(deliveries, spread(deliveries))))
 
 
 def file_filter(spark: SparkSession, tables: str) -> DataFrame:
