@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps of the ingest and the replay."""

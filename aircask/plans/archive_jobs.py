@@ -154,7 +154,7 @@ def lower_median(df: DataFrame, column: str) -> int | None:
     return row.m
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+# The same results stated in DuckDB SQL, over views named after the tables; the tests compare them.
 
 # Manifest rows checked: a year is an optional sign and ASCII digits, white space around.
 CHECKED_MANIFEST_CTE = r"""

@@ -301,7 +301,7 @@ def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
         "stage", "outcome", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+# The same results stated in DuckDB SQL, over views named after the tables; the tests compare them.
 
 FILE_FILTER_SQL = r"""
 SELECT path, modified, regexp_extract(path, '[^/]*$') AS file_name,

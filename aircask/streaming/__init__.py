@@ -1,0 +1 @@
+"""Structured Streaming drains of delivered files and archive objects."""
