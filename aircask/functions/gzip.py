@@ -71,12 +71,14 @@ def _decode_one(blob: bytes | None, compressed: bool) -> tuple:
 
 
 def decode_content(df: DataFrame, content: str = "content", gzipped: str | None = None,
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, with_text: bool = True) -> DataFrame:
     """Decode a binary column to text, decompressing rows where `gzipped` is true.
 
     Adds ok, n_bytes (decoded byte count, also set for invalid UTF-8), text (null
     unless ok), error and bad_offset (first invalid UTF-8 byte). Columns in `keep`
-    pass through; the binary column itself is dropped.
+    pass through; the binary column itself is dropped. With `with_text` false
+    the text column is always null, for checks that only need the verdict, so
+    decoded files are not shipped back from the Python workers.
     """
     keep = list(keep or [c for c in df.columns if c != content])
     flag = gzipped or "__gzipped"
@@ -101,6 +103,8 @@ def decode_content(df: DataFrame, content: str = "content", gzipped: str | None
             lo, rows, size = 0, [], 0
             for i in range(batch.num_rows):
                 row = _decode_one(blobs[i].as_py(), bool(flags[i].as_py()))
+                if not with_text:
+                    row = row[:2] + (None,) + row[3:]
                 rows.append(row)
                 size += row[1] or 0
                 if size >= MAX_BATCH_TEXT_BYTES:

@@ -97,15 +97,16 @@ def fetch_winners(objects: DataFrame, winners: DataFrame) -> DataFrame:
         "file_name", "key", F.length("content").cast("bigint").alias("length"), "content")
 
 
-def decode_objects(objects: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_objects(objects: DataFrame, keep: list[str] | None = None, with_text: bool = True) -> DataFrame:
     """Decompress every non-empty '.csv.gz' object; one bad object never affects another.
 
-    Returns key (and the `keep` columns), ok, n_bytes, text, error and
-    bad_offset (first invalid UTF-8 byte).
+    Returns key (and the `keep` columns), ok, n_bytes, text (unless
+    `with_text` is false), error and bad_offset (first invalid UTF-8 byte).
     """
     keep = ["key"] + [c for c in (keep or []) if c != "key"]
     gz = spread(objects.where(F.col("key").endswith(".csv.gz") & (F.col("size") > 0)))
-    return decode_content(gz.select(*keep, "content", F.lit(True).alias("_gz")), gzipped="_gz", keep=keep)
+    return decode_content(gz.select(*keep, "content", F.lit(True).alias("_gz")), gzipped="_gz", keep=keep,
+                          with_text=with_text)
 
 
 def integrity_verdicts(objects: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def integrity_verdicts(objects: DataFrame) -> DataFrame:
         "key", "verdict", F.lit(None).cast("bigint").alias("n_bytes"))
     candidates = spread(objects.where((F.col("size") > 0) & ~is_hidden_name(name) & name.endswith(".csv.gz")))
     decoded = decode_content(candidates.select("key", "content", F.lit(True).alias("_gz")),
-                             gzipped="_gz", keep=["key"])
+                             gzipped="_gz", keep=["key"], with_text=False)
     late = decoded.select(
         "key",
         F.when(F.col("ok"), "ok").when(F.col("bad_offset").isNotNull(), "bad_text").otherwise("bad_gzip")

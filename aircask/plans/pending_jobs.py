@@ -204,13 +204,14 @@ def redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def invalid_text_files(spark: SparkSession, tables: str) -> DataFrame:
     """Archive data files and pending deliveries that are not valid UTF-8, with the first bad byte."""
-    archive = A.decode_objects(read_table(spark, tables, "archive_objects"), keep=["last_modified"]).where(
-        F.col("bad_offset").isNotNull())
+    archive = A.decode_objects(read_table(spark, tables, "archive_objects"), keep=["last_modified"],
+                               with_text=False).where(F.col("bad_offset").isNotNull())
     archive_rows = archive.select(
         F.lit("archive").alias("source"), F.col("key").alias("name"),
         F.col("last_modified").alias("modified"), "bad_offset")
     pending = _deliveries(spark, tables).where((F.col("length") > 0) & ~is_utf8(F.col("content")))
-    pending_rows = decode_content(pending.select("path", "modified", "content"), keep=["path", "modified"]).select(
+    pending_rows = decode_content(pending.select("path", "modified", "content"), keep=["path", "modified"],
+                                  with_text=False).select(
         F.lit("pending").alias("source"), F.col("path").alias("name"), "modified", "bad_offset")
     return archive_rows.unionByName(pending_rows)
 
