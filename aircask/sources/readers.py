@@ -101,19 +101,24 @@ def pending_from_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The paths that exist, checked through the Hadoop file system on the driver.
+def _existing(spark: SparkSession, paths: list[str], threads: int = 32) -> list[str]:
+    """The paths that exist, checked through the Hadoop file system from a pool of driver threads.
 
-    The list is manifest-sized (one entry per requested partition).
+    The list is manifest-sized (one entry per requested partition); on an
+    object store each check is a request, so they run side by side.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
+
+    def exists(p: str) -> bool:
         hpath = jvm.org.apache.hadoop.fs.Path(p)
-        if hpath.getFileSystem(conf).exists(hpath):
-            out.append(p)
-    return out
+        return bool(hpath.getFileSystem(conf).exists(hpath))
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        found = list(pool.map(exists, paths))
+    return [p for p, ok in zip(paths, found) if ok]
 
 
 ARCHIVE_SCHEMA = "key string, last_modified timestamp, size bigint, etag string, content binary"
