@@ -154,12 +154,19 @@ def partition_inventory(objects: DataFrame) -> DataFrame:
 
 
 def basename_conflicts(objects: DataFrame) -> DataFrame:
-    """Landing names that two or more objects would write, with all their keys."""
-    named = landing_names(objects)
+    """Landing names that two or more objects would write, with all their keys.
+
+    Names are counted first (combined map-side); keys are collected only for
+    the names that are shared, so the unique names, nearly all of them, never
+    ship their keys through the shuffle.
+    """
+    named = landing_names(objects).select("file_name", "key")
+    shared = bounded_broadcast(
+        named.groupBy("file_name").agg(F.count("*").alias("n_keys")).where(F.col("n_keys") >= 2))
     return (
-        named.groupBy("file_name")
-        .agg(F.count("*").alias("n_keys"), F.sort_array(F.collect_list("key")).alias("keys"))
-        .where(F.col("n_keys") >= 2)
+        named.join(shared, "file_name", "inner")
+        .groupBy("file_name")
+        .agg(F.first("n_keys").alias("n_keys"), F.sort_array(F.collect_list("key")).alias("keys"))
     )
 
 
