@@ -186,10 +186,15 @@ def pending_arrival_lag(spark: SparkSession, tables: str, min_lag_days: int = 7)
 def redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
     """Paths delivered more than once, with first and last arrival and whether all copies match.
 
-    Copies are compared by a SHA-256 digest and length, so the shuffle carries
-    32 bytes per delivery instead of its content.
+    Paths delivered more than once are found from metadata first; only their
+    deliveries are read and hashed. Copies are compared by a SHA-256 digest and
+    length, so the shuffle carries 32 bytes per delivery instead of its content.
     """
-    d = _deliveries(spark, tables).select("path", "modified", F.sha2("content", 256).alias("h"), "length")
+    deliveries = _deliveries(spark, tables)
+    repeated = bounded_broadcast(
+        deliveries.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("path"))
+    d = deliveries.join(repeated, "path", "left_semi").select(
+        "path", "modified", F.sha2("content", 256).alias("h"), "length")
     return (
         d.groupBy("path")
         .agg(
