@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
-from aircask.plans.ingest import ingest, replay_landing
+from aircask.plans.ingest import ingest, replay_landing, requested_prefixes
 from aircask.session import run_dir
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
@@ -50,22 +50,28 @@ def archive_list(spark: SparkSession, tables: str) -> DataFrame:
     return A.list_objects(_objects(spark, tables))
 
 
+def _requested(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """The manifest's partition requests, and the archive scan restricted to their prefixes."""
+    requests = M.partition_requests(M.validate_manifest(_manifest(spark, tables)))
+    return requests, ArchiveTable(_objects(spark, tables)).objects(requested_prefixes(requests))
+
+
 def manifest_select(spark: SparkSession, tables: str) -> DataFrame:
     """Objects under a requested partition prefix."""
-    requests = M.partition_requests(M.validate_manifest(_manifest(spark, tables)))
-    return A.select_objects(_objects(spark, tables), requests).select("key", "location_id", "year", "row_no", "size")
+    requests, objects = _requested(spark, tables)
+    return A.select_objects(objects, requests).select("key", "location_id", "year", "row_no", "size")
 
 
 def missing_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """Requested partitions with no usable object."""
-    requests = M.partition_requests(M.validate_manifest(_manifest(spark, tables)))
-    return A.missing_partitions(_objects(spark, tables), requests)
+    requests, objects = _requested(spark, tables)
+    return A.missing_partitions(objects, requests)
 
 
 def landing_dedupe(spark: SparkSession, tables: str) -> DataFrame:
     """The one selected object each landing name keeps."""
-    requests = M.partition_requests(M.validate_manifest(_manifest(spark, tables)))
-    return A.landing_winners(A.select_objects(_objects(spark, tables), requests))
+    requests, objects = _requested(spark, tables)
+    return A.landing_winners(A.select_objects(objects, requests))
 
 
 def landing_name(spark: SparkSession, tables: str, folder: str = "landing") -> DataFrame:
@@ -75,11 +81,7 @@ def landing_name(spark: SparkSession, tables: str, folder: str = "landing") -> D
 
 def archive_fetch(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes of each landing winner, fetched only from requested prefixes, written as a landing table."""
-    from aircask.plans.ingest import requested_prefixes
-
-    requests = M.partition_requests(M.validate_manifest(_manifest(spark, tables)))
-    archive = ArchiveTable(_objects(spark, tables))
-    objects = archive.objects(requested_prefixes(requests))
+    requests, objects = _requested(spark, tables)
     winners = A.landing_winners(A.select_objects(objects, requests))
     path = f"{run_dir(spark, 'archive_fetch')}/landing_table"
     A.fetch_winners(objects, winners).write.parquet(path)
