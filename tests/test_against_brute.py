@@ -39,3 +39,20 @@ def test_archive_ingest_matches_model(spark, data_dir, which):
     folder = f"{data_dir}/{which}"
     expected = rows(r[:4] for r in brute.archive_ingest(folder))
     assert_same(spark_rows(archive_jobs.archive_ingest(spark, folder)), expected, "archive_ingest")
+
+
+RICH = [
+    (pending_jobs.malformed_csv_lines, brute.malformed_csv_lines),
+    (pending_jobs.repeated_header_lines, brute.repeated_header_lines),
+    (pending_jobs.duplicate_records, brute.duplicate_records),
+    (pending_jobs.pending_replay, brute.pending_replay),
+    (pending_jobs.record_width_profile, brute.record_width_profile),
+]
+
+
+@pytest.mark.parametrize("job,model", RICH, ids=[c[0].__name__ for c in RICH])
+def test_reports_on_the_largest_tables(spark, data_dir, job, model):
+    folder = f"{data_dir}/sf0.1"
+    expected = rows(model(folder))
+    assert sum(expected.values()) > 0
+    assert_same(spark_rows(job(spark, folder)), expected, job.__name__)
