@@ -81,7 +81,7 @@ def write_named_files(df: DataFrame, folder: str, name: str = "file_name",
 
 
 def write_ordered_text(df: DataFrame, order_col: str, text_col: str, path: str,
-                       max_records_per_file: int = 1_000_000) -> None:
+                       max_records_per_file: int = 250_000) -> None:
     """Write `text_col` as UTF-8 lines, LF-terminated, in `order_col` order.
 
     A range-partitioned sort gives part files whose names follow the order, so
