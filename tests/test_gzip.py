@@ -30,7 +30,7 @@ def test_raw_deflate_is_not_gzip():
 
 @pytest.mark.parametrize("data,offset", [
     (b"abc", None), ("﻿h".encode(), None), (b"a\xffb", 1), (b"ok\xe2\x82", 2), (b"\xed\xa0\x80", 0),
-    (b"xx\xc0\xaf", 2), (b"\xf4\x90\x80\x80", 0), ("µg/m³".encode() + b"\x80", 6),
+    (b"xx\xc0\xaf", 2), (b"\xf4\x90\x80\x80", 0), ("µg/m³".encode() + b"\x80", 7),
 ])
 def test_first_bad_utf8_offset(data, offset):
     assert first_bad_utf8(data) == offset
