@@ -30,10 +30,9 @@ from aircask.operators.replay import ordered_records
 from aircask.session import materialize, spread
 from aircask.sources.sinks import write_named_files
 
-# Above this many requested prefixes the scan is not restricted by key
-# predicates (the expression would grow with the manifest); the join alone
-# then selects the objects.
-MAX_PUSHED_PREFIXES = 2000
+# Bound on the requested prefixes gathered on the driver; beyond it the
+# source is read whole and the join alone selects the objects.
+MAX_REQUESTED_PREFIXES = 100_000
 
 
 @dataclass
@@ -47,7 +46,7 @@ class IngestRun:
     log: DataFrame
 
 
-def requested_prefixes(requests: DataFrame, limit: int = MAX_PUSHED_PREFIXES) -> list[str] | None:
+def requested_prefixes(requests: DataFrame, limit: int = MAX_REQUESTED_PREFIXES) -> list[str] | None:
     """The distinct request prefixes, if there are at most `limit` of them.
 
     The list is manifest-sized; it becomes scan predicates (table source) or

@@ -30,6 +30,11 @@ def key_under(prefixes: list[str]) -> F.Column:
     return terms[0]
 
 
+# Above this many prefixes a table scan is not given key predicates (the
+# expression would grow with the manifest); the join alone selects objects.
+MAX_PUSHED_PREFIXES = 2000
+
+
 @dataclass
 class ArchiveTable:
     """Objects held in a table with columns key, last_modified, size, etag, content."""
@@ -37,7 +42,7 @@ class ArchiveTable:
     frame: DataFrame
 
     def objects(self, prefixes: list[str] | None = None) -> DataFrame:
-        if prefixes is None:
+        if prefixes is None or len(prefixes) > MAX_PUSHED_PREFIXES:
             return self.frame
         return self.frame.where(key_under(prefixes))
 

@@ -58,3 +58,12 @@ def test_pending_folder_reader_matches_table_rows(spark):
     rows = sorted((r.file_name, r.line_no, tuple(r.fields))
                   for r in R.record_rows(R.with_records(R.decode_files(R.snapshot(deliveries)))).collect())
     assert rows == [("a.csv", 1, ("x", "1")), ("c.tmp", 1, ("z",))]
+
+
+def test_table_source_skips_predicates_beyond_the_cap(spark, sf001):
+    from aircask.sources.archive import MAX_PUSHED_PREFIXES
+
+    table = ArchiveTable(read_table(spark, sf001, "archive_objects"))
+    few = plan(table.objects(["records/csv.gz/locationid=1/year=2024/"]))
+    many = plan(table.objects([f"records/csv.gz/locationid={i}/year=2024/" for i in range(MAX_PUSHED_PREFIXES + 1)]))
+    assert "StringStartsWith" in few and "StringStartsWith" not in many
