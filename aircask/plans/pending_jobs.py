@@ -17,7 +17,7 @@ from aircask.operators import manifest as M
 from aircask.operators import records as R
 from aircask.operators.replay import number_items, ordered_records
 from aircask.plans.ingest import ingest
-from aircask.session import bounded_broadcast, run_dir, spread
+from aircask.session import bounded_broadcast, materialize, run_dir, spread
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
 from aircask.sources.sinks import write_ordered_text
@@ -252,8 +252,12 @@ def failed_file_retry(spark: SparkSession, tables: str) -> DataFrame:
     chosen = targets.join(latest, "path", "left")
     picked = deliveries.join(bounded_broadcast(chosen.where(F.col("modified").isNotNull())),
                              ["path", "modified"], "left_semi")
-    files = R.with_records(R.decode_files(picked)).withColumn(
-        "ok", F.col("decoded") & R.eligible(F.col("path"), F.col("length")))
+    files = materialize(
+        R.with_records(R.decode_files(picked))
+        .withColumn("ok", F.col("decoded") & R.eligible(F.col("path"), F.col("length")))
+        .select("path", "file_name", "modified", "ok", "valid"),
+        f"{folder}/files",
+    )
     batch_id = ledger.agg(F.coalesce(F.max("batch_id"), F.lit(0))).collect()[0][0] + 1
     records = files.where("ok").select(
         "file_name", "modified", F.explode_outer("valid").alias("r")).where(F.col("r").isNotNull()).select(
