@@ -36,14 +36,16 @@ def file_offsets(counts: DataFrame, work_path: str, name: str = "file_name", n:
         name, (F.col("base") + F.coalesce(F.sum(n).over(within), F.lit(0))).cast("bigint").alias("offset"))
 
 
-def number_items(files: DataFrame, items: str, work_path: str, name: str = "file_name") -> DataFrame:
+def number_items(files: DataFrame, items: str, work_path: str, name: str = "file_name",
+                 stored: bool = False) -> DataFrame:
     """Explode `items` (an array per file row) with a gapless seq in (name, position) order.
 
     The file rows are first written under `work_path` as parquet, so the
     per-file counts are read from a narrow column and the upstream work
-    (decoding, parsing) is not repeated for the second pass.
+    (decoding, parsing) is not repeated for the second pass. `stored` says
+    `files` is already such a written table, so it is read as it is.
     """
-    base = materialize(files.select(name, items), f"{work_path}/files")
+    base = files.select(name, items) if stored else materialize(files.select(name, items), f"{work_path}/files")
     counts = base.select(name, F.coalesce(F.size(items), F.lit(0)).alias("n"))
     offsets = materialize(file_offsets(counts, f"{work_path}/counts", name), f"{work_path}/offsets")
     offsets = bounded_broadcast(offsets)
@@ -52,8 +54,8 @@ def number_items(files: DataFrame, items: str, work_path: str, name: str = "file
     ).where(F.col("pos").isNotNull()).select((F.col("offset") + F.col("pos") + 1).alias("seq"), name, "item")
 
 
-def ordered_records(files: DataFrame, work_path: str) -> DataFrame:
+def ordered_records(files: DataFrame, work_path: str, stored: bool = False) -> DataFrame:
     """Valid records in replay order: seq, file_name, line_no, fields."""
-    numbered = number_items(files, "valid", work_path)
+    numbered = number_items(files, "valid", work_path, stored=stored)
     return numbered.select("seq", "file_name", F.col("item.line_no").alias("line_no"),
                            F.col("item.fields").alias("fields"))

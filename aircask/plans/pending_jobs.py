@@ -114,8 +114,9 @@ def replay_ledger(files: DataFrame, batch_id: int) -> DataFrame:
 def pending_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the snapshot once: payloads to a text sink in order, one ledger row per file."""
     folder = run_dir(spark, "pending_replay")
-    files = snapshot_files(spark, tables)
-    replay = ordered_records(files, f"{folder}/files").select(
+    files = materialize(snapshot_files(spark, tables).select("path", "file_name", "modified", "decoded", "valid"),
+                        f"{folder}/snapshot")
+    replay = ordered_records(files, f"{folder}/numbering", stored=True).select(
         "seq", "file_name", "line_no", render_record(F.col("fields")).alias("payload"))
     write_ordered_text(replay, "seq", "payload", f"{folder}/sink")
     replay_ledger(files, 0).write.parquet(f"{folder}/ledger")
