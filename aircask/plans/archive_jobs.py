@@ -290,3 +290,7 @@ WITH data AS (
 SELECT location_id, CAST(prev + 1 AS DATE) AS gap_start, CAST(d - 1 AS DATE) AS gap_end,
        CAST(d - prev - 1 AS INTEGER) AS n_days
 FROM ordered WHERE d - prev > 1"""
+
+ARCHIVE_FETCH_SQL = "WITH winners AS (" + LANDING_DEDUPE_SQL + """)
+SELECT w.file_name, w.key, CAST(octet_length(o.content) AS BIGINT) AS length, o.content
+FROM winners w JOIN archive_objects o USING (key)"""
