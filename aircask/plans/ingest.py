@@ -5,10 +5,11 @@
     manifest -> validate -> requests -> select objects -> pick one winner per
     landing name -> fetch bytes -> decompress '.csv.gz' -> write flat folder
 
-It writes four side tables next to the landing folder: rejected manifest
-rows, requested partitions with no usable object, the winners, and the
-landing log (one row per landing name, landed or failed). Only metadata is
-shuffled; file bytes flow from the scan to the writer inside one stage.
+Next to the landing folder it writes its side tables: the checked manifest,
+rejected manifest rows, the partition requests, requested partitions with no
+usable object, the winners, and the landing log (one row per landing name,
+landed or failed, with the error). Only metadata is shuffled; file bytes flow
+from the scan to the writer inside one stage.
 
 `replay_landing` is the second half: read the landed folder, split, clean and
 parse lines, and number the records in file-name then line order.
