@@ -119,3 +119,8 @@ def key_partition_prefix(key: Column) -> Column:
     """The 'records/csv.gz/locationid=<id>/year=<y>/' prefix a key lies under, or null."""
     prefix = F.regexp_extract(key, r"^(records/csv\.gz/locationid=[^/]*/year=[^/]*/)", 1)
     return F.when(prefix != "", prefix)
+
+
+def n_items(array: Column) -> Column:
+    """Number of elements, 0 for a null array, whatever the session's legacy size-of-null setting."""
+    return F.when(array.isNull(), F.lit(0)).otherwise(F.size(array))

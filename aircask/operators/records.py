@@ -17,6 +17,7 @@ from aircask.functions.text import (
     base_name,
     is_hidden_name,
     is_utf8,
+    n_items,
     parse_csv_line,
     render_record,
     split_lines,
@@ -224,6 +225,6 @@ def location_of(file_name: F.Column) -> F.Column:
 def location_counts(files: DataFrame) -> DataFrame:
     """Replayed files and records per location, from one row per file."""
     per_file = files.select(location_of(F.col("file_name")).alias("location_id"),
-                            F.coalesce(F.size("valid"), F.lit(0)).alias("n"))
+                            n_items(F.col("valid")).alias("n"))
     return per_file.where(F.col("n") > 0).groupBy("location_id").agg(
         F.count("*").alias("n_files"), F.sum("n").cast("bigint").alias("n_records"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aircask.functions.text import n_items
 from aircask.session import bounded_broadcast, materialize
 
 
@@ -46,7 +47,7 @@ def number_items(files: DataFrame, items: str, work_path: str, name: str = "file
     `files` is already such a written table, so it is read as it is.
     """
     base = files.select(name, items) if stored else materialize(files.select(name, items), f"{work_path}/files")
-    counts = base.select(name, F.coalesce(F.size(items), F.lit(0)).alias("n"))
+    counts = base.select(name, n_items(F.col(items)).alias("n"))
     offsets = materialize(file_offsets(counts, f"{work_path}/counts", name), f"{work_path}/offsets")
     offsets = bounded_broadcast(offsets)
     return base.join(offsets, name, "inner").select(

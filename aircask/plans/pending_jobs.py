@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircask.functions.gzip import decode_content
-from aircask.functions.text import is_utf8, render_record, split_lines
+from aircask.functions.text import is_utf8, n_items, render_record, split_lines
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
 from aircask.operators import records as R
@@ -296,7 +296,7 @@ def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
                      F.when(F.col("decoded"), "file_read").otherwise("file_failed").alias("outcome"),
                      F.lit(1).alias("n")),
         files.select(F.lit("replay").alias("stage"), F.lit("record_sent").alias("outcome"),
-                     F.coalesce(F.size("valid"), F.lit(0)).alias("n")),
+                     n_items(F.col("valid")).alias("n")),
     ]
     counts = parts[0]
     for p in parts[1:]:
