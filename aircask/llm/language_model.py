@@ -2,9 +2,10 @@
 
 Words that make up at least SHARE of the training tokens are frequent. There are
 at most 1 / SHARE of them, so they fit in memory everywhere, and so do the pairs
-that are this frequent. All other words and pairs are looked up by joins. In
-pairs, all words that aren't frequent share one class, and a word's probability
-is that of its class times its share of the class.
+that are this frequent. All other words and pairs are looked up by joins, which
+hot words thus never enter. In pairs, each word that makes up CLASS_SHARE of the
+tokens is a class of its own and all others share one. A word's probability is
+that of its class times its share of the class.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from aircask.llm.batches import Shared
 from aircask.session import materialize, run_dir
 
-SHARE = 2e-6
+SHARE = 1e-6
+CLASS_SHARE = 1e-5
 DISCOUNTED = 5
 END = b""
 TOKENS_AT_ONCE = 1_000_000
@@ -80,9 +82,9 @@ def _pairs(classes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     return (before * PLACES + classes) * 2
 
 
-def _rows(ids: list, owner: np.ndarray, keys, n, known, base, log) -> pa.RecordBatch:
+def _rows(ids: list, owner: np.ndarray, keys: np.ndarray, n: np.ndarray, settled: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()).take(pa.array(owner)), "key": keys, "n": n,
-                                       "known": known.astype(np.int64), "base": base, "log": log})
+                                       "settled": settled})
 
 
 def discounts(times: dict[int, int], most: int = DISCOUNTED) -> np.ndarray:
@@ -102,32 +104,30 @@ def discounts(times: dict[int, int], most: int = DISCOUNTED) -> np.ndarray:
 
 @dataclass
 class Frequent:
-    """What every task holds: arrays of at most 1 / SHARE entries each. Class i is word i; the last class is all others."""
+    """What every task holds: arrays of at most 1 / SHARE entries each."""
 
     words: np.ndarray  # sorted keys
     counts: np.ndarray
-    class_log: np.ndarray  # log10 of each class's own probability
-    backoff_log: np.ndarray  # log10 of each class's backoff weight
+    classes: np.ndarray  # the class of each word, and at the end the class of all that have none of their own
+    end: int  # the class of END
     pairs: np.ndarray  # sorted keys
     pair_log: np.ndarray
     tokens: int
     distinct: int
 
-    @property
-    def end(self) -> int:
-        return int(_find(self.words, np.array([word_key(END)], np.uint64).view(np.int64))[0])
-
     def others(self) -> tuple[int, int]:
         """Tokens and distinct words of the class of all others."""
-        return self.tokens - int(self.counts.sum()), self.distinct - len(self.words)
+        own = self.classes[:-1] < self.classes[-1]
+        return self.tokens - int(self.counts[own].sum()), self.distinct - int((own & (self.counts > 0)).sum())
 
 
 @dataclass
 class Model:
-    """Tables of the words (key, n) and class pairs (key, log), each partitioned by key, and the frequent entries."""
+    """Tables that are partitioned by their keys, and the frequent entries, which aren't in them."""
 
-    words: DataFrame
-    pairs: DataFrame
+    words: DataFrame  # key, n
+    pairs: DataFrame  # key, log: the log10 probability of the second class after the first
+    classes: DataFrame  # class, share, backoff: its own probability, and its weight for classes never seen after it
     frequent: Frequent
 
 
@@ -135,7 +135,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
 
-def train(docs: DataFrame, least: float = SHARE) -> Model:
+def train(docs: DataFrame, share: float = SHARE, class_share: float = CLASS_SHARE) -> Model:
     """Count the words and word pairs of all `docs` and turn them into probabilities.
 
     Tokens are the words between ASCII white space with A-Z in lower case, and
@@ -155,48 +155,51 @@ def train(docs: DataFrame, least: float = SHARE) -> Model:
     words = summed(_texts(docs).mapInArrow(count_words, "key long, n long"), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end_key = int(np.array([word_key(END)], np.uint64).view(np.int64)[0])
-    listed = words.where((F.col("n") >= least * tokens) | (F.col("key") == end_key)).toPandas().sort_values("key")
+    listed = words.where((F.col("n") >= share * tokens) | (F.col("key") == end_key)).toPandas().sort_values("key")
     keys, counts = listed["key"].to_numpy(np.int64), listed["n"].to_numpy(np.int64)
     if not len(keys):
         keys, counts = np.array([end_key]), np.array([0])
-    shared, end = Shared(spark, keys), int(np.searchsorted(keys, end_key))
+    own = (counts >= class_share * tokens) | (keys == end_key)
+    classes = np.append(np.where(own, np.cumsum(own) - 1, own.sum()), own.sum())
+    end = int(classes[np.searchsorted(keys, end_key)])
+    frequent = Frequent(keys, counts, classes, end, np.zeros(0, np.int64), np.zeros(0), int(tokens), int(distinct))
+    shared = Shared(spark, frequent)
 
     def count_pairs(batches):
-        listed_keys = shared.value
+        f = shared.value
         for _, sizes, found in _tokenised(batches):
-            places = _find(listed_keys, found)
-            yield _sums(_pairs(np.where(places < 0, len(listed_keys), places), sizes, end))
+            yield _sums(_pairs(f.classes[_find(f.words, found)], sizes, f.end))
 
     pairs = summed(_texts(docs).mapInArrow(count_pairs, "key long, n long"), "pair-counts")
     # The class of all other words has a share even if there are none, as texts may hold words never seen.
-    class_counts = np.append(counts, max(1, tokens - int(counts.sum())))
-    class_share = class_counts / class_counts.sum()
+    class_counts = np.append(counts[own], max(1, frequent.others()[0]))
+    shares = class_counts / class_counts.sum()
     times = dict(map(tuple, pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()))
     factors = F.array(*[F.lit(float(f)) for f in discounts(times)[1:]])
     kept = F.when(F.col("n") <= DISCOUNTED, F.col("n") * F.element_at(factors, F.col("n").cast("int"))) \
         .otherwise(F.col("n").cast("double"))
     split = pairs.select("key", "n", kept.alias("kept"), F.shiftright("key", 32).alias("first"),
                          F.shiftright("key", 1).bitwiseAND(F.lit(PLACES - 1)).alias("second"))
-    # Tables of one row a class are small enough to broadcast, as there are at most 1 / least + 2 classes.
-    by_class = lambda name, values: F.broadcast(spark.createDataFrame(
-        pa.table({name: np.arange(len(values)), "value": values.astype(float)})))
-    sums = split.join(by_class("second", class_share), "second").groupBy("first") \
+    # A table with a row for each class is small enough to broadcast, as there are at most 1 / class_share + 2.
+    by_class = lambda name, **values: F.broadcast(spark.createDataFrame(
+        pa.table({name: np.arange(len(shares)), **values})))
+    sums = split.join(by_class("second", value=shares), "second").groupBy("first") \
         .agg(F.sum("n"), F.sum("kept"), F.sum("value"), F.count("*")).collect()
-    total, backoff = np.ones(len(class_share)), np.ones(len(class_share))
+    total, backoff = np.ones(len(shares)), np.ones(len(shares))
     for first, n, kept_n, seen, followers in sums:
-        if followers == len(class_share):  # nothing is left to back off to
+        if followers == len(shares):  # nothing is left to back off to
             total[first] = kept_n
             continue
         # Where no follower is discounted, one more token stands for all that weren't seen there.
         total[first] = n if kept_n < n else n + 1
         backoff[first] = (1 - kept_n / total[first]) / (1 - seen)
-    scored = materialize(split.join(by_class("first", total), "first")
+    scored = materialize(split.join(by_class("first", value=total), "first")
                          .select("key", "n", F.log10(F.col("kept") / F.col("value")).alias("log")), f"{folder}/pairs")
-    often = F.col("n") >= least * tokens
+    often = F.col("n") >= share * tokens
     top = scored.where(often).toPandas().sort_values("key")
-    frequent = Frequent(keys, counts, np.log10(class_share), np.log10(backoff), top["key"].to_numpy(np.int64),
-                        top["log"].to_numpy(float), int(tokens), int(distinct))
-    return Model(words.where(~often & (F.col("key") != end_key)), scored.where(~often).select("key", "log"), frequent)
+    frequent.pairs, frequent.pair_log = top["key"].to_numpy(np.int64), top["log"].to_numpy(float)
+    return Model(words.where(~often & (F.col("key") != end_key)), scored.where(~often).select("key", "log"),
+                 by_class("class", share=shares, backoff=backoff), frequent)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -212,39 +215,52 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     other_tokens, other_words = model.frequent.others()
     room = model.frequent.tokens + model.frequent.distinct + 1
 
+    in_others = other_tokens + other_words + 1
+
     def run(batches):
         f = shared.value
         for ids, sizes, keys in _tokenised(batches):
             rows, owner = np.arange(len(ids)), np.repeat(np.arange(len(ids)), sizes)
             places = _find(f.words, keys)
-            pairs = _pairs(np.where(places < 0, len(f.words), places), sizes, f.end)
+            classes = f.classes[places]
+            pairs = _pairs(classes, sizes, f.end)
             pair_places = _find(f.pairs, pairs)
             word, pair = places >= 0, pair_places >= 0
-            counts = f.counts[places[word]]
-            summed = [np.bincount(owner[mask], values, len(ids)) for mask, values in
-                      ((word, counts > 0), (word, np.log10((counts + 1) / room)), (pair, f.pair_log[pair_places[pair]]))]
+            more = np.append(f.counts, 0)[places] + 1
+            log = np.where(pair, np.append(f.pair_log, 0)[pair_places], 0) \
+                + np.where(word & (classes == f.classes[-1]), np.log10(more / in_others), 0)
+            known, base, log = (np.bincount(owner, values, len(ids)) for values in
+                                (word & (more > 1), np.where(word, np.log10(more / room), 0), log))
             # What the frequent entries settle is one row a text. Its negative even key is in no table.
-            yield _rows(ids, rows, -2 - 2 * rows, sizes, *summed)
-            # Rarer words and pairs are one row a text each. `log` holds for pairs that are in no table.
+            settled = pa.StructArray.from_arrays([pa.array(known.astype(np.int64)), pa.array(base), pa.array(log)],
+                                                 ["known", "base", "log"])
+            yield _rows(ids, rows, -2 - 2 * rows, sizes, settled)
+            # Rarer words and pairs are one row a text each.
             keys, owner = np.concatenate([keys[~word], pairs[~pair]]), np.concatenate([owner[~word], owner[~pair]])
             order = np.lexsort((keys, owner))
             keys, owner = keys[order], owner[order]
             new = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) | np.diff(owner, prepend=-1))
-            n, keys, owner = np.diff(new, append=len(keys)), keys[new], owner[new]
-            first, second = np.where(keys % 2, 0, keys >> 32), np.where(keys % 2, 0, (keys >> 1) % PLACES)
-            zero = np.zeros(len(keys))
-            yield _rows(ids, owner, keys, n, zero, zero, f.backoff_log[first] + f.class_log[second])
+            yield _rows(ids, owner[new], keys[new], np.diff(new, append=len(keys)), pa.nulls(len(new), settled.type))
 
-    parts = _texts(docs).mapInArrow(run, "doc_id long, key long, n long, known long, base double, log double")
+    parts = _texts(docs).mapInArrow(
+        run, "doc_id long, key long, n long, settled struct<known: long, base: double, log: double>")
     table = model.words.select("key", F.col("n").cast("double").alias("value")) \
         .unionByName(model.pairs.select("key", F.col("log").alias("value")))
-    total, word, count = F.col("key") < 0, F.col("key") % 2 != 0, F.coalesce("value", F.lit(0.0)) + 1
-    total = total & ~word
-    return parts.join(table, "key", "left").groupBy("doc_id").agg(
+    before = model.classes.select(F.col("class").alias("first"), F.log10("backoff").alias("backoff"))
+    own = model.classes.select(F.col("class").alias("second"), F.log10("share").alias("share"))
+    word = F.col("key") % 2 != 0
+    unseen = ~word & F.col("value").isNull() & F.col("settled").isNull()
+    looked_up = parts.join(table, "key", "left") \
+        .join(F.broadcast(before), F.when(unseen, F.shiftright("key", 32)) == F.col("first"), "left") \
+        .join(F.broadcast(own), F.when(unseen, F.shiftright("key", 1).bitwiseAND(F.lit(PLACES - 1))) == F.col("second"),
+              "left")
+    one_more = F.coalesce("value", F.lit(0.0)) + 1
+    total = F.col("settled").isNotNull()
+    return looked_up.groupBy("doc_id").agg(
         F.sum(F.when(total, F.col("n")).otherwise(0)).alias("n_tokens"),
-        F.sum(F.when(total, F.col("known")).when(word & F.col("value").isNotNull(), F.col("n")).otherwise(0))
+        F.sum(F.when(total, F.col("settled.known")).when(word & F.col("value").isNotNull(), F.col("n")).otherwise(0))
         .alias("n_known"),
-        F.sum(F.when(total, F.col("base")).when(word, F.col("n") * F.log10(count / room)).otherwise(0.0))
+        F.sum(F.when(total, F.col("settled.base")).when(word, F.col("n") * F.log10(one_more / room)).otherwise(0.0))
         .alias("base_score"),
-        F.sum(F.when(total, F.col("log")).when(word, F.col("n") * F.log10(count / (other_tokens + other_words + 1)))
-              .otherwise(F.col("n") * F.coalesce("value", "log"))).alias("score"))
+        F.sum(F.when(total, F.col("settled.log")).when(word, F.col("n") * F.log10(one_more / in_others))
+              .otherwise(F.col("n") * F.coalesce("value", F.col("backoff") + F.col("share")))).alias("score"))
