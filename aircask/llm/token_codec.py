@@ -15,7 +15,8 @@ from aircask.llm.bpe import Vocabulary, byte_letters, word_cutter
 # How byte-level vocabularies cut text into words; nothing is dropped.
 WORDS = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 KEPT_WORDS = 400_000
-NEVER = np.iinfo(np.int64).max
+SHORT_WORD = 40
+NEVER = int(np.iinfo(np.int64).max)
 
 
 class Codec:
@@ -99,9 +100,22 @@ class Codec:
         return found
 
     def _merge(self, word: bytes) -> list[int]:
-        symbols = self.vocabulary.symbols(word)
-        self.vocabulary.merge(symbols)
-        return [s for s in symbols if s >= 0]
+        """The word's tokens by exact merging. Short words need no heap to find the lowest rank."""
+        vocabulary, symbols = self.vocabulary, self.vocabulary.symbols(word)
+        if len(symbols) > SHORT_WORD:
+            vocabulary.merge(symbols)
+            return [s for s in symbols if s >= 0]
+        size, find = vocabulary.size, vocabulary.ranks.get
+        ranks = [find(a * size + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        while ranks and (lowest := min(ranks)) != NEVER:
+            i = ranks.index(lowest)
+            symbols[i:i + 2] = [merged := vocabulary.merged[lowest]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = find(symbols[i - 1] * size + merged, NEVER)
+            if i < len(ranks):
+                ranks[i] = find(merged * size + symbols[i + 1], NEVER)
+        return symbols
 
     def _encode_words(self, words: list[bytes]) -> list[list[int]]:
         proposed = [self._propose(w) for w in words]
