@@ -17,22 +17,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+CHUNK = 64 << 10
+
+
 def gunzip(data: bytes) -> bytes:
     """Decompress one or more whole gzip members; anything else raises ValueError."""
     if not data:
         raise ValueError("no gzip data")
-    parts = []
-    rest = data
-    while rest:
+    parts, view, start = [], memoryview(data), 0
+    while start < len(data):
         member = zlib.decompressobj(wbits=31)
         try:
-            parts.append(member.decompress(rest))
+            # Fixed-size pieces, so that what follows a member is never copied more than once.
+            while not member.eof and start < len(data):
+                parts.append(member.decompress(view[start:start + CHUNK]))
+                start += CHUNK
             parts.append(member.flush())
         except zlib.error as exc:
             raise ValueError(f"bad gzip data: {exc}") from None
         if not member.eof:
             raise ValueError("truncated gzip member")
-        rest = member.unused_data
+        start = min(start, len(data)) - len(member.unused_data)
     return b"".join(parts)
 
 

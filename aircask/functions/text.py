@@ -115,10 +115,16 @@ def partition_prefix(location_id: Column, year: Column) -> Column:
                     year.cast("string"), F.lit("/"))
 
 
-def key_partition_prefix(key: Column) -> Column:
-    """The 'records/csv.gz/locationid=<id>/year=<y>/' prefix a key lies under, or null."""
-    prefix = F.regexp_extract(key, r"^(records/csv\.gz/locationid=[^/]*/year=[^/]*/)", 1)
-    return F.when(prefix != "", prefix)
+def key_partition_prefixes(key: Column) -> Column:
+    """The 'records/csv.gz/locationid=<id>/year=<y>/' prefixes that a key lies under.
+
+    A location may hold '/', so each folder named year=... can end such a prefix.
+    """
+    parts = F.split(key, "/", -1)
+    years = F.filter(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(parts) - 1)),
+                     lambda i: (i >= 4) & F.element_at(parts, i).startswith("year="))
+    prefixes = F.transform(years, lambda i: F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.lit("/")))
+    return F.when(key.startswith("records/csv.gz/locationid="), prefixes)
 
 
 def n_items(array: Column) -> Column:

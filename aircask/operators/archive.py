@@ -2,10 +2,10 @@
 
 Every step here works on object metadata (key, size, times); content is only
 touched by `fetch_winners` and `decode_objects`, and only for selected objects.
-Requests are manifest-sized and are broadcast behind a row-count check;
-matching a key to a request is an equi-join on the key's partition prefix,
+Matching a key to a request is an equi-join on the key's partition prefixes,
 which is exactly "the key starts with the request prefix" for prefixes of
-the form records/csv.gz/locationid=<id>/year=<y>/.
+the form records/csv.gz/locationid=<id>/year=<y>/. Spark broadcasts the smaller
+side where its own size estimates allow that.
 """
 
 from __future__ import annotations
@@ -17,12 +17,10 @@ from aircask.functions.gzip import decode_content
 from aircask.functions.text import (
     base_name,
     is_hidden_name,
-    key_partition_prefix,
+    key_partition_prefixes,
     landing_file_name,
     partition_prefix,
 )
-from aircask.session import bounded_broadcast, spread
-
 # Metadata columns of an archive object (everything but its bytes).
 META = ["key", "last_modified", "size"]
 
@@ -49,15 +47,14 @@ def usable(objects: DataFrame) -> DataFrame:
 
 def select_objects(objects: DataFrame, requests: DataFrame) -> DataFrame:
     """Objects under a requested prefix, at any depth, tagged with that request."""
-    meta = objects.select(*META, key_partition_prefix(F.col("key")).alias("prefix"))
-    reqs = bounded_broadcast(requests.select("prefix", "location_id", "year", "row_no"))
+    meta = objects.select(*META, F.explode(key_partition_prefixes(F.col("key"))).alias("prefix"))
+    reqs = requests.select("prefix", "location_id", "year", "row_no")
     return meta.join(reqs, "prefix", "inner").select("key", "location_id", "year", "row_no", "size", "last_modified")
 
 
 def missing_partitions(objects: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests whose prefix holds no usable object."""
-    found = usable(objects).select(key_partition_prefix(F.col("key")).alias("prefix")).where(
-        F.col("prefix").isNotNull())
+    found = usable(objects).select(F.explode(key_partition_prefixes(F.col("key"))).alias("prefix")).distinct()
     return requests.join(found, "prefix", "left_anti").select("location_id", "year", "prefix", "row_no")
 
 
@@ -89,10 +86,10 @@ def landing_winners(selected: DataFrame) -> DataFrame:
 def fetch_winners(objects: DataFrame, winners: DataFrame) -> DataFrame:
     """The bytes of each winning object, unchanged: file_name, key, length, content.
 
-    The winners (one row per landing name) are broadcast behind a size check,
-    so the content scan is joined in place and never shuffled.
+    Where the winners (one row per landing name) are small enough to broadcast,
+    the content scan is joined in place and not shuffled.
     """
-    keys = bounded_broadcast(winners.select("key", "file_name"))
+    keys = winners.select("key", "file_name")
     return objects.select("key", "content").join(keys, "key", "inner").select(
         "file_name", "key", F.length("content").cast("bigint").alias("length"), "content")
 
@@ -104,7 +101,7 @@ def decode_objects(objects: DataFrame, keep: list[str] | None = None, with_text:
     `with_text` is false), error and bad_offset (first invalid UTF-8 byte).
     """
     keep = ["key"] + [c for c in (keep or []) if c != "key"]
-    gz = spread(objects.where(F.col("key").endswith(".csv.gz") & (F.col("size") > 0)))
+    gz = objects.where(F.col("key").endswith(".csv.gz") & (F.col("size") > 0))
     return decode_content(gz.select(*keep, "content", F.lit(True).alias("_gz")), gzipped="_gz", keep=keep,
                           with_text=with_text)
 
@@ -123,7 +120,7 @@ def integrity_verdicts(objects: DataFrame) -> DataFrame:
     )
     early = objects.select("key", early_verdict.alias("verdict")).where(F.col("verdict").isNotNull()).select(
         "key", "verdict", F.lit(None).cast("bigint").alias("n_bytes"))
-    candidates = spread(objects.where((F.col("size") > 0) & ~is_hidden_name(name) & name.endswith(".csv.gz")))
+    candidates = objects.where((F.col("size") > 0) & ~is_hidden_name(name) & name.endswith(".csv.gz"))
     decoded = decode_content(candidates.select("key", "content", F.lit(True).alias("_gz")),
                              gzipped="_gz", keep=["key"], with_text=False)
     late = decoded.select(
@@ -161,8 +158,7 @@ def basename_conflicts(objects: DataFrame) -> DataFrame:
     ship their keys through the shuffle.
     """
     named = landing_names(objects).select("file_name", "key")
-    shared = bounded_broadcast(
-        named.groupBy("file_name").agg(F.count("*").alias("n_keys")).where(F.col("n_keys") >= 2))
+    shared = named.groupBy("file_name").agg(F.count("*").alias("n_keys")).where(F.col("n_keys") >= 2)
     return (
         named.join(shared, "file_name", "inner")
         .groupBy("file_name")
@@ -203,6 +199,23 @@ def late_objects(objects: DataFrame, min_lag_days: int = 7) -> DataFrame:
     return late_by_name(objects.select("key", "last_modified"), "key", "last_modified", min_lag_days)
 
 
+def landed_drift(log: DataFrame, objects: DataFrame) -> DataFrame:
+    """Landed files whose object was written again, or got another checksum, since they landed.
+
+    A file's landing is its last 'landed' row in `log`. Files whose object is gone are left out.
+    """
+    landed = log.where("status = 'landed'").groupBy("file_name").agg(
+        F.max_by(F.struct("key", "last_modified", "etag"), "run_id").alias("last"))
+    now = objects.select("key", F.col("last_modified").alias("archive_modified"), F.col("etag").alias("archive_etag"))
+    return (
+        landed.select("file_name", F.col("last.key").alias("key"), F.col("last.last_modified").alias("landed_modified"),
+                      F.col("last.etag").alias("landed_etag"))
+        .join(now, "key")
+        .where((F.col("archive_modified") > F.col("landed_modified")) | (F.col("archive_etag") != F.col("landed_etag")))
+        .select("file_name", "key", "landed_modified", "archive_modified", "landed_etag", "archive_etag")
+    )
+
+
 def day_gaps(objects: DataFrame) -> DataFrame:
     """Per location, runs of days between its first and last usable data file that have none.
 
@@ -234,8 +247,7 @@ def manifest_coverage(objects: DataFrame, asked: DataFrame, validated: DataFrame
     """
     per_prefix = (
         usable(objects)
-        .select(key_partition_prefix(F.col("key")).alias("prefix"))
-        .where(F.col("prefix").isNotNull())
+        .select(F.explode(key_partition_prefixes(F.col("key"))).alias("prefix"))
         .groupBy("prefix")
         .agg(F.count("*").alias("n"))
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from aircask.functions.text import partition_prefix
 
-# A year field: optional white space, an optional sign, ASCII digits, optional white space.
-YEAR_TEXT = r"\A[ \t\n\x0b\f\r]*([+-]?[0-9]+)[ \t\n\x0b\f\r]*\z"
+# A year field: an optional sign and ASCII digits, with any Unicode white space around.
+YEAR_TEXT = r"(?U)\A[\s\x{1c}-\x{1f}]*([+-]?[0-9]+)[\s\x{1c}-\x{1f}]*\z"
 
 
 def parse_year(field: F.Column) -> F.Column:

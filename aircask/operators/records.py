@@ -23,7 +23,6 @@ from aircask.functions.text import (
     split_lines,
     strip_line,
 )
-from aircask.session import bounded_broadcast
 
 
 def eligible(path: F.Column, length: F.Column) -> F.Column:
@@ -45,23 +44,17 @@ def file_filter(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def snapshot(deliveries: DataFrame, content: DataFrame | None = None) -> DataFrame:
+def snapshot(deliveries: DataFrame) -> DataFrame:
     """The folder as a replay sees it: per path its latest delivery, kept if eligible.
 
-    The latest delivery is found on metadata alone; content is then read only
-    for the chosen (path, modified) pairs, from `content` when given (the same
-    deliveries, for example spread over more partitions).
+    Superseded deliveries are found on metadata alone and taken out. They are
+    few, so content stays where it is read.
     """
-    latest = (
-        deliveries.select("path", "modified", "length")
-        .groupBy("path")
-        .agg(F.max_by(F.struct("modified", "length"), "modified").alias("m"))
-        .select("path", F.col("m.modified").alias("modified"), F.col("m.length").alias("length"))
-        .where(eligible(F.col("path"), F.col("length")))
-        .select("path", "modified")
-    )
-    keys = bounded_broadcast(latest)
-    return (deliveries if content is None else content).join(keys, ["path", "modified"], "left_semi")
+    meta = deliveries.select("path", "modified")
+    again = meta.groupBy("path").agg(F.max("modified").alias("last"), F.count("*").alias("n")).where("n > 1")
+    superseded = meta.join(again, "path").where("modified < last").select("path", "modified").distinct()
+    return deliveries.where(eligible(F.col("path"), F.col("length"))).join(
+        superseded, ["path", "modified"], "left_anti")
 
 
 def decode_files(deliveries: DataFrame) -> DataFrame:

@@ -93,6 +93,11 @@ def archive_partition_inventory(spark: SparkSession, tables: str) -> DataFrame:
     return A.partition_inventory(_objects(spark, tables))
 
 
+def landing_vs_archive_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed files whose object changed in the archive since, so that they can be fetched again."""
+    return A.landed_drift(read_table(spark, tables, "prior_landing"), _objects(spark, tables))
+
+
 def object_integrity_report(spark: SparkSession, tables: str) -> DataFrame:
     """The first fault of each archive object, or 'ok'."""
     return A.integrity_verdicts(_objects(spark, tables))

@@ -28,13 +28,9 @@ from aircask.operators import archive as A
 from aircask.operators import manifest as M
 from aircask.operators import records as R
 from aircask.operators.replay import ordered_records
-from aircask.session import materialize, spread
+from aircask.session import materialize
 from aircask.sources.sinks import write_named_files
 
-# Bound on the requested prefixes gathered on the driver; beyond it the
-# source is read whole and the join alone selects the objects.
-MAX_REQUESTED_PREFIXES = 100_000
-
 
 @dataclass
 class IngestRun:
@@ -47,14 +43,12 @@ class IngestRun:
     log: DataFrame
 
 
-def requested_prefixes(requests: DataFrame, limit: int = MAX_REQUESTED_PREFIXES) -> list[str] | None:
-    """The distinct request prefixes, if there are at most `limit` of them.
+def requested_prefixes(requests: DataFrame) -> list[str]:
+    """The distinct request prefixes: scan predicates for a table source, the folders to list for a store.
 
-    The list is manifest-sized; it becomes scan predicates (table source) or
-    the folders to list (store source).
+    The list is as long as the manifest asks for partitions, whatever the archive holds.
     """
-    rows = requests.select("prefix").distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else sorted(r.prefix for r in rows)
+    return sorted(r.prefix for r in requests.select("prefix").distinct().collect())
 
 
 def land_winners(objects: DataFrame, winners: DataFrame, landing: str) -> DataFrame:
@@ -63,7 +57,7 @@ def land_winners(objects: DataFrame, winners: DataFrame, landing: str) -> DataFr
     Names ending in '.csv.gz' are decompressed (all members); other names land
     byte for byte. A winner that fails to decompress is not written.
     """
-    fetched = spread(A.fetch_winners(objects, winners)).withColumn(
+    fetched = A.fetch_winners(objects, winners).withColumn(
         "gzipped", base_name(F.col("key")).endswith(".csv.gz"))
     unzipped = gunzip_content(fetched.select("file_name", "key", "content", "gzipped"),
                               keep=["file_name", "key"])
@@ -71,10 +65,10 @@ def land_winners(objects: DataFrame, winners: DataFrame, landing: str) -> DataFr
     return status.select(
         "file_name",
         "key",
-        F.when(F.col("error").isNull() & F.col("write_error").isNull(), F.col("n_bytes")).alias("n_bytes"),
-        F.when(F.col("error").isNull() & F.col("write_error").isNull(), F.lit("landed"))
+        F.when(F.col("error").isNull(), F.col("n_bytes")).alias("n_bytes"),
+        F.when(F.col("error").isNull(), F.lit("landed"))
         .otherwise(F.lit("failed")).alias("status"),
-        F.coalesce("error", "write_error").alias("error"),
+        "error",
     )
 
 
@@ -115,7 +109,7 @@ def replay_landing(spark: SparkSession, run: IngestRun) -> DataFrame:
         "length",
         "content",
     )
-    decoded = R.decode_files(spread(files))
+    decoded = R.decode_files(files)
     decoded.where(~F.col("decoded")).select("file_name", "length").write.parquet(f"{run.folder}/undecodable")
     parsed = R.with_records(decoded.where("decoded"))
     ordered = ordered_records(parsed, f"{run.folder}/replay_files")

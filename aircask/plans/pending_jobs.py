@@ -17,7 +17,7 @@ from aircask.operators import manifest as M
 from aircask.operators import records as R
 from aircask.operators.replay import number_items, ordered_records
 from aircask.plans.ingest import ingest
-from aircask.session import bounded_broadcast, materialize, run_dir, spread
+from aircask.session import materialize, run_dir
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
 from aircask.sources.sinks import write_ordered_text
@@ -33,8 +33,7 @@ def _ledger(spark: SparkSession, tables: str) -> DataFrame:
 
 def snapshot_files(spark: SparkSession, tables: str) -> DataFrame:
     """One row per snapshot file with its decoded flag and line/record arrays."""
-    deliveries = _deliveries(spark, tables)
-    return R.with_records(R.decode_files(R.snapshot(deliveries, spread(deliveries))))
+    return R.with_records(R.decode_files(R.snapshot(_deliveries(spark, tables))))
 
 
 def file_filter(spark: SparkSession, tables: str) -> DataFrame:
@@ -111,18 +110,38 @@ def replay_ledger(files: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def pending_replay(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay the snapshot once: payloads to a text sink in order, one ledger row per file."""
-    folder = run_dir(spark, "pending_replay")
-    files = materialize(snapshot_files(spark, tables).select("path", "file_name", "modified", "decoded", "valid"),
-                        f"{folder}/snapshot")
+def _replay(deliveries: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Send the records of these deliveries to a text sink in order, then write one ledger row per file."""
+    parsed = R.with_records(R.decode_files(deliveries))
+    files = materialize(parsed.select("path", "file_name", "modified", "decoded", "valid"), f"{folder}/snapshot")
     replay = ordered_records(files, f"{folder}/numbering", stored=True).select(
         "seq", "file_name", "line_no", render_record(F.col("fields")).alias("payload"))
     write_ordered_text(replay, "seq", "payload", f"{folder}/sink")
-    replay_ledger(files, 0).write.parquet(f"{folder}/ledger")
+    replay_ledger(files, batch_id).write.parquet(f"{folder}/ledger")
     return replay
 
 
+def pending_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay the snapshot once: payloads to a text sink in order, one ledger row per file."""
+    return _replay(R.snapshot(_deliveries(spark, tables)), run_dir(spark, "pending_replay"), 0)
+
+
+def replay_unretired(deliveries: DataFrame, ledger: DataFrame, folder: str) -> DataFrame:
+    """Replay the snapshot without the deliveries that `ledger` marks as processed.
+
+    Files that failed before are tried again. The new ledger rows, in
+    `<folder>/ledger`, carry the batch id after the last one.
+    """
+    retired = ledger.where("status = 'processed'").select("path", "modified").distinct()
+    batch_id = ledger.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0] + 1
+    return _replay(R.snapshot(deliveries).join(retired, ["path", "modified"], "left_anti"), folder, batch_id)
+
+
+def pending_replay_resume(spark: SparkSession, tables: str) -> DataFrame:
+    """Replay only what the earlier run didn't retire."""
+    return replay_unretired(_deliveries(spark, tables), _ledger(spark, tables), run_dir(spark, "pending_replay_resume"))
+
+
 def record_width_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Records per file and field count."""
     return R.width_profile(snapshot_files(spark, tables))
@@ -192,8 +211,7 @@ def redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
     length, so the shuffle carries 32 bytes per delivery instead of its content.
     """
     deliveries = _deliveries(spark, tables)
-    repeated = bounded_broadcast(
-        deliveries.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("path"))
+    repeated = deliveries.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("path")
     d = deliveries.join(repeated, "path", "left_semi").select(
         "path", "modified", F.sha2("content", 256).alias("h"), "length")
     return (
@@ -251,8 +269,7 @@ def failed_file_retry(spark: SparkSession, tables: str) -> DataFrame:
     deliveries = _deliveries(spark, tables)
     latest = deliveries.select("path", "modified").groupBy("path").agg(F.max("modified").alias("modified"))
     chosen = targets.join(latest, "path", "left")
-    picked = deliveries.join(bounded_broadcast(chosen.where(F.col("modified").isNotNull())),
-                             ["path", "modified"], "left_semi")
+    picked = deliveries.join(chosen.where(F.col("modified").isNotNull()), ["path", "modified"], "left_semi")
     files = materialize(
         R.with_records(R.decode_files(picked))
         .withColumn("ok", F.col("decoded") & R.eligible(F.col("path"), F.col("length")))

@@ -1,4 +1,4 @@
-"""Shared-folder, broadcast and materialisation helpers used by every job.
+"""Shared-folder and materialisation helpers used by every job.
 
 Jobs write their side tables (rejects, reports, ledgers, sinks) under the
 cluster's shared checkpoint folder, `spark.checkpoint.dir`, so that the files
@@ -12,18 +12,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Row bound under which a metadata-sized side (manifest requests, per-file
-# offsets, delivery keys) is broadcast; above it the join shuffles instead.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    It is read from `spark.checkpoint.dir`; only where that is unset (local
-    tests) a fresh temporary folder is created and set as the checkpoint folder.
+    It is read from `spark.checkpoint.dir`. Only a local master may leave that
+    unset; it gets a fresh temporary folder, which no other machine could see.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
@@ -41,16 +38,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after counting it under `max_rows`.
-
-    The count runs a small job over a metadata-sized frame; if it is larger,
-    the frame is returned as it is and the join shuffles both sides.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write `df` as parquet at `path` and read it back, cutting its lineage.
 
@@ -59,14 +46,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over at least the cluster's parallelism when the scan gives fewer partitions.
-
-    Per-file decoding and parsing is CPU-bound; a small table read as one split
-    would otherwise run it in one task. A scan that already has enough
-    partitions (any large input) is left as it is, so no shuffle is added there.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -16,25 +16,29 @@ from pyspark.sql import functions as F
 from aircask.sources.readers import archive_from_store
 
 
+# Terms in a pushed-down predicate. More prefixes are covered by as many ranges of keys.
+MOST_TERMS = 500
+
+
 def key_under(prefixes: list[str]) -> F.Column:
-    """Predicate 'key starts with one of the prefixes'; each term is pushed to the parquet scan.
+    """A predicate that holds for every key under one of the prefixes, pushed to the parquet scan.
 
-    The terms are combined as a balanced tree, so thousands of prefixes keep
-    the expression shallow.
+    Up to MOST_TERMS prefixes are matched one by one. Of more, runs of
+    neighbours in key order share a range, which can let other keys in, so the
+    join with the requests still decides.
     """
-    terms = [F.col("key").startswith(p) for p in prefixes]
+    ordered = sorted(set(prefixes))
+    size = max(1, -(-len(ordered) // MOST_TERMS))
+    runs = [ordered[i:i + size] for i in range(0, len(ordered), size)]
+    terms = [F.col("key").startswith(run[0]) if len(run) == 1 else
+             (F.col("key") >= run[0]) & (F.col("key") < run[-1] + "\U0010ffff") for run in runs]
     if not terms:
         return F.lit(False)
-    while len(terms) > 1:
+    while len(terms) > 1:  # a balanced tree keeps the expression shallow
         terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
     return terms[0]
 
 
-# Above this many prefixes a table scan is not given key predicates (the
-# expression would grow with the manifest); the join alone selects objects.
-MAX_PUSHED_PREFIXES = 2000
-
-
 @dataclass
 class ArchiveTable:
     """Objects held in a table with columns key, last_modified, size, etag, content."""
@@ -42,7 +46,7 @@ class ArchiveTable:
     frame: DataFrame
 
     def objects(self, prefixes: list[str] | None = None) -> DataFrame:
-        if prefixes is None or len(prefixes) > MAX_PUSHED_PREFIXES:
+        if prefixes is None:
             return self.frame
         return self.frame.where(key_under(prefixes))
 

@@ -32,8 +32,9 @@ def write_named_files(df: DataFrame, folder: str, name: str = "file_name",
                       content: str = "content", keep: list[str] | None = None) -> DataFrame:
     """Write each row's `content` as the file `<folder>/<name>`; lazy.
 
-    Returns a frame of (keep..., name, n_bytes written, write_error) that performs
-    the writes when it is evaluated; rows with null content are not written.
+    Returns a frame of (keep..., name, n_bytes written) that performs the writes
+    when it is evaluated; rows with null content are not written. A storage error
+    fails the task, so that Spark tries it again.
     Names must be unique per call: one flat folder holds one file per name.
     """
     keep = [c for c in (keep or []) if c != name]
@@ -43,7 +44,6 @@ def write_named_files(df: DataFrame, folder: str, name: str = "file_name",
         + [
             T.StructField(name, T.StringType()),
             T.StructField("n_bytes", T.LongType()),
-            T.StructField("write_error", T.StringType()),
         ]
     )
 
@@ -53,48 +53,43 @@ def write_named_files(df: DataFrame, folder: str, name: str = "file_name",
         for batch in batches:
             names = batch.column(name).to_pylist()
             blobs = batch.column(content)
-            written, errors = [], []
+            written = []
             for i, fname in enumerate(names):
                 blob = blobs[i].as_py()
                 if blob is None:
                     written.append(None)
-                    errors.append(None)
                     continue
                 final = f"{base}/{fname}"
-                tmp = f"{base}/.{fname}.{uuid.uuid4().hex}.tmp"
-                try:
-                    with filesystem.open_output_stream(tmp) as out:
-                        out.write(blob)
-                    filesystem.move(tmp, final)
-                    written.append(len(blob))
-                    errors.append(None)
-                except OSError as exc:
-                    written.append(None)
-                    errors.append(f"write failed: {exc}")
+                tmp = f"{base}/.{uuid.uuid4().hex}.tmp"  # short, as names may be as long as the store allows
+                with filesystem.open_output_stream(tmp) as out:
+                    out.write(blob)
+                filesystem.move(tmp, final)
+                written.append(len(blob))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in keep]
-                + [pa.array(names, pa.string()), pa.array(written, pa.int64()), pa.array(errors, pa.string())],
-                names=keep + [name, "n_bytes", "write_error"],
+                + [pa.array(names, pa.string()), pa.array(written, pa.int64())],
+                names=keep + [name, "n_bytes"],
             )
 
     return source.mapInArrow(run, out_schema)
 
 
-def write_ordered_text(df: DataFrame, order_col: str, text_col: str, path: str,
-                       max_records_per_file: int = 250_000) -> None:
+def write_ordered_text(df: DataFrame, order_col: str, text_col: str, path: str, records_per_file: int = 250_000) -> None:
     """Write `text_col` as UTF-8 lines, LF-terminated, in `order_col` order.
 
-    A range-partitioned sort gives part files whose names follow the order, so
-    reading the files back in name order and splitting at LF gives the lines
-    in order. Part files are capped in records so each stays small.
+    Each range of the order becomes one part file. The files' names follow the
+    order, so reading them back in name order gives the lines in order. Names
+    have five digits for the part, so more parts are refused.
     """
+    parts = max(1, -(-df.count() // records_per_file))
+    if parts > 100_000:
+        raise ValueError(f"{parts} files would not sort by name; raise records_per_file")
     (
-        df.repartitionByRange(order_col)
+        df.repartitionByRange(parts, order_col)
         .sortWithinPartitions(order_col)
         .select(F.col(text_col).alias("value"))
         .write.mode("errorifexists")
         .option("lineSep", "\n")
         .option("encoding", "UTF-8")
-        .option("maxRecordsPerFile", max_records_per_file)
         .text(path)
     )

@@ -60,10 +60,11 @@ def test_pending_folder_reader_matches_table_rows(spark):
     assert rows == [("a.csv", 1, ("x", "1")), ("c.tmp", 1, ("z",))]
 
 
-def test_table_source_skips_predicates_beyond_the_cap(spark, sf001):
-    from aircask.sources.archive import MAX_PUSHED_PREFIXES
-
+def test_table_source_pushes_keys_for_any_number_of_prefixes(spark, sf001):
     table = ArchiveTable(read_table(spark, sf001, "archive_objects"))
-    few = plan(table.objects(["records/csv.gz/locationid=1/year=2024/"]))
-    many = plan(table.objects([f"records/csv.gz/locationid={i}/year=2024/" for i in range(MAX_PUSHED_PREFIXES + 1)]))
-    assert "StringStartsWith" in few and "StringStartsWith" not in many
+    assert "StringStartsWith" in plan(table.objects(["records/csv.gz/locationid=1/year=2024/"]))
+    wanted = [f"records/csv.gz/locationid={i}/year={y}/" for i in range(3000) for y in (2023, 2024)]
+    many = table.objects(wanted)
+    assert "GreaterThanOrEqual(key" in plan(many)
+    keys = {r.key for r in many.select("key").collect()}
+    assert {r.key for r in table.frame.select("key").collect() if r.key.startswith(tuple(wanted))} <= keys

@@ -90,7 +90,7 @@ def test_named_files_are_written_whole_and_rewritten_by_name(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "flat")
     df = spark.createDataFrame([("a.csv", b"1"), ("b.csv", b"22"), ("c.csv", None)], "file_name string, content binary")
     assert sorted(tuple(r) for r in write_named_files(df, folder).collect()) == [
-        ("a.csv", 1, None), ("b.csv", 2, None), ("c.csv", None, None)]
+        ("a.csv", 1), ("b.csv", 2), ("c.csv", None)]
     again = spark.createDataFrame([("a.csv", b"333")], "file_name string, content binary")
     write_named_files(again, folder).collect()
     assert sorted(os.listdir(folder)) == ["a.csv", "b.csv"]
