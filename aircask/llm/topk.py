@@ -99,8 +99,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     held = materialize(_blocks(quantised(vectors), VECTORS_IN_BLOCK, "vector"), f"{folder}/vectors")
     n_asked, n_held = asked.count(), held.count()
     # Each block meets each other block once: both sides carry the pair's numbers, and the pairs spread over all tasks.
-    left = asked.withColumn("vector", F.explode(F.sequence(F.lit(0), F.lit(max(0, held.agg(F.max("vector")).first()[0] or 0)))))
-    right = held.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(max(0, asked.agg(F.max("query")).first()[0] or 0)))))
+    last_asked, last_held = asked.agg(F.max("query")).first()[0] or 0, held.agg(F.max("vector")).first()[0] or 0
+    left = asked.withColumn("vector", F.explode(F.sequence(F.lit(0), F.lit(last_held))))
+    right = held.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(last_asked))))
     if not n_asked or not n_held:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
@@ -117,7 +118,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                                                   "score": total[owner, places].astype(np.int64)})
 
     columns = [f"{side}_{part}" for side in ("query", "vector") for part in ("ids", "sizes", "weights")]
-    found = left.join(right, ["query", "vector"]).select(*columns) \
+    # Packed blocks look small to the optimiser, but neither side has a size bound, so none is broadcast.
+    found = left.join(right.hint("merge"), ["query", "vector"]).select(*columns) \
         .mapInArrow(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
