@@ -10,7 +10,6 @@ that of its class times its share of the class.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
