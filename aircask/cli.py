@@ -2,7 +2,7 @@
 
     python -m aircask JOB TABLES [--out PATH] [--show N]
 
-JOB is any job of `aircask.plans.archive_jobs` or `aircask.plans.pending_jobs`;
+JOB is any job of the modules in `aircask.plans` that is a function of (spark, tables);
 TABLES is the folder holding `<name>.parquet` tables. With --out the result is
 written as parquet (the path must not exist yet); otherwise N rows are shown.
 """
@@ -16,13 +16,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aircask.plans import archive_jobs, pending_jobs
+from aircask.plans import air_quality, archive_jobs, pending_jobs, refresh
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public job function taking (spark, tables)."""
     out = {}
-    for module in (archive_jobs, pending_jobs):
+    for module in (archive_jobs, pending_jobs, air_quality, refresh):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables"]:

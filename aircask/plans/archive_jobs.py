@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircask.functions.text import render_record
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
-from aircask.plans.ingest import ingest, replay_landing, requested_prefixes
+from aircask.operators.replay import ordered_records
+from aircask.plans.ingest import ingest, requested_files, requested_prefixes
 from aircask.session import run_dir
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
@@ -138,10 +140,11 @@ def archive_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def manifest_replay(spark: SparkSession, tables: str) -> DataFrame:
-    """Ingest what the manifest asks for, then replay the landed files in order."""
-    run = ingest(spark, _manifest(spark, tables), ArchiveTable(_objects(spark, tables)),
-                 run_dir(spark, "manifest_replay"))
-    return replay_landing(spark, run)
+    """Every record of the files that the manifest asks for, in order."""
+    folder = run_dir(spark, "manifest_replay")
+    files = requested_files(spark, _manifest(spark, tables), ArchiveTable(_objects(spark, tables)), folder)
+    return ordered_records(files, f"{folder}/numbering", stored=True).select(
+        "seq", "file_name", "line_no", render_record(F.col("fields")).alias("payload"))
 
 
 def landing_upsert(spark: SparkSession, tables: str, cut: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from the scan to the writer inside one stage.
 
 `replay_landing` is the second half: read the landed folder, split, clean and
 parse lines, and number the records in file-name then line order.
+`requested_files` parses the same files without landing them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircask.functions.gzip import gunzip_content
+from aircask.functions.gzip import decode_content, gunzip_content
 from aircask.functions.text import base_name, render_record
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
@@ -43,6 +44,16 @@ class IngestRun:
     log: DataFrame
 
 
+@dataclass
+class Selection:
+    """The archive files to land: objects under requested prefixes, and the winner for each landing name."""
+
+    objects: DataFrame
+    rejected: DataFrame
+    missing: DataFrame
+    winners: DataFrame
+
+
 def requested_prefixes(requests: DataFrame) -> list[str]:
     """The distinct request prefixes: scan predicates for a table source, the folders to list for a store.
 
@@ -72,25 +83,46 @@ def land_winners(objects: DataFrame, winners: DataFrame, landing: str) -> DataFr
     )
 
 
-def ingest(spark: SparkSession, manifest: DataFrame, archive, folder: str,
-           landing: str | None = None) -> IngestRun:
-    """Land every archive file the manifest asks for into `landing` (default `<folder>/landing`).
+def choose_files(spark: SparkSession, manifest: DataFrame, archive, folder: str) -> Selection:
+    """Find the archive file for each landing name that the manifest leads to; no content is read.
 
-    `archive` is an ArchiveTable or ArchiveStore. Files land by name: a name
-    already in the landing folder is replaced only when its new winner lands.
-    Returns the run's tables.
+    `archive` is an ArchiveTable or ArchiveStore. Rejected manifest rows and
+    requested partitions without a usable object are written below `folder`.
     """
     validated = materialize(M.validate_manifest(manifest), f"{folder}/manifest_checked")
     rejected = materialize(validated.where(~F.col("valid")).select("row_no", "location_id", "reason"),
                            f"{folder}/rejected")
     requests = materialize(M.partition_requests(validated), f"{folder}/requests")
-    prefixes = requested_prefixes(requests)
-    objects = archive.objects(prefixes)
+    objects = archive.objects(requested_prefixes(requests))
     missing = materialize(A.missing_partitions(objects, requests), f"{folder}/missing")
     winners = materialize(A.landing_winners(A.select_objects(objects, requests)), f"{folder}/winners")
+    return Selection(objects, rejected, missing, winners)
+
+
+def ingest(spark: SparkSession, manifest: DataFrame, archive, folder: str,
+           landing: str | None = None) -> IngestRun:
+    """Land every archive file the manifest asks for into `landing` (default `<folder>/landing`).
+
+    Files land by name: a name already in the landing folder is replaced only
+    when its new winner lands. Returns the run's tables.
+    """
+    chosen = choose_files(spark, manifest, archive, folder)
     landing = landing or f"{folder}/landing"
-    log = materialize(land_winners(objects, winners, landing), f"{folder}/landing_log")
-    return IngestRun(folder, landing, rejected, missing, log)
+    log = materialize(land_winners(chosen.objects, chosen.winners, landing), f"{folder}/landing_log")
+    return IngestRun(folder, landing, chosen.rejected, chosen.missing, log)
+
+
+def requested_files(spark: SparkSession, manifest: DataFrame, archive, folder: str) -> DataFrame:
+    """The parsed archive files that the manifest asks for, under their landing names, without landing them.
+
+    Files that don't decompress, or aren't UTF-8, are also listed in `<folder>/undecodable`.
+    """
+    chosen = choose_files(spark, manifest, archive, folder)
+    fetched = A.fetch_winners(chosen.objects, chosen.winners).withColumn("gzipped", F.col("key").endswith(".csv.gz"))
+    decoded = decode_content(fetched, gzipped="gzipped", keep=["file_name", "key"]).withColumnRenamed("ok", "decoded")
+    files = materialize(R.with_records(decoded).select("file_name", "key", "decoded", "error", "valid"), f"{folder}/files")
+    files.where(~F.col("decoded")).select("file_name", "key", "error").write.parquet(f"{folder}/undecodable")
+    return files
 
 
 def replay_landing(spark: SparkSession, run: IngestRun) -> DataFrame:
