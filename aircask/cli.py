@@ -16,13 +16,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aircask.plans import air_quality, archive_jobs, pending_jobs, refresh
+from aircask.plans import air_quality, archive_jobs, pending_jobs, refresh, stream_jobs
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public job function taking (spark, tables)."""
     out = {}
-    for module in (archive_jobs, pending_jobs, air_quality, refresh):
+    for module in (archive_jobs, pending_jobs, air_quality, refresh, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables"]:
