@@ -82,10 +82,10 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
                                       *[_pieces(text, p).alias(k) for k, p in PATTERNS.items()]), f"{folder}/scanned")
     found = _located(scanned)
     value = F.regexp_extract("hit", PATTERNS["assign"], 1)
-    assigned = found.where("kind = 'assign'").select("row", "end")
+    assigned = found.where("kind = 'assign'").select("row", "end", F.lit("key").alias("kind"))
     base = found.where(F.col("kind").isin(*BASE) & ((F.col("kind") != "assign") | (F.length(value) >= SHORTEST_VALUE)))
     # The value of an assignment isn't a bare key as well.
-    weak = found.where(F.col("kind").isin(*COMPLEMENTS)).join(assigned, ["row", "end"], "left_anti")
+    weak = found.where(F.col("kind").isin(*COMPLEMENTS)).join(assigned, ["row", "end", "kind"], "left_anti")
     columns = ["row", "kind", "start", "end"]
     spans = materialize(base.select(columns).unionByName(weak.select(columns)), f"{folder}/spans")
     kept = spans.where(F.col("kind").isin(*BASE)).unionByName(_linked(spans, scope))

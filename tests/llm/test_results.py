@@ -128,6 +128,16 @@ def test_credentials(spark):
     assert (found[2], found[3], found[4]) == ("", "hex:0:32", "access:0:20")
 
 
+def spans_of(spark, *texts):
+    found = credentials.find_credentials(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    return [r.spans for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_address_that_ends_in_its_credential(spark):
+    # The credential is made up for the test.
+    assert spans_of(spark, "see https://host/v1?api_key=abcdef123456") == ["endpoint:4:40,assign:20:40"]
+
+
 def test_backoff_probabilities_add_up(spark):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(15)]
