@@ -12,7 +12,7 @@ PATTERNS = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
-    "key": r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_.=-])",
+    "key": r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])",
     "endpoint": r"""(?:https?|ftp|s3|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\x20\x09-\x0D"'<>]+""",
 }
 BASE = ("assign", "access", "hex")
@@ -82,10 +82,11 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
                                       *[_pieces(text, p).alias(k) for k, p in PATTERNS.items()]), f"{folder}/scanned")
     found = _located(scanned)
     value = F.regexp_extract("hit", PATTERNS["assign"], 1)
-    assigned = found.where("kind = 'assign'").select("row", "end", F.lit("key").alias("kind"))
+    assigned_to = F.max(F.when(F.col("kind") == "assign", F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
     base = found.where(F.col("kind").isin(*BASE) & ((F.col("kind") != "assign") | (F.length(value) >= SHORTEST_VALUE)))
-    # The value of an assignment isn't a bare key as well.
-    weak = found.where(F.col("kind").isin(*COMPLEMENTS)).join(assigned, ["row", "end", "kind"], "left_anti")
+    # The value of an assignment, or a part of it, isn't a bare key as well.
+    weak = found.withColumn("assigned_to", F.coalesce(assigned_to, F.lit(0))) \
+        .where(F.col("kind").isin(*COMPLEMENTS) & ((F.col("kind") != "key") | (F.col("assigned_to") < F.col("end"))))
     columns = ["row", "kind", "start", "end"]
     spans = materialize(base.select(columns).unionByName(weak.select(columns)), f"{folder}/spans")
     kept = spans.where(F.col("kind").isin(*BASE)).unionByName(_linked(spans, scope))

@@ -138,6 +138,15 @@ def test_address_that_ends_in_its_credential(spark):
     assert spans_of(spark, "see https://host/v1?api_key=abcdef123456") == ["endpoint:4:40,assign:20:40"]
 
 
+def test_bare_keys_beside_punctuation(spark):
+    # All secrets here are made up for the test.
+    key, access = "aB3" * 13 + "x", "AKIA" + "Z9" * 8
+    assert spans_of(spark, f"{access} AWS_SECRET_ACCESS_KEY={key}", f"{access} {key}.", f"{access} {key}==",
+                    f"{access} {key}x", f"{access} token={key}.{key}") \
+        == ["access:0:20,key:43:83", "access:0:20,key:21:61", "access:0:20,key:21:61", "access:0:20",
+            "access:0:20,assign:21:108"]
+
+
 def test_backoff_probabilities_add_up(spark):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(15)]
