@@ -43,7 +43,8 @@ def _linked(spans: DataFrame, scope: int) -> DataFrame:
     """The weak parts that have a complementary part within `scope` characters.
 
     Positions fall into cells as wide as the scope. A part meets only the parts
-    in the cells that its scope touches, so no pair of distant parts is formed.
+    that reach into the cells that its scope touches, so no pair of distant
+    parts is formed.
     """
     cells = F.sequence(F.floor((F.col("start") - scope) / scope), F.floor((F.col("end") + scope) / scope))
     weak = spans.where(F.col("kind").isin(*COMPLEMENTS)).withColumn("cell", F.explode(cells))
@@ -51,7 +52,8 @@ def _linked(spans: DataFrame, scope: int) -> DataFrame:
                                  for weak_kind, kinds in COMPLEMENTS.items() for kind in kinds])).alias("pair")
     others = spans.where(F.col("kind").isin(*BASE)).select("*", wanted).where("pair.kind = kind") \
         .select(F.col("row").alias("in_row"), F.col("pair.weak").alias("weak"), F.col("start").alias("from"),
-                F.col("end").alias("to"), F.floor(F.col("start") / scope).alias("in_cell"))
+                F.col("end").alias("to"),
+                F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))).alias("in_cell"))
     near = (F.col("row") == F.col("in_row")) & (F.col("kind") == F.col("weak")) & (F.col("cell") == F.col("in_cell")) \
         & (F.col("from") <= F.col("end") + scope) & (F.col("to") >= F.col("start") - scope)
     return weak.join(others, near, "left_semi").select("row", "kind", "start", "end").distinct()

@@ -147,6 +147,11 @@ def test_bare_keys_beside_punctuation(spark):
             "access:0:20,assign:21:108"]
 
 
+def test_long_values_near_an_address(spark):
+    # The token is made up for the test.
+    assert spans_of(spark, f"token={'aB3.' * 250} https://host/x") == ["assign:0:1006,endpoint:1007:1021"]
+
+
 def test_backoff_probabilities_add_up(spark):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(15)]
