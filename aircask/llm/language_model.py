@@ -1,11 +1,10 @@
 """A word-pair language model with Katz backoff, learnt from and applied to whole tables of documents.
 
-Words that make up at least SHARE of the training tokens are frequent. There are
-at most 1 / SHARE of them, so they fit in memory everywhere, and so do the pairs
-that are this frequent. All other words and pairs are looked up by joins, which
-hot words thus never enter. In pairs, each word that makes up CLASS_SHARE of the
-tokens is a class of its own and all others share one. A word's probability is
-that of its class times its share of the class.
+Every word and every pair of words that occurs is counted, in tables that are
+partitioned by hash keys. Those that make up at least SHARE of the training
+tokens are frequent. There are at most 1 / SHARE of them, so they fit in memory
+everywhere. All other words and pairs are looked up by joins, which hot words
+thus never enter.
 """
 
 from __future__ import annotations
@@ -15,22 +14,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aircask.llm.batches import Shared
 from aircask.session import materialize, run_dir
 
 SHARE = 1e-6
-CLASS_SHARE = 1e-5
 DISCOUNTED = 5
 END = b""
 TOKENS_AT_ONCE = 1_000_000
-PLACES = 1 << 31
+ROTATED = 33
 
 
 def word_key(word: bytes) -> int:
-    """The odd number that stands for a word: 63 bits of its hash. Pairs of classes have even keys."""
+    """The odd number that stands for a word: 63 bits of its hash. Pairs have even keys."""
     return xxhash.xxh64_intdigest(word) | 1
 
 
@@ -74,11 +72,23 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == keys, at, -1)
 
 
-def _pairs(classes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
-    """Keys of each token's class after the class before it. A text starts after an END."""
-    before = np.roll(classes, 1)
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Even keys of pairs of word codes; `_pair_key` gives the same for columns."""
+    first, second = first.view(np.uint64), second.view(np.uint64)
+    turned = first << np.uint64(ROTATED) | first >> np.uint64(64 - ROTATED)
+    return ((turned ^ second) & np.uint64(2**64 - 2)).view(np.int64)
+
+
+def _pair_key() -> Column:
+    turned = F.shiftleft("first", ROTATED).bitwiseOR(F.shiftrightunsigned("first", 64 - ROTATED))
+    return turned.bitwiseXOR(F.col("second")).bitwiseAND(F.lit(-2).cast("long"))
+
+
+def _before(codes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
+    """The code of the word before each token. A text starts after an END."""
+    before = np.roll(codes, 1)
     before[np.cumsum(sizes) - sizes] = end
-    return (before * PLACES + classes) * 2
+    return before
 
 
 def _rows(ids: list, owner: np.ndarray, keys: np.ndarray, n: np.ndarray, settled: pa.Array) -> pa.RecordBatch:
@@ -107,34 +117,49 @@ class Frequent:
 
     words: np.ndarray  # sorted keys
     counts: np.ndarray
-    classes: np.ndarray  # the class of each word, and at the end the class of all that have none of their own
-    end: int  # the class of END
+    backoff: np.ndarray  # log10 weights
+    end: int  # the code of END
     pairs: np.ndarray  # sorted keys
     pair_log: np.ndarray
     tokens: int
     distinct: int
 
-    def others(self) -> tuple[int, int]:
-        """Tokens and distinct words of the class of all others."""
-        own = self.classes[:-1] < self.classes[-1]
-        return self.tokens - int(self.counts[own].sum()), self.distinct - int((own & (self.counts > 0)).sum())
+    @property
+    def room(self) -> int:
+        """What single words share: their counts, one more for each, and one for all words never seen."""
+        return self.tokens + self.distinct + 1
+
+    def codes(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word, or -1, and its code: twice the place if it is frequent, else its odd key."""
+        places = _find(self.words, keys)
+        return places, np.where(places >= 0, 2 * places, keys)
 
 
 @dataclass
 class Model:
-    """Tables that are partitioned by their keys, and the frequent entries, which aren't in them."""
+    """Tables that are partitioned by their keys, and the frequent entries, which aren't in them.
 
-    words: DataFrame  # key, n
-    pairs: DataFrame  # key, log: the log10 probability of the second class after the first
-    classes: DataFrame  # class, share, backoff: its own probability, and its weight for classes never seen after it
+    A pair that was never seen has the backoff weight of its first word times
+    the probability of its second. `log` is the log10 of that weight for words,
+    and for pairs that of their probability over what they would have unseen.
+    """
+
+    words: DataFrame  # key, n, log
+    pairs: DataFrame  # key, log
     frequent: Frequent
 
 
+def _with_word(pairs: DataFrame, name: str, often: DataFrame, rare: DataFrame) -> DataFrame:
+    """`pairs` with what is known of the word in column `name`. A frequent word is in many pairs, so those aren't shuffled."""
+    frequent = F.col(name) % 2 == 0
+    return pairs.where(frequent).join(F.broadcast(often), name).unionByName(pairs.where(~frequent).join(rare, name))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
 
-def train(docs: DataFrame, share: float = SHARE, class_share: float = CLASS_SHARE) -> Model:
+def train(docs: DataFrame, share: float = SHARE) -> Model:
     """Count the words and word pairs of all `docs` and turn them into probabilities.
 
     Tokens are the words between ASCII white space with A-Z in lower case, and
@@ -148,57 +173,55 @@ def train(docs: DataFrame, share: float = SHARE, class_share: float = CLASS_SHAR
         for _, _, keys in _tokenised(batches):
             yield _sums(keys)
 
-    def summed(counted: DataFrame, name: str) -> DataFrame:
-        return materialize(counted.groupBy("key").agg(F.sum("n").alias("n")), f"{folder}/{name}")
-
-    words = summed(_texts(docs).mapInArrow(count_words, "key long, n long"), "words")
+    words = materialize(_texts(docs).mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
+                        f"{folder}/words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end_key = int(np.array([word_key(END)], np.uint64).view(np.int64)[0])
     listed = words.where((F.col("n") >= share * tokens) | (F.col("key") == end_key)).toPandas().sort_values("key")
     keys, counts = listed["key"].to_numpy(np.int64), listed["n"].to_numpy(np.int64)
     if not len(keys):
         keys, counts = np.array([end_key]), np.array([0])
-    own = (counts >= class_share * tokens) | (keys == end_key)
-    classes = np.append(np.where(own, np.cumsum(own) - 1, own.sum()), own.sum())
-    end = int(classes[np.searchsorted(keys, end_key)])
-    frequent = Frequent(keys, counts, classes, end, np.zeros(0, np.int64), np.zeros(0), int(tokens), int(distinct))
-    shared = Shared(spark, frequent)
+    frequent = Frequent(keys, counts, np.zeros(len(keys)), 2 * int(np.searchsorted(keys, end_key)), np.zeros(0, np.int64),
+                        np.zeros(0), int(tokens), int(distinct))
+    shared, room = Shared(spark, frequent), frequent.room
 
     def count_pairs(batches):
         f = shared.value
         for _, sizes, found in _tokenised(batches):
-            yield _sums(_pairs(f.classes[_find(f.words, found)], sizes, f.end))
+            _, second = f.codes(found)
+            first = _before(second, sizes, f.end)
+            _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"first": first[at], "second": second[at], "n": n})
 
-    pairs = summed(_texts(docs).mapInArrow(count_pairs, "key long, n long"), "pair-counts")
-    # The class of all other words has a share even if there are none, as texts may hold words never seen.
-    class_counts = np.append(counts[own], max(1, frequent.others()[0]))
-    shares = class_counts / class_counts.sum()
+    pairs = materialize(_texts(docs).mapInArrow(count_pairs, "first long, second long, n long")
+                        .groupBy("first", "second").agg(F.sum("n").alias("n")), f"{folder}/pair-counts")
     times = dict(map(tuple, pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()))
     factors = F.array(*[F.lit(float(f)) for f in discounts(times)[1:]])
     kept = F.when(F.col("n") <= DISCOUNTED, F.col("n") * F.element_at(factors, F.col("n").cast("int"))) \
         .otherwise(F.col("n").cast("double"))
-    split = pairs.select("key", "n", kept.alias("kept"), F.shiftright("key", 32).alias("first"),
-                         F.shiftright("key", 1).bitwiseAND(F.lit(PLACES - 1)).alias("second"))
-    # A table with a row for each class is small enough to broadcast, as there are at most 1 / class_share + 2.
-    by_class = lambda name, **values: F.broadcast(spark.createDataFrame(
-        pa.table({name: np.arange(len(shares)), **values})))
-    sums = split.join(by_class("second", value=shares), "second").groupBy("first") \
-        .agg(F.sum("n"), F.sum("kept"), F.sum("value"), F.count("*")).collect()
-    total, backoff = np.ones(len(shares)), np.ones(len(shares))
-    for first, n, kept_n, seen, followers in sums:
-        if followers == len(shares):  # nothing is left to back off to
-            total[first] = kept_n
-            continue
-        # Where no follower is discounted, one more token stands for all that weren't seen there.
-        total[first] = n if kept_n < n else n + 1
-        backoff[first] = (1 - kept_n / total[first]) / (1 - seen)
-    scored = materialize(split.join(by_class("first", value=total), "first")
-                         .select("key", "n", F.log10(F.col("kept") / F.col("value")).alias("log")), f"{folder}/pairs")
-    often = F.col("n") >= share * tokens
-    top = scored.where(often).toPandas().sort_values("key")
+    often = spark.createDataFrame(pa.table({"second": 2 * np.arange(len(keys)), "single": counts + 1}))
+    valued = _with_word(pairs, "second", often, words.select(F.col("key").alias("second"), (F.col("n") + 1).alias("single")))
+    # Where no follower is discounted, one more token stands for all that weren't seen there.
+    total = F.when(F.col("kept") < F.col("n"), F.col("n")).otherwise(F.col("n") + 1)
+    # Each token has one follower, so n is also the count of the word itself.
+    weights = materialize(
+        valued.groupBy("first").agg(F.sum("n").alias("n"), F.sum(kept).alias("kept"), F.sum("single").alias("seen"))
+        .select("first", "n", F.log10(total).alias("total"),
+                F.log10((total - F.col("kept")) / total * room / (room - F.col("seen"))).alias("backoff")),
+        f"{folder}/weights")
+    is_frequent = F.col("first") % 2 == 0
+    top = weights.where(is_frequent).toPandas()
+    frequent.backoff[top["first"].to_numpy(np.int64) // 2] = top["backoff"].to_numpy(float)
+    by_first = weights.select("first", (F.col("total") + F.col("backoff")).alias("unseen"))
+    scored = materialize(
+        _with_word(valued, "first", by_first.where(is_frequent), by_first.where(~is_frequent))
+        .select(_pair_key().alias("key"), "n", (F.log10(kept) - F.col("unseen") - F.log10(F.col("single") / room)).alias("log")),
+        f"{folder}/pairs")
+    is_often = F.col("n") >= share * tokens
+    top = scored.where(is_often).toPandas().sort_values("key")
     frequent.pairs, frequent.pair_log = top["key"].to_numpy(np.int64), top["log"].to_numpy(float)
-    return Model(words.where(~often & (F.col("key") != end_key)), scored.where(~often).select("key", "log"),
-                 by_class("class", share=shares, backoff=backoff), frequent)
+    return Model(weights.where(~is_frequent).select(F.col("first").alias("key"), "n", F.col("backoff").alias("log")),
+                 scored.where(~is_often).select("key", "log"), frequent)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -210,24 +233,19 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     each count. Rows that share a doc_id are scored together; a null text counts
     as empty.
     """
-    shared = Shared(docs.sparkSession, model.frequent)
-    other_tokens, other_words = model.frequent.others()
-    room = model.frequent.tokens + model.frequent.distinct + 1
-
-    in_others = other_tokens + other_words + 1
+    shared, room = Shared(docs.sparkSession, model.frequent), model.frequent.room
 
     def run(batches):
         f = shared.value
         for ids, sizes, keys in _tokenised(batches):
             rows, owner = np.arange(len(ids)), np.repeat(np.arange(len(ids)), sizes)
-            places = _find(f.words, keys)
-            classes = f.classes[places]
-            pairs = _pairs(classes, sizes, f.end)
+            places, codes = f.codes(keys)
+            pairs = pair_keys(_before(codes, sizes, f.end), codes)
             pair_places = _find(f.pairs, pairs)
             word, pair = places >= 0, pair_places >= 0
             more = np.append(f.counts, 0)[places] + 1
-            log = np.where(pair, np.append(f.pair_log, 0)[pair_places], 0) \
-                + np.where(word & (classes == f.classes[-1]), np.log10(more / in_others), 0)
+            # The words before the tokens of a text are its tokens again, as END is before the first and is the last.
+            log = np.append(f.backoff, 0)[places] + np.append(f.pair_log, 0)[pair_places]
             known, base, log = (np.bincount(owner, values, len(ids)) for values in
                                 (word & (more > 1), np.where(word, np.log10(more / room), 0), log))
             # What the frequent entries settle is one row a text. Its negative even key is in no table.
@@ -243,23 +261,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     parts = _texts(docs).mapInArrow(
         run, "doc_id long, key long, n long, settled struct<known: long, base: double, log: double>")
-    table = model.words.select("key", F.col("n").cast("double").alias("value")) \
-        .unionByName(model.pairs.select("key", F.col("log").alias("value")))
-    before = model.classes.select(F.col("class").alias("first"), F.log10("backoff").alias("backoff"))
-    own = model.classes.select(F.col("class").alias("second"), F.log10("share").alias("share"))
-    word = F.col("key") % 2 != 0
-    unseen = ~word & F.col("value").isNull() & F.col("settled").isNull()
-    looked_up = parts.join(table, "key", "left") \
-        .join(F.broadcast(before), F.when(unseen, F.shiftright("key", 32)) == F.col("first"), "left") \
-        .join(F.broadcast(own), F.when(unseen, F.shiftright("key", 1).bitwiseAND(F.lit(PLACES - 1))) == F.col("second"),
-              "left")
-    one_more = F.coalesce("value", F.lit(0.0)) + 1
-    total = F.col("settled").isNotNull()
-    return looked_up.groupBy("doc_id").agg(
+    table = model.words.unionByName(model.pairs.withColumn("n", F.lit(0).cast("long"))) \
+        .select("key", F.col("n").alias("seen"), "log")
+    word, total = F.col("key") % 2 != 0, F.col("settled").isNotNull()
+    single = F.when(total, F.col("settled.base")) \
+        .when(word, F.col("n") * F.log10((F.coalesce("seen", F.lit(0)) + 1) / room)).otherwise(0.0)
+    log = F.when(total, F.col("settled.log")).otherwise(F.col("n") * F.coalesce("log", F.lit(0.0)))
+    return parts.join(table, "key", "left").groupBy("doc_id").agg(
         F.sum(F.when(total, F.col("n")).otherwise(0)).alias("n_tokens"),
-        F.sum(F.when(total, F.col("settled.known")).when(word & F.col("value").isNotNull(), F.col("n")).otherwise(0))
+        F.sum(F.when(total, F.col("settled.known")).when(word & F.col("seen").isNotNull(), F.col("n")).otherwise(0))
         .alias("n_known"),
-        F.sum(F.when(total, F.col("settled.base")).when(word, F.col("n") * F.log10(one_more / room)).otherwise(0.0))
-        .alias("base_score"),
-        F.sum(F.when(total, F.col("settled.log")).when(word, F.col("n") * F.log10(one_more / in_others))
-              .otherwise(F.col("n") * F.coalesce("value", F.col("backoff") + F.col("share")))).alias("score"))
+        F.sum(single).alias("base_score"), F.sum(single + log).alias("score"))

@@ -156,16 +156,30 @@ def test_backoff_probabilities_add_up(spark):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(15)]
     texts = [" ".join(draw.choice(words[:draw.randint(1, 15)]) for _ in range(draw.randint(0, 25))) for _ in range(90)]
-    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), DOCS), share=0.02, class_share=0.03)
-    classes = {r["class"]: r for r in model.classes.collect()}
-    pairs = {r.key: r.log for r in model.pairs.collect()}
-    pairs |= dict(zip(model.frequent.pairs.tolist(), model.frequent.pair_log.tolist()))
-    assert len(classes) > 5 and len(model.frequent.pairs) and model.pairs.count()
-    for before in classes:
-        keys = [(before * language_model.PLACES + after) * 2 for after in classes]
-        total = sum(10 ** pairs[k] if k in pairs else classes[before].backoff * classes[after].share
-                    for after, k in zip(classes, keys))
-        assert total == pytest.approx(1, abs=1e-9)
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), DOCS), share=0.02)
+    often, pairs = model.frequent, {r.key: r.log for r in model.pairs.collect()}
+    assert len(often.pairs) and pairs and model.words.count()
+    pairs |= dict(zip(often.pairs.tolist(), often.pair_log.tolist()))
+    # The count and the backoff weight of each word, by its code.
+    known = {2 * i: (int(n), w) for i, (n, w) in enumerate(zip(often.counts, often.backoff))}
+    known |= {r.key: (r.n, r.log) for r in model.words.collect()}
+    assert len(known) == 16 == often.distinct
+    codes = np.array(list(known))
+    for before, (_, weight) in known.items():
+        keys = language_model.pair_keys(np.full(len(codes), before), codes).tolist()
+        total = sum(10 ** (weight + pairs.get(k, 0)) * (n + 1) / often.room for k, (n, _) in zip(keys, known.values()))
+        assert total + 10 ** weight / often.room == pytest.approx(1, abs=1e-9)
+
+
+def test_pairs_of_rare_words_are_learnt(spark):
+    draw = random.Random(9)
+    texts = [" ".join(draw.choice("abcdefgh") for _ in range(3000)) for _ in range(100)]
+    texts += ["rare pair", "rare pair", "other twin", "other twin"]
+    for share in (1e-6, 1e-4):  # by memory and by joins
+        model = language_model.train(spark.createDataFrame(list(enumerate(texts)), DOCS), share=share)
+        found = language_model.score(spark.createDataFrame([(0, "rare pair"), (1, "rare twin")], DOCS), model).collect()
+        scores = {r.doc_id: r.score for r in found}
+        assert scores[0] > scores[1] + 1
 
 
 def test_model_beats_single_words_on_held_out_text(docs):
