@@ -6,23 +6,24 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aircask.llm import classifier
-from aircask.llm.batches import Shared, map_rows
+from aircask.llm.batches import Shared, rows_of
 from aircask.session import materialize, run_dir
 
-MOST_EXAMPLES = 20_000
-MOST_TERMS = 10_000
 NEIGHBOURS = 9
-BLOCK = 64
 STEM = 5
-# A term tells the classes apart if chance would hardly ever give its counts.
-LEAST_SIGNAL = 25.0
-LEAST_SHARE = 0.8
-PRIOR_VOTES = 0.5
-KEPT_RESULTS = 100_000
+# Examples are compared in parts of this size, so that tasks never hold all of them.
+PART = 8192
+TEXTS_AT_ONCE = 4096
+QUERIES_AT_ONCE = 64
+# Terms in more than this share of a part are multiplied as a dense matrix.
+COMMON = 1 / 16
+KEPT_KEYS = 1_000_000
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -38,138 +39,176 @@ def terms(text: str) -> Counter:
     return counts
 
 
-class BlockMaxIndex:
-    """Examples as unit vectors of weighted terms, with the highest weight of each term in each block of examples."""
-
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        self.size = len(vectors)
-        self.blocks = max(1, -(-self.size // BLOCK))
-        self.highest = np.zeros((n_terms, self.blocks))
-        postings: list[tuple[list[int], list[float]]] = [([], []) for _ in range(n_terms)]
-        for example, vector in enumerate(vectors):
-            norm = sum(w * w for w in vector.values()) ** 0.5
-            for term, weight in vector.items():
-                postings[term][0].append(example)
-                postings[term][1].append(weight / norm)
-                self.highest[term, example // BLOCK] = max(self.highest[term, example // BLOCK], weight / norm)
-        self.postings = [(np.array(e, int), np.array(w)) for e, w in postings]
-
-    def nearest(self, query: dict[int, float], k: int) -> list[tuple[int, float]]:
-        """The k examples with the highest cosine above 0, ties to the first.
-
-        Blocks are opened from the highest possible score down, until no
-        unopened block can reach the k-th score.
-        """
-        norm = sum(w * w for w in query.values()) ** 0.5
-        bound = sum(w / norm * self.highest[t] for t, w in query.items()) + np.zeros(self.blocks)
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        best: list[tuple[float, int]] = []
-        opened = 0
-        while opened < len(order) and (len(best) < k or bound[order[opened]] >= -best[-1][0] - 1e-12):
-            score = {}
-            for block in order[opened:opened + 8].tolist():
-                place = np.zeros(BLOCK)
-                for term, weight in query.items():
-                    examples, weights = self.postings[term]
-                    part = slice(*np.searchsorted(examples, [block * BLOCK, (block + 1) * BLOCK]))
-                    place[examples[part] - block * BLOCK] += weight / norm * weights[part]
-                score.update((block * BLOCK + i, place[i]) for i in np.flatnonzero(place).tolist())
-            best = sorted([*best, *[(-round(s, 12), e) for e, s in score.items()]])[:k]
-            opened += 8
-        return [(example, -score) for score, example in best]
+class _Keys(dict):
+    def __missing__(self, term: str) -> int:
+        key = self[term] = xxhash.xxh64_intdigest(term) >> 1
+        return key
+
+
+def _counted(keys: _Keys, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a text's terms, and how often each occurs."""
+    if len(keys) > KEPT_KEYS:
+        keys.clear()
+    found = terms(text or "")
+    return np.fromiter(map(keys.__getitem__, found), np.int64, len(found)), np.fromiter(found.values(), np.int32, len(found))
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of slices that start at `starts`, one slice after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Vectors:
+    """Texts as unit vectors of weighted terms: for each entry its text, the place of its term, and its weight."""
+
+    def __init__(self, size: int, owner: np.ndarray, term: np.ndarray, weight: np.ndarray):
+        norm = np.sqrt(np.bincount(owner, weight * weight, size))
+        self.size, self.owner, self.term, self.weight = size, owner, term, weight / norm[owner]
+
+
+class Index:
+    """The entries of a part of the examples by term. Common terms are columns of a dense matrix."""
+
+    def __init__(self, examples: Vectors, n_terms: int):
+        order = np.argsort(examples.term, kind="stable")
+        term, owner, weight = examples.term[order], examples.owner[order], examples.weight[order]
+        self.size, counts = examples.size, np.bincount(term, minlength=n_terms)
+        common = np.flatnonzero(counts > COMMON * self.size)
+        self.column = np.full(n_terms, -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[term] >= 0
+        self.common = np.zeros((len(common), self.size))
+        self.common[self.column[term[dense]], owner[dense]] = weight[dense]
+        self.owner, self.weight = owner[~dense].astype(np.int32), weight[~dense]
+        counts[common] = 0
+        self.starts = np.append(0, np.cumsum(counts)).astype(np.int32)
+
+    def cosines(self, queries: Vectors) -> np.ndarray:
+        """A row for each query, with its cosine to each example."""
+        column = self.column[queries.term]
+        dense = column >= 0
+        matrix = np.zeros((queries.size, len(self.common)))
+        matrix[queries.owner[dense], column[dense]] = queries.weight[dense]
+        term, owner, weight = queries.term[~dense], queries.owner[~dense], queries.weight[~dense]
+        sizes = self.starts[term + 1] - self.starts[term]
+        at = _spread(self.starts[term], sizes)
+        rest = np.bincount(np.repeat(owner * self.size, sizes) + self.owner[at], np.repeat(weight, sizes) * self.weight[at],
+                           queries.size * self.size)
+        return matrix @ self.common + rest.reshape(queries.size, self.size)
+
+
+def nearest(cosines: np.ndarray, k: int, least: np.ndarray) -> list[list[tuple[float, int]]]:
+    """For each row the (-cosine, place) of the k highest cosines above 0 that reach `least`, ties to the first."""
+    if cosines.shape[1] > k:
+        least = np.maximum(least, np.partition(cosines, -k, axis=1)[:, -k])
+    found: list[list[tuple[float, int]]] = [[] for _ in cosines]
+    rows, places = np.nonzero((cosines >= least[:, None] - 1e-12) & (cosines > 0))
+    for row, place, cosine in zip(rows.tolist(), places.tolist(), cosines[rows, places].round(12).tolist()):
+        found[row].append((-cosine, place))
+    return [sorted(f)[:k] for f in found]
+
+
+def term_weights(bad: np.ndarray, have: np.ndarray, docs: np.ndarray, n_bad: int, n: int, n_docs: int) -> np.ndarray:
+    """Inverse document frequencies, raised for terms that tell toxic examples from others.
+
+    `bad` of the `have` examples with a term are toxic, and `docs` documents have
+    it. No term weighs less than its inverse document frequency.
+    """
+    def part(count, expected):
+        return count * np.log(np.maximum(count, 1) / np.where(count > 0, expected, 1))
+
+    signal = 2 * (part(bad, have * n_bad / n) + part(have - bad, have * (n - n_bad) / n))
+    return np.log(1 + n_docs / docs) * np.sqrt(1 + np.maximum(signal, 0))
 
 
 class Voter:
-    """Scores texts by the labels of their nearest examples."""
-
-    def __init__(self, ids: list[int], toxic: list[int], found: list[dict[str, int]], weights: dict[str, float]):
-        self.ids, self.toxic = ids, toxic
-        self.places = {term: i for i, term in enumerate(weights)}
-        self.weights = list(weights.values())
-        vectors = [self._vector(f) for f in found]
-        self.index = BlockMaxIndex(vectors, len(weights))
-        plain = [t for t, v in zip(toxic, vectors) if not v]
-        #: The share of toxic examples among those without any telling term.
-        self.prior = (sum(plain) + 0.5) / (len(plain) + 1) if toxic else 0.0
-        self.results: dict[tuple, tuple[float, list[int]]] = {}
-
-    def _vector(self, found: dict[str, int]) -> dict[int, float]:
-        places = ((self.places.get(term), n) for term, n in found.items())
-        return {p: (1 + np.log(n)) * self.weights[p] for p, n in places if p is not None}
-
-    def score(self, text: str) -> tuple[float, list[int]]:
-        """The score from 0 to 1, and the ids of the examples that voted."""
-        vector = self._vector({t: n for t, n in terms(text).items() if t in self.places})
-        if not vector:
-            return self.prior, []
-        key = tuple(sorted(vector.items()))
-        if key not in self.results:
-            if len(self.results) >= KEPT_RESULTS:
-                self.results.clear()
-            near = self.index.nearest(vector, NEIGHBOURS)
-            votes = sum(s for _, s in near)
-            score = (sum(s * self.toxic[e] for e, s in near) + PRIOR_VOTES * self.prior) / (votes + PRIOR_VOTES)
-            self.results[key] = score, [self.ids[e] for e, _ in near]
-        return self.results[key]
-
-
-def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> Voter:
-    """Build the voter from at most `most` rows of `labels(doc_id, toxic)`.
-
-    Terms count only if most examples that have them are toxic, and more so than
-    chance explains. They are weighted by how rare they are.
-    """
-    def make():
-        def apply(ids, texts, toxic):
-            found = [terms(t or "") for t in texts]
-            return {"doc_id": ids, "toxic": toxic, "terms": [list(f) for f in found], "n": [list(f.values()) for f in found]}
-        return apply
-
-    known = classifier.sample(labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic"), most)
-    examples = materialize(map_rows(docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id")
-                                    .select("doc_id", "text", F.col("toxic").cast("int")),
-                                    "doc_id long, toxic int, terms array<string>, n array<int>", make),
-                           run_dir(docs.sparkSession, "toxicity"))
-    total, bad = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < bad < total:
-        return Voter([], [bad // max(1, total)] if total else [], [{}] if total else [], {})
-    a, n = F.col("bad"), F.col("all")
-    log = lambda count, expected: F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
-    signal = 2 * (log(a, n * bad / total) + log(n - a, n * (total - bad) / total))
-    telling = examples.select("toxic", F.explode("terms").alias("term")) \
-        .groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")) \
-        .where((a / n >= LEAST_SHARE) & (signal >= LEAST_SIGNAL)).orderBy(F.desc(signal), "term").limit(MOST_TERMS).collect()
-    weights = {r["term"]: float(np.log(1 + total / r["all"])) for r in telling}
-    pair = F.arrays_zip("terms", "n")
-    kept = examples.select("doc_id", "toxic", pair.alias("pair")).withColumn("pair", F.explode("pair")) \
-        .join(F.broadcast(docs.sparkSession.createDataFrame([(t,) for t in weights], "term string")),
-              F.col("pair.terms") == F.col("term")) if weights else None
-    found: dict[int, dict[str, int]] = {}
-    for row in kept.select("doc_id", "term", "pair.n").collect() if weights else []:
-        found.setdefault(row["doc_id"], {})[row["term"]] = row["n"]
-    rows = examples.select("doc_id", "toxic").orderBy("doc_id").collect()
-    return Voter([r[0] for r in rows], [r[1] for r in rows], [found.get(r[0], {}) for r in rows], weights)
+    """All labelled examples in parts, and the keys and weights of all their terms."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame):
+        spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "toxicity")
+
+        def count(batches):
+            keys = _Keys()
+            for ids, texts, toxic in rows_of(batches):
+                found = [_counted(keys, t) for t in texts]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array(ids, pa.int64()), "toxic": pa.array(toxic, pa.int32()),
+                    "terms": pa.array([k for k, _ in found], pa.list_(pa.int64())),
+                    "n": pa.array([n for _, n in found], pa.list_(pa.int32()))})
+
+        def frequencies(batches):
+            keys = _Keys()
+            for (texts,) in rows_of(batches, TEXTS_AT_ONCE):
+                found, n = np.unique(np.concatenate([_counted(keys, t)[0] for t in texts]), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"term": found, "docs": n})
+
+        known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int"))
+        examples = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id")
+                               .select("doc_id", "text", "toxic")
+                               .mapInArrow(count, "doc_id long, toxic int, terms array<long>, n array<int>"), f"{folder}/examples")
+        rows = examples.select("doc_id", "toxic").orderBy("doc_id", "toxic").toArrow()
+        ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
+        self.parts: list[tuple[Shared, np.ndarray, np.ndarray]] = []
+        self.prior = float(toxic.mean()) if len(ids) else 0.0
+        self.terms, self.weights = np.zeros(0, np.int64), np.zeros(0)
+        if not len(ids):
+            return
+        in_examples = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term") \
+            .agg(F.sum("toxic").alias("bad"), F.count("*").alias("have"))
+        in_docs = docs.select("text").mapInArrow(frequencies, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+        table = in_examples.join(in_docs, "term").toArrow().sort_by("term")
+        self.terms = table["term"].to_numpy()
+        self.weights = term_weights(*(table[c].to_numpy() for c in ("bad", "have", "docs")), int(toxic.sum()), len(ids), docs.count())
+        starts = np.unique(ids[::PART])
+        for low, high in zip(starts.tolist(), [*starts[1:].tolist(), None]):
+            inside = (F.col("doc_id") >= low) & (F.lit(True) if high is None else F.col("doc_id") < high)
+            part = examples.where(inside).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
+            sizes = pc.list_value_length(part["terms"]).to_numpy()
+            vectors = self.vectors(sizes, pc.list_flatten(part["terms"]).to_numpy(), pc.list_flatten(part["n"]).to_numpy())
+            self.parts.append((Shared(spark, Index(vectors, len(self.terms))), part["doc_id"].to_numpy(), part["toxic"].to_numpy()))
+
+    def vectors(self, sizes: np.ndarray, keys: np.ndarray, n: np.ndarray) -> Vectors:
+        """Vectors of texts with `sizes` terms each. Terms that no example has can't bring a text near to any."""
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        if not len(self.terms):
+            return Vectors(len(sizes), owner[:0], owner[:0], np.zeros(0))
+        places = np.minimum(np.searchsorted(self.terms, keys), len(self.terms) - 1)
+        known = self.terms[places] == keys
+        places = places[known]
+        return Vectors(len(sizes), owner[known], places, (1 + np.log(n[known])) * self.weights[places])
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score, neighbours) of every row: how likely its text is toxic, and the examples that say so.
 
     The score is the toxic share of the NEIGHBOURS labelled examples with the
-    highest TF-IDF cosine, weighted by that cosine. A text without any telling
-    term gets the toxic share of the examples that have none either, as do null
-    and empty texts. Without labels the score is 0. Every row gives a row, with
-    repeated or null ids too; other columns are ignored.
+    highest cosine, weighted by that cosine. Vectors hold all terms of a text by
+    TF-IDF, with more weight on those that tell toxic examples from others. A
+    text without any term of an example gets the toxic share of all examples, as
+    do null and empty texts. Without labels the score is 0. Every row gives a
+    row, with repeated or null ids too; other columns are ignored.
     """
-    shared = Shared(docs.sparkSession, learn(docs, labels))
-
-    def make():
-        voter = shared.value
-
-        def apply(ids, texts):
-            scored = [voter.score(t or "") for t in texts]
-            return {"doc_id": ids, "score": [float(s) for s, _ in scored], "neighbours": [near for _, near in scored]}
-        return apply
-
-    return map_rows(docs.select(F.col("doc_id").cast("long"), "text"),
-                    "doc_id long, score double, neighbours array<long>", make)
+    voter = Voter(docs, labels)
+    parts, voter.parts = voter.parts, []
+    shared = Shared(docs.sparkSession, voter)
+
+    def run(batches):
+        voter, keys = shared.value, _Keys()
+        for ids, texts in rows_of(batches, TEXTS_AT_ONCE):
+            found = [_counted(keys, t) for t in texts]
+            groups = [voter.vectors(np.array([len(k) for k, _ in group]), *map(np.concatenate, zip(*group)))
+                      for group in (found[i:i + QUERIES_AT_ONCE] for i in range(0, len(found), QUERIES_AT_ONCE))]
+            best: list[list[tuple[float, int, int]]] = [[] for _ in ids]
+            for copy, doc_ids, toxic in parts:
+                index, doc_ids, toxic = copy.value, doc_ids.tolist(), toxic.tolist()
+                for start, group in zip(range(0, len(ids), QUERIES_AT_ONCE), groups):
+                    least = np.array([-b[-1][0] if len(b) == NEIGHBOURS else 0.0 for b in best[start:start + group.size]])
+                    for row, near in enumerate(nearest(index.cosines(group), NEIGHBOURS, least), start):
+                        if near:
+                            best[row] = sorted([*best[row], *[(c, doc_ids[e], toxic[e]) for c, e in near]])[:NEIGHBOURS]
+            scores = [sum(c * t for c, _, t in b) / sum(c for c, _, _ in b) if b else voter.prior for b in best]
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "score": pa.array(scores, pa.float64()),
+                                              "neighbours": pa.array([[i for _, i, _ in b] for b in best], pa.list_(pa.int64()))})
+
+    return docs.select(F.col("doc_id").cast("long"), "text") \
+        .mapInArrow(run, "doc_id long, score double, neighbours array<long>")

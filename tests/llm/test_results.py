@@ -206,17 +206,27 @@ def test_toxic_texts_on_held_out_labels(spark):
     assert all((r.score >= 0.7) == (r.doc_id % 5 == 0) for r in found)
 
 
+def test_examples_without_telling_words_are_neighbours(spark):
+    rows = [(1, "green river", 0), (2, "stone walk", 1), (3, "walk by the stone", None), (4, "a river", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r for r in toxicity.toxicity(table.drop("toxic"), table.select("doc_id", "toxic")).collect()}
+    assert (found[3].neighbours, found[3].score) == ([2], 1) and (found[4].neighbours, found[4].score) == ([1], 0)
+
+
 def test_nearest_examples_equal_all_cosines():
     draw = np.random.default_rng(7)
     vectors = [{int(t): float(w) for t, w in zip(draw.integers(0, 30, 4), draw.random(4) + 0.1)} for _ in range(700)]
-    index = toxicity.BlockMaxIndex(vectors, 30)
+    flat = lambda some: toxicity.Vectors(len(some), np.repeat(np.arange(len(some)), [len(v) for v in some]),
+                                         np.array([t for v in some for t in v]), np.array([w for v in some for w in v.values()]))
+    index = toxicity.Index(flat(vectors), 30)
     dense = np.zeros((700, 30))
     for row, vector in zip(dense, vectors):
         row[list(vector)] = list(vector.values())
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
     for i in range(0, 700, 50):
         cosine = dense @ dense[i]
-        assert [s for _, s in index.nearest(vectors[i], 9)] == pytest.approx(sorted(cosine, reverse=True)[:9])
+        (near,) = toxicity.nearest(index.cosines(flat([vectors[i]])), 9, np.zeros(1))
+        assert [-s for s, _ in near] == pytest.approx(sorted(cosine, reverse=True)[:9])
 
 
 def test_rates_reach_the_targets(spark):
