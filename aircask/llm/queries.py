@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircask.llm import (credentials, exact_dedup, language_model, mixing, simhash, site_quality, token_codec,
-                         token_count, topk, toxicity)
+from aircask.llm import (collocations, credentials, exact_dedup, language_model, mixing, packing, simhash, site_quality,
+                         token_codec, token_count, topk, toxicity)
 from aircask.llm.bpe import tokenizer_json
 
 MOST_TOKENS = 2048
@@ -95,3 +95,14 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     """The number of tokens of each document, and whether it is over the limit."""
     return token_count.count_tokens(_table(spark, folder, "documents"), tokenizer_json(tokenizers, "word_bpe_49k.json")) \
         .withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer_json(tokenizers, "byte_bpe_50k.json"), MOST_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), MOST_TOKENS)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
