@@ -1,7 +1,7 @@
 """Archive operators: list objects, match them to partition requests, pick landing winners.
 
 Every step here works on object metadata (key, size, times); content is only
-touched by `fetch_winners` and `decode_objects`, and only for selected objects.
+touched by `fetch` and `decode_objects`, and only for selected objects.
 Matching a key to a request is an equi-join on the key's partition prefixes,
 which is exactly "the key starts with the request prefix" for prefixes of
 the form records/csv.gz/locationid=<id>/year=<y>/. Spark broadcasts the smaller
@@ -83,15 +83,17 @@ def landing_winners(selected: DataFrame) -> DataFrame:
     )
 
 
-def fetch_winners(objects: DataFrame, winners: DataFrame) -> DataFrame:
-    """The bytes of each winning object, unchanged: file_name, key, length, content.
+def landing_losers(selected: DataFrame, winners: DataFrame) -> DataFrame:
+    """The keys of selected usable objects that another object replaces under its landing name."""
+    shared = winners.where("n_candidates > 1").select("file_name", F.col("key").alias("winner"))
+    named = usable(selected).select("key", landing_file_name(base_name(F.col("key"))).alias("file_name"))
+    return named.join(shared, "file_name").where("key != winner").select("key").distinct()
 
-    Where the winners (one row per landing name) are small enough to broadcast,
-    the content scan is joined in place and not shuffled.
-    """
-    keys = winners.select("key", "file_name")
-    return objects.select("key", "content").join(keys, "key", "inner").select(
-        "file_name", "key", F.length("content").cast("bigint").alias("length"), "content")
+
+def fetch(objects: DataFrame) -> DataFrame:
+    """The bytes of each object, unchanged, under its landing name: file_name, key, length, content."""
+    return objects.select(landing_file_name(base_name(F.col("key"))).alias("file_name"), "key",
+                          F.length("content").cast("bigint").alias("length"), "content")
 
 
 def decode_objects(objects: DataFrame, keep: list[str] | None = None, with_text: bool = True) -> DataFrame:

@@ -23,6 +23,7 @@ from aircask.functions.text import (
     split_lines,
     strip_line,
 )
+from aircask.session import materialize, run_dir
 
 
 def eligible(path: F.Column, length: F.Column) -> F.Column:
@@ -47,12 +48,14 @@ def file_filter(deliveries: DataFrame) -> DataFrame:
 def snapshot(deliveries: DataFrame) -> DataFrame:
     """The folder as a replay sees it: per path its latest delivery, kept if eligible.
 
-    Superseded deliveries are found on metadata alone and taken out. They are
-    few, so content stays where it is read.
+    Superseded deliveries are found on metadata alone and taken out. Their list
+    is written first, so that Spark knows how short it is and leaves file bytes
+    where they are read.
     """
     meta = deliveries.select("path", "modified")
     again = meta.groupBy("path").agg(F.max("modified").alias("last"), F.count("*").alias("n")).where("n > 1")
-    superseded = meta.join(again, "path").where("modified < last").select("path", "modified").distinct()
+    superseded = materialize(meta.join(again, "path").where("modified < last").select("path", "modified").distinct(),
+                             f"{run_dir(deliveries.sparkSession, 'snapshot')}/superseded")
     return deliveries.where(eligible(F.col("path"), F.col("length"))).join(
         superseded, ["path", "modified"], "left_anti")
 
@@ -134,7 +137,7 @@ def repeated_headers(files: DataFrame) -> DataFrame:
     """Records equal to their file's first record, after it, with the first record's line number."""
     first = F.element_at("records", 1)
     repeats = F.filter("records", lambda r: (r["line_no"] > first["line_no"]) & (r["fields"] == first["fields"]))
-    return files.where(F.size("records") > 1).select(
+    return files.select(
         "file_name", first["line_no"].alias("first_line_no"), F.explode_outer(repeats).alias("r")
     ).where(F.col("r").isNotNull()).select("file_name", F.col("r.line_no").alias("line_no"), "first_line_no")
 
@@ -161,8 +164,7 @@ def duplicate_records(files: DataFrame) -> DataFrame:
         ),
     )
     return (
-        files.where(F.size("records") > 1)
-        .select("file_name", pairs.alias("sorted"))
+        files.select("file_name", pairs.alias("sorted"))
         .withColumn("starts", starts)
         .select("file_name", F.explode_outer(F.filter(runs, lambda r: r["n"] >= 2)).alias("d"))
         .where(F.col("d").isNotNull())
@@ -219,5 +221,6 @@ def location_counts(files: DataFrame) -> DataFrame:
     """Replayed files and records per location, from one row per file."""
     per_file = files.select(location_of(F.col("file_name")).alias("location_id"),
                             n_items(F.col("valid")).alias("n"))
-    return per_file.where(F.col("n") > 0).groupBy("location_id").agg(
-        F.count("*").alias("n_files"), F.sum("n").cast("bigint").alias("n_records"))
+    # Files without records are left out after counting: a filter before it would parse each file once more.
+    return per_file.groupBy("location_id").agg(
+        F.count_if(F.col("n") > 0).alias("n_files"), F.sum("n").cast("bigint").alias("n_records")).where("n_files > 0")

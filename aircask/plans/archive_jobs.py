@@ -15,8 +15,8 @@ from aircask.functions.text import render_record
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
 from aircask.operators.replay import ordered_records
-from aircask.plans.ingest import ingest, requested_files, requested_prefixes
-from aircask.session import run_dir
+from aircask.plans.ingest import ingest, requested_files, requested_prefixes, winning_objects
+from aircask.session import materialize, run_dir
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
 
@@ -84,10 +84,8 @@ def landing_name(spark: SparkSession, tables: str, folder: str = "landing") -> D
 def archive_fetch(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes of each landing winner, fetched only from requested prefixes, written as a landing table."""
     requests, objects = _requested(spark, tables)
-    winners = A.landing_winners(A.select_objects(objects, requests))
-    path = f"{run_dir(spark, 'archive_fetch')}/landing_table"
-    A.fetch_winners(objects, winners).write.parquet(path)
-    return spark.read.parquet(path)
+    folder = run_dir(spark, "archive_fetch")
+    return materialize(A.fetch(winning_objects(objects, requests, folder)), f"{folder}/landing_table")
 
 
 def archive_partition_inventory(spark: SparkSession, tables: str) -> DataFrame:

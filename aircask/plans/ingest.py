@@ -46,12 +46,11 @@ class IngestRun:
 
 @dataclass
 class Selection:
-    """The archive files to land: objects under requested prefixes, and the winner for each landing name."""
+    """The archive files to land: the winning object for each landing name, with its bytes still unread."""
 
     objects: DataFrame
     rejected: DataFrame
     missing: DataFrame
-    winners: DataFrame
 
 
 def requested_prefixes(requests: DataFrame) -> list[str]:
@@ -62,14 +61,13 @@ def requested_prefixes(requests: DataFrame) -> list[str]:
     return sorted(r.prefix for r in requests.select("prefix").distinct().collect())
 
 
-def land_winners(objects: DataFrame, winners: DataFrame, landing: str) -> DataFrame:
-    """Fetch, decompress and write each winner; returns the landing log rows.
+def land(objects: DataFrame, landing: str) -> DataFrame:
+    """Fetch, decompress and write each object; returns the landing log rows.
 
     Names ending in '.csv.gz' are decompressed (all members); other names land
-    byte for byte. A winner that fails to decompress is not written.
+    byte for byte. An object that fails to decompress is not written.
     """
-    fetched = A.fetch_winners(objects, winners).withColumn(
-        "gzipped", base_name(F.col("key")).endswith(".csv.gz"))
+    fetched = A.fetch(objects).withColumn("gzipped", base_name(F.col("key")).endswith(".csv.gz"))
     unzipped = gunzip_content(fetched.select("file_name", "key", "content", "gzipped"),
                               keep=["file_name", "key"])
     status = write_named_files(unzipped, landing, content="data", keep=["key", "error"])
@@ -95,8 +93,19 @@ def choose_files(spark: SparkSession, manifest: DataFrame, archive, folder: str)
     requests = materialize(M.partition_requests(validated), f"{folder}/requests")
     objects = archive.objects(requested_prefixes(requests))
     missing = materialize(A.missing_partitions(objects, requests), f"{folder}/missing")
-    winners = materialize(A.landing_winners(A.select_objects(objects, requests)), f"{folder}/winners")
-    return Selection(objects, rejected, missing, winners)
+    return Selection(winning_objects(objects, requests, folder), rejected, missing)
+
+
+def winning_objects(objects: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
+    """The one of `objects` that each landing name keeps.
+
+    Its few losers are taken out by their keys. They are written first, so that
+    Spark knows how few they are and leaves file bytes where they are read.
+    """
+    selected = A.select_objects(objects, requests)
+    winners = materialize(A.landing_winners(selected), f"{folder}/winners")
+    losers = materialize(A.landing_losers(selected, winners), f"{folder}/losers")
+    return A.usable(objects).join(losers, "key", "left_anti")
 
 
 def ingest(spark: SparkSession, manifest: DataFrame, archive, folder: str,
@@ -108,7 +117,7 @@ def ingest(spark: SparkSession, manifest: DataFrame, archive, folder: str,
     """
     chosen = choose_files(spark, manifest, archive, folder)
     landing = landing or f"{folder}/landing"
-    log = materialize(land_winners(chosen.objects, chosen.winners, landing), f"{folder}/landing_log")
+    log = materialize(land(chosen.objects, landing), f"{folder}/landing_log")
     return IngestRun(folder, landing, chosen.rejected, chosen.missing, log)
 
 
@@ -118,7 +127,7 @@ def requested_files(spark: SparkSession, manifest: DataFrame, archive, folder: s
     Files that don't decompress, or aren't UTF-8, are also listed in `<folder>/undecodable`.
     """
     chosen = choose_files(spark, manifest, archive, folder)
-    fetched = A.fetch_winners(chosen.objects, chosen.winners).withColumn("gzipped", F.col("key").endswith(".csv.gz"))
+    fetched = A.fetch(chosen.objects).withColumn("gzipped", F.col("key").endswith(".csv.gz"))
     decoded = decode_content(fetched, gzipped="gzipped", keep=["file_name", "key"]).withColumnRenamed("ok", "decoded")
     files = materialize(R.with_records(decoded).select("file_name", "key", "decoded", "error", "valid"), f"{folder}/files")
     files.where(~F.col("decoded")).select("file_name", "key", "error").write.parquet(f"{folder}/undecodable")

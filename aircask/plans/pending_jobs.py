@@ -77,9 +77,9 @@ def ordered_replay(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _read_back_text(spark: SparkSession, path: str, work: str) -> DataFrame:
-    """Lines of the text files under `path`, numbered in file-name then line order."""
+    """Lines of the text files under `path`, numbered in the order of the files' paths, then of lines."""
     parts = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value")
+        F.col("_metadata.file_path").alias("file_name"), "value")
     lines = parts.select(
         "file_name",
         F.when(F.col("value") == "", F.array().cast("array<string>"))
@@ -295,12 +295,13 @@ def failed_file_retry(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of what ingest and replay did, as nine (stage, outcome, n) rows."""
     manifest = read_table(spark, tables, "site_manifest")
-    run = ingest(spark, manifest, ArchiveTable(read_table(spark, tables, "archive_objects")),
-                 run_dir(spark, "ingest_audit"))
+    folder = run_dir(spark, "ingest_audit")
+    run = ingest(spark, manifest, ArchiveTable(read_table(spark, tables, "archive_objects")), folder)
     validated = M.validate_manifest(manifest)
     requests = M.partition_requests(validated).select("location_id", "year")
     missing = run.missing.select("location_id", "year").withColumn("_m", F.lit(True))
-    files = snapshot_files(spark, tables)
+    # One pass over the files counts both them and their records.
+    files = materialize(snapshot_files(spark, tables).select("decoded", n_items(F.col("valid")).alias("n")), f"{folder}/replayed")
     parts = [
         validated.select(F.lit("manifest").alias("stage"),
                          F.when(F.col("valid"), "valid").otherwise("rejected").alias("outcome"),
@@ -312,8 +313,7 @@ def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
         files.select(F.lit("replay").alias("stage"),
                      F.when(F.col("decoded"), "file_read").otherwise("file_failed").alias("outcome"),
                      F.lit(1).alias("n")),
-        files.select(F.lit("replay").alias("stage"), F.lit("record_sent").alias("outcome"),
-                     n_items(F.col("valid")).alias("n")),
+        files.select(F.lit("replay").alias("stage"), F.lit("record_sent").alias("outcome"), "n"),
     ]
     counts = parts[0]
     for p in parts[1:]:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircask.plans.ingest import choose_files, land_winners
+from aircask.functions.text import base_name, landing_file_name
+from aircask.plans.ingest import choose_files, land
 from aircask.session import materialize, run_dir
-from aircask.sources.archive import ArchiveTable, key_under
+from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
 
 
@@ -23,16 +24,14 @@ def _last_logged(log: DataFrame) -> DataFrame:
         F.bool_or(F.col("status") == "landed").alias("landed_before"))
 
 
-def _land(objects: DataFrame, wanted: DataFrame, log: DataFrame, folder: str, landing: str) -> DataFrame:
+def _land(archive, wanted: DataFrame, log: DataFrame, folder: str, landing: str) -> DataFrame:
     """Land the wanted objects (file_name, key, last_modified, etag) and write this run's log rows.
 
-    An object that is gone or empty fails like one that doesn't decompress. Only
-    the archive folders that hold wanted objects are read.
+    An object that is gone or empty fails like one that doesn't decompress. No
+    other object's bytes are read.
     """
-    parents = wanted.select(F.regexp_replace("key", r"[^/]*\z", "").alias("folder")).distinct().collect()
-    objects = objects.where(key_under([p.folder for p in parents]))
     run_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
-    tried = land_winners(objects.where("size > 0"), wanted, landing).select("file_name", "n_bytes", "status", "error")
+    tried = land(archive.only(wanted).where("size > 0"), landing).select("file_name", "n_bytes", "status", "error")
     tried = materialize(tried, f"{folder}/tried")
     return materialize(wanted.join(tried, "file_name", "left").select(
         F.lit(run_id).cast("bigint").alias("run_id"), "file_name", "key", "last_modified", "etag",
@@ -48,14 +47,14 @@ def refresh_landing(spark: SparkSession, manifest: DataFrame, archive, log: Data
     etag, and the object isn't newer. `archive` must know its objects' etags.
     """
     chosen = choose_files(spark, manifest, archive, folder)
-    now = chosen.objects.select("key", "last_modified", "etag").join(chosen.winners.select("file_name", "key"), "key")
+    now = chosen.objects.select(landing_file_name(base_name(F.col("key"))).alias("file_name"), "key", "last_modified", "etag")
     current = ((F.col("last.status") == "landed") & (F.col("last.key") == F.col("key")) & (F.col("last.etag") == F.col("etag"))
                & (F.col("last.last_modified") >= F.col("last_modified")))
     files = materialize(now.join(_last_logged(log), "file_name", "left").select(
         "file_name", "key", "last_modified", "etag", F.coalesce("landed_before", F.lit(False)).alias("landed_before"),
         F.coalesce(current, F.lit(False)).alias("current")), f"{folder}/compared")
     wanted = files.where("not current").select("file_name", "key", "last_modified", "etag")
-    done = _land(chosen.objects, wanted, log, folder, landing).select("file_name", "status")
+    done = _land(archive, wanted, log, folder, landing).select("file_name", "status")
     action = (
         F.when(F.col("current"), "unchanged")
         .when(F.col("status") == "landed", F.when(F.col("landed_before"), "replaced").otherwise("added"))
@@ -64,14 +63,14 @@ def refresh_landing(spark: SparkSession, manifest: DataFrame, archive, log: Data
     return files.join(done, "file_name", "left").select("file_name", "key", action.alias("action"))
 
 
-def retry_failed(objects: DataFrame, log: DataFrame, folder: str, landing: str) -> DataFrame:
+def retry_failed(archive, log: DataFrame, folder: str, landing: str) -> DataFrame:
     """Land the files whose last run failed, from the object that the archive now has under the same key."""
     failed = _last_logged(log).where("last.status = 'failed'").select("file_name", "last.key", "last.last_modified", "last.etag")
-    now = objects.select("key", F.col("last_modified").alias("new_modified"), F.col("etag").alias("new_etag"))
+    now = archive.objects().select("key", F.col("last_modified").alias("new_modified"), F.col("etag").alias("new_etag"))
     wanted = materialize(failed.join(now, "key", "left").select(
         "file_name", "key", F.coalesce("new_modified", "last_modified").alias("last_modified"),
         F.coalesce("new_etag", "etag").alias("etag")), f"{folder}/wanted")
-    return _land(objects, wanted, log, folder, landing).select("file_name", "key", "n_bytes", "status")
+    return _land(archive, wanted, log, folder, landing).select("file_name", "key", "n_bytes", "status")
 
 
 def incremental_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,5 +83,5 @@ def incremental_ingest(spark: SparkSession, tables: str) -> DataFrame:
 def failed_landing_retry(spark: SparkSession, tables: str) -> DataFrame:
     """Try the files again that the last run to take them failed to land."""
     folder = run_dir(spark, "failed_landing_retry")
-    return retry_failed(read_table(spark, tables, "archive_objects"), read_table(spark, tables, "prior_landing"),
+    return retry_failed(ArchiveTable(read_table(spark, tables, "archive_objects")), read_table(spark, tables, "prior_landing"),
                         folder, f"{folder}/landing")

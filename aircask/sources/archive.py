@@ -1,42 +1,71 @@
 """Archive sources: a parquet table of objects, or an object store / file system root.
 
-Both answer `objects(prefixes)`: the archive's objects, restricted to keys
-under the given partition prefixes when prefixes are given. The table source
-pushes the restriction into the parquet scan as key-prefix predicates; the
-store source lists and reads only those sub-folders.
+Both answer `objects(prefixes)`, the objects under the given partition prefixes,
+and `only(wanted)`, the objects with the given keys. No other object is
+read, however many prefixes or keys there are. The table source turns them into
+ranges of keys that are pushed into the parquet scan; the store source lists
+and reads only the named folders or files.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aircask.sources.readers import archive_from_store
+from aircask.functions.text import key_partition_prefixes
+from aircask.session import materialize, run_dir
+from aircask.sources.readers import archive_from_store, archive_objects_at
 
-
-# Terms in a pushed-down predicate. More prefixes are covered by as many ranges of keys.
+# Terms in the predicate of one scan. More terms take several scans.
 MOST_TERMS = 500
 
 
-def key_under(prefixes: list[str]) -> F.Column:
-    """A predicate that holds for every key under one of the prefixes, pushed to the parquet scan.
+def key_ranges(keys: DataFrame, wanted: DataFrame) -> list[tuple[str, str]]:
+    """The fewest ranges (first key, last key) that hold every wanted one of `keys` and no other.
 
-    Up to MOST_TERMS prefixes are matched one by one. Of more, runs of
-    neighbours in key order share a range, which can let other keys in, so the
-    join with the requests still decides.
+    Keys are put in order in slices, each by its own task. Only the ends of runs
+    of wanted keys reach the driver, which joins runs that go on in the next slice.
     """
-    ordered = sorted(set(prefixes))
-    size = max(1, -(-len(ordered) // MOST_TERMS))
-    runs = [ordered[i:i + size] for i in range(0, len(ordered), size)]
-    terms = [F.col("key").startswith(run[0]) if len(run) == 1 else
-             (F.col("key") >= run[0]) & (F.col("key") < run[-1] + "\U0010ffff") for run in runs]
-    if not terms:
-        return F.lit(False)
-    while len(terms) > 1:  # a balanced tree keeps the expression shallow
-        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
-    return terms[0]
+    flagged = keys.select("key").distinct().join(wanted.select("key", F.lit(True).alias("wanted")).distinct(), "key", "left") \
+        .withColumn("wanted", F.coalesce("wanted", F.lit(False)))
+    # Range bounds come from a sample, so each key's slice is fixed once by writing it.
+    sliced = materialize(flagged.repartitionByRange("key").withColumn("slice", F.spark_partition_id()),
+                         f"{run_dir(keys.sparkSession, 'key-ranges')}/sliced")
+    order = Window.partitionBy("slice").orderBy("key")
+    starts = F.col("wanted") & ~F.coalesce(F.lag("wanted").over(order), F.lit(False))
+    runs = sliced.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(order)) \
+        .groupBy("slice", "run").agg(F.min(F.when(F.col("wanted"), F.col("key"))).alias("first"),
+                                     F.max(F.when(F.col("wanted"), F.col("key"))).alias("last"), F.max("key").alias("end"))
+    ranges: list[tuple[str, str]] = []
+    goes_on = False
+    for run in runs.orderBy("slice", "run").collect():
+        if run.first is None:  # unwanted keys at the start of a slice
+            goes_on = False
+            continue
+        if goes_on:
+            ranges[-1] = (ranges[-1][0], run.last)
+        else:
+            ranges.append((run.first, run.last))
+        goes_on = run.last == run.end
+    return ranges
+
+
+def _any_of(frame: DataFrame, terms: list[F.Column]) -> DataFrame:
+    """The rows that meet one of the terms, which exclude each other, with at most MOST_TERMS terms in each scan."""
+    def either(some: list[F.Column]) -> F.Column:
+        while len(some) > 1:  # a balanced tree keeps the expression shallow
+            some = [some[i] | some[i + 1] if i + 1 < len(some) else some[i] for i in range(0, len(some), 2)]
+        return some[0]
+
+    scans = [frame.where(either(terms[i:i + MOST_TERMS])) for i in range(0, len(terms), MOST_TERMS)]
+    return reduce(DataFrame.unionAll, scans) if scans else frame.where(F.lit(False))
+
+
+def _in_ranges(frame: DataFrame, ranges: list[tuple[str, str]]) -> DataFrame:
+    return _any_of(frame, [F.col("key").between(*r) if r[0] != r[1] else F.col("key") == r[0] for r in ranges])
 
 
 @dataclass
@@ -48,7 +77,15 @@ class ArchiveTable:
     def objects(self, prefixes: list[str] | None = None) -> DataFrame:
         if prefixes is None:
             return self.frame
-        return self.frame.where(key_under(prefixes))
+        if len(prefixes) <= MOST_TERMS:
+            return _any_of(self.frame, [F.col("key").startswith(p) for p in sorted(set(prefixes))])
+        # Neighbouring partitions share a range, so that few scans are needed.
+        keys, asked = self.frame.select("key"), self.frame.sparkSession.createDataFrame([(p,) for p in set(prefixes)], "prefix string")
+        under = keys.select("key", F.explode(key_partition_prefixes(F.col("key"))).alias("prefix")).join(asked, "prefix")
+        return _in_ranges(self.frame, key_ranges(keys, under))
+
+    def only(self, wanted: DataFrame) -> DataFrame:
+        return _in_ranges(self.frame, key_ranges(self.frame, wanted))
 
 
 @dataclass
@@ -60,3 +97,6 @@ class ArchiveStore:
 
     def objects(self, prefixes: list[str] | None = None) -> DataFrame:
         return archive_from_store(self.spark, self.root, prefixes)
+
+    def only(self, wanted: DataFrame) -> DataFrame:
+        return archive_objects_at(self.spark, self.root, [r.key for r in wanted.select("key").distinct().collect()])

@@ -69,15 +69,21 @@ def archive_from_store(spark: SparkSession, root: str, prefixes: list[str] | Non
     archive is fetched by partition; prefixes that do not exist give no rows.
     etag is null: a file system keeps no object checksum.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if prefixes is None:
-        df = reader.load(root)
-    else:
-        paths = _existing(spark, [f"{root.rstrip('/')}/{p}" for p in prefixes])
-        if not paths:
-            return spark.createDataFrame([], ARCHIVE_SCHEMA)
-        df = reader.load(paths)
-    return df.select(
+    if prefixes is not None:
+        return archive_objects_at(spark, root, prefixes)
+    return _as_objects(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
+
+
+def archive_objects_at(spark: SparkSession, root: str, places: list[str]) -> DataFrame:
+    """The archive objects at these keys or below these prefixes; those that don't exist give no rows."""
+    paths = _existing(spark, [f"{root.rstrip('/')}/{p}" for p in places])
+    if not paths:
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return _as_objects(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths), root)
+
+
+def _as_objects(files: DataFrame, root: str) -> DataFrame:
+    return files.select(
         _relative("path", root).alias("key"),
         F.col("modificationTime").alias("last_modified"),
         F.col("length").alias("size"),

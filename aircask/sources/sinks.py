@@ -75,20 +75,20 @@ def write_named_files(df: DataFrame, folder: str, name: str = "file_name",
 
 
 def write_ordered_text(df: DataFrame, order_col: str, text_col: str, path: str, records_per_file: int = 250_000) -> None:
-    """Write `text_col` as UTF-8 lines, LF-terminated, in `order_col` order.
+    """Write `text_col` as UTF-8 lines, LF-terminated, in the order of `order_col`, which numbers the rows.
 
-    Each range of the order becomes one part file. The files' names follow the
-    order, so reading them back in name order gives the lines in order. Names
-    have five digits for the part, so more parts are refused.
+    Each `records_per_file` numbers fill one file, in a folder of its own whose
+    name has the file's number in 19 digits. Reading the files back in the order of
+    their paths gives the lines in order, however many there are.
     """
-    parts = max(1, -(-df.count() // records_per_file))
-    if parts > 100_000:
-        raise ValueError(f"{parts} files would not sort by name; raise records_per_file")
+    part = F.lpad(F.floor(F.col(order_col) / records_per_file).cast("string"), 19, "0")
     (
-        df.repartitionByRange(parts, order_col)
-        .sortWithinPartitions(order_col)
-        .select(F.col(text_col).alias("value"))
+        df.select(part.alias("part"), order_col, F.col(text_col).alias("value"))
+        .repartition("part")
+        .sortWithinPartitions("part", order_col)
+        .select("part", "value")
         .write.mode("errorifexists")
+        .partitionBy("part")
         .option("lineSep", "\n")
         .option("encoding", "UTF-8")
         .text(path)

@@ -61,7 +61,7 @@ def test_locations_may_hold_a_slash(spark):
 def test_text_of_more_than_a_thousand_files_reads_back_in_order(spark):
     path = f"{run_dir(spark, 'text-test')}/text"
     write_ordered_text(spark.range(2400).selectExpr("id", "cast(id as string) as text"), "id", "text", path, records_per_file=2)
-    parts = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_name as name", "value").collect()
+    parts = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path as name", "value").collect()
     assert len(parts) > 1000
     assert "".join(p.value for p in sorted(parts)).split() == [str(i) for i in range(2400)]
 
