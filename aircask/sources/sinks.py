@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _filesystem(folder: str):
+def filesystem(folder: str):
+    """The Arrow file system that holds a folder, and the folder's path there."""
     from pyarrow import fs
 
     if "://" in folder:
@@ -48,8 +49,8 @@ def write_named_files(df: DataFrame, folder: str, name: str = "file_name",
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(folder)
-        filesystem.create_dir(base, recursive=True)
+        store, base = filesystem(folder)
+        store.create_dir(base, recursive=True)
         for batch in batches:
             names = batch.column(name).to_pylist()
             blobs = batch.column(content)
@@ -61,9 +62,9 @@ def write_named_files(df: DataFrame, folder: str, name: str = "file_name",
                     continue
                 final = f"{base}/{fname}"
                 tmp = f"{base}/.{uuid.uuid4().hex}.tmp"  # short, as names may be as long as the store allows
-                with filesystem.open_output_stream(tmp) as out:
+                with store.open_output_stream(tmp) as out:
                     out.write(blob)
-                filesystem.move(tmp, final)
+                store.move(tmp, final)
                 written.append(len(blob))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in keep]
