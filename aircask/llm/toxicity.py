@@ -1,13 +1,19 @@
-"""Toxicity of documents by a vote of the labelled examples that are nearest to them."""
+"""Toxicity of documents by a vote of the labelled examples that are nearest to them.
+
+Texts are vectors of TF-IDF weights, and examples are near by their cosine. The
+index holds the examples in blocks, with the highest weight of each term in a
+block. These bound the cosines that a block can reach, so blocks that can't hold a
+nearer example than those found are skipped, and the result stays exact.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,64 +21,83 @@ from pyspark.sql import functions as F
 from aircask.llm.batches import Shared, rows_of
 from aircask.session import materialize, run_dir
 
-NEIGHBOURS = 9
-STEM = 5
-# Examples are compared in parts of this size, so that tasks never hold all of them.
-PART = 8192
-TEXTS_AT_ONCE = 4096
-QUERIES_AT_ONCE = 64
-# Terms in more than this share of a part are multiplied as a dense matrix.
+# Labelled documents that are indexed, chosen by a hash of their ids. All are taken if there are fewer.
+MOST_EXAMPLES = 5000
+# One in so many examples votes. This and the beginnings were chosen by leave-one-out votes on training labels.
+VOTING = 25
+# Terms are words and their first letters, for words that are longer.
+BEGINNINGS = (4, 6)
+IN_BLOCK = 500
+TEXTS_AT_ONCE = 64
+# Terms in more than this share of a block are multiplied as a dense matrix.
 COMMON = 1 / 16
-KEPT_KEYS = 1_000_000
+KEPT_WORDS = 500_000
+# A cosine and the number of its example share one integer, so that equal cosines are told apart the same way everywhere.
+COSINE_BITS, EXAMPLE_BITS = 40, 20
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
-def terms(text: str) -> Counter:
-    """How often each lower-case word occurs, and each beginning of a longer word, which a hyphen marks."""
-    counts = Counter(_WORDS.findall(text.lower()))
-    stems = Counter()
-    for word, n in counts.items():
-        if len(word) > STEM:
-            stems[word[:STEM] + "-"] += n
-    counts.update(stems)
-    return counts
+class _Terms(dict):
+    """The numbers of each word's terms, -1 for none: their places among the known terms, or else their keys."""
 
+    def __init__(self, known: np.ndarray | None = None):
+        super().__init__()
+        self.places = None if known is None else dict(zip(known.tolist(), range(len(known))))
 
-class _Keys(dict):
-    def __missing__(self, term: str) -> int:
-        key = self[term] = xxhash.xxh64_intdigest(term) >> 1
-        return key
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        keys = [xxhash.xxh64_intdigest(t) >> 1 if t else -1 for t in (word, *(word[:k] + "-" if len(word) > k else "" for k in BEGINNINGS))]
+        found = self[word] = tuple(keys if self.places is None else [self.places.get(k, -1) for k in keys])
+        return found
 
 
-def _counted(keys: _Keys, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of a text's terms, and how often each occurs."""
-    if len(keys) > KEPT_KEYS:
-        keys.clear()
-    found = terms(text or "")
-    return np.fromiter(map(keys.__getitem__, found), np.int64, len(found)), np.fromiter(found.values(), np.int32, len(found))
-
-
-def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All places of slices that start at `starts`, one slice after another."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+def count_terms(texts: list[str | None], terms: _Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, term, n): how often each text has each term, ordered by text and term."""
+    if len(terms) > KEPT_WORDS:
+        terms.clear()
+    words = [Counter(_WORDS.findall((t or "").lower())) for t in texts]
+    each = 1 + len(BEGINNINGS)
+    term = np.array([terms[w] for w in chain.from_iterable(words)], np.int64).ravel()
+    n = np.repeat(np.fromiter(chain.from_iterable(w.values() for w in words), np.int64), each)
+    owner = np.repeat(np.arange(len(texts)), [len(w) * each for w in words])
+    kept = np.flatnonzero(term >= 0)
+    kept = kept[np.lexsort((term[kept], owner[kept]))]
+    owner, term = owner[kept], term[kept]
+    new = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(term, prepend=-1))
+    return owner[new], term[new], np.add.reduceat(n[kept], new) if len(new) else n[:0]
 
 
 class Vectors:
-    """Texts as unit vectors of weighted terms: for each entry its text, the place of its term, and its weight."""
+    """Texts as unit vectors of weighted terms: for each entry its text, its term and its weight, ordered by text."""
 
     def __init__(self, size: int, owner: np.ndarray, term: np.ndarray, weight: np.ndarray):
         norm = np.sqrt(np.bincount(owner, weight * weight, size))
+        norm[norm == 0] = 1
         self.size, self.owner, self.term, self.weight = size, owner, term, weight / norm[owner]
 
+    def rows(self, chosen: np.ndarray) -> Vectors:
+        """The vectors at these places, in this order."""
+        starts = np.searchsorted(self.owner, chosen)
+        sizes = np.searchsorted(self.owner, chosen, "right") - starts
+        at, some = _spread(starts, sizes), object.__new__(Vectors)
+        some.size, some.owner, some.term, some.weight = len(chosen), np.repeat(np.arange(len(chosen)), sizes), self.term[at], self.weight[at]
+        return some
 
-class Index:
-    """The entries of a part of the examples by term. Common terms are columns of a dense matrix."""
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of slices that start at `starts`, one slice after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Block:
+    """The entries of some examples by term. Common terms are columns of a dense matrix."""
 
     def __init__(self, examples: Vectors, n_terms: int):
         order = np.argsort(examples.term, kind="stable")
         term, owner, weight = examples.term[order], examples.owner[order], examples.weight[order]
         self.size, counts = examples.size, np.bincount(term, minlength=n_terms)
+        self.highest = np.zeros(n_terms, np.float32)
+        np.maximum.at(self.highest, term, np.nextafter(weight.astype(np.float32), np.float32(2)))
         common = np.flatnonzero(counts > COMMON * self.size)
         self.column = np.full(n_terms, -1, np.int32)
         self.column[common] = np.arange(len(common))
@@ -83,6 +108,10 @@ class Index:
         counts[common] = 0
         self.starts = np.append(0, np.cumsum(counts)).astype(np.int32)
 
+    def bounds(self, queries: Vectors) -> np.ndarray:
+        """What the cosines of each query to these examples can't exceed."""
+        return np.bincount(queries.owner, queries.weight * self.highest[queries.term], queries.size)
+
     def cosines(self, queries: Vectors) -> np.ndarray:
         """A row for each query, with its cosine to each example."""
         column = self.column[queries.term]
@@ -97,118 +126,158 @@ class Index:
         return matrix @ self.common + rest.reshape(queries.size, self.size)
 
 
-def nearest(cosines: np.ndarray, k: int, least: np.ndarray) -> list[list[tuple[float, int]]]:
-    """For each row the (-cosine, place) of the k highest cosines above 0 that reach `least`, ties to the first."""
-    if cosines.shape[1] > k:
-        least = np.maximum(least, np.partition(cosines, -k, axis=1)[:, -k])
-    found: list[list[tuple[float, int]]] = [[] for _ in cosines]
-    rows, places = np.nonzero((cosines >= least[:, None] - 1e-12) & (cosines > 0))
-    for row, place, cosine in zip(rows.tolist(), places.tolist(), cosines[rows, places].round(12).tolist()):
-        found[row].append((-cosine, place))
-    return [sorted(f)[:k] for f in found]
+class Index:
+    """All examples in blocks. Those with the same leading term, thus mostly of one language, lie together."""
+
+    def __init__(self, examples: Vectors, n_terms: int, in_block: int = IN_BLOCK):
+        self.size = examples.size
+        heaviest = np.lexsort((examples.term, -examples.weight, examples.owner))
+        first = heaviest[np.flatnonzero(np.diff(examples.owner, prepend=-1))]
+        leading = np.full(examples.size, -1)
+        leading[examples.owner[first]] = examples.term[first]
+        order = np.argsort(leading, kind="stable")
+        self.blocks = [(part, Block(examples.rows(part), n_terms)) for part in np.split(order, range(in_block, len(order), in_block))]
+
+    def nearest(self, queries: Vectors, k: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(cosines, examples): the k nearest examples of each query, nearest first, ties to the lower number.
+
+        `own` gives for each query the example that is the query itself and doesn't count. Missing ones have cosine 0.
+        """
+        best = np.full((queries.size, k), -1)
+        bounds = np.stack([block.bounds(queries) for _, block in self.blocks])
+        for at in np.argsort(-bounds.sum(axis=1), kind="stable"):
+            part, block = self.blocks[at]
+            least = (best.min(axis=1) >> EXAMPLE_BITS) / 2**COSINE_BITS
+            rows = np.flatnonzero(bounds[at] * (1 + 1e-6) >= least)
+            if not len(rows):
+                continue
+            found = np.rint(block.cosines(queries.rows(rows)) * 2**COSINE_BITS).astype(np.int64) << EXAMPLE_BITS
+            found |= 2**EXAMPLE_BITS - 1 - part
+            if own is not None:
+                found[own[rows][:, None] == part] = -1
+            best[rows] = np.partition(np.concatenate([best[rows], found], axis=1), -k, axis=1)[:, -k:]
+        best = -np.sort(-best, axis=1)
+        return np.maximum(best >> EXAMPLE_BITS, 0) / 2**COSINE_BITS, 2**EXAMPLE_BITS - 1 - (best & 2**EXAMPLE_BITS - 1)
+
+
+def calibrated(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Intercept and slope of the logistic curve that turns votes into probabilities."""
+    x, curve = np.stack([np.ones(len(votes)), votes], axis=1), np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ curve))
+        slope = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        curve += np.linalg.solve(slope, x.T @ (toxic - p) - 1e-3 * curve)
+    return float(curve[0]), float(curve[1])
 
 
-def term_weights(bad: np.ndarray, have: np.ndarray, docs: np.ndarray, n_bad: int, n: int, n_docs: int) -> np.ndarray:
-    """Inverse document frequencies, raised for terms that tell toxic examples from others.
+class Voter:
+    """The index of the labelled examples, their labels, and the weights of their terms."""
 
-    `bad` of the `have` examples with a term are toxic, and `docs` documents have
-    it. No term weighs less than its inverse document frequency.
-    """
-    def part(count, expected):
-        return count * np.log(np.maximum(count, 1) / np.where(count > 0, expected, 1))
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        self.ids, self.toxic, self.terms, self.weights = ids, toxic, terms, weights
+        self.prior, self.k = float(toxic.mean()), max(1, len(ids) // VOTING)
+        self.curve: tuple[float, float] | None = None
 
-    signal = 2 * (part(bad, have * n_bad / n) + part(have - bad, have * (n - n_bad) / n))
-    return np.log(1 + n_docs / docs) * np.sqrt(1 + np.maximum(signal, 0))
+    def vectors(self, size: int, owner: np.ndarray, term: np.ndarray, n: np.ndarray) -> Vectors:
+        return Vectors(size, owner, term, (1 + np.log(n)) * self.weights[term])
 
+    def vote(self, queries: Vectors, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(votes, cosines, examples): the toxic share of each query's nearest examples, weighted by cosine."""
+        cosines, examples = self.index.nearest(queries, self.k, own)
+        total = cosines.sum(axis=1)
+        votes = np.where(total > 0, (cosines * self.toxic[examples % len(self.ids)]).sum(axis=1) / np.where(total > 0, total, 1), self.prior)
+        return votes, cosines, examples
 
-class Voter:
-    """All labelled examples in parts, and the keys and weights of all their terms."""
-
-    def __init__(self, docs: DataFrame, labels: DataFrame):
-        spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "toxicity")
-
-        def count(batches):
-            keys = _Keys()
-            for ids, texts, toxic in rows_of(batches):
-                found = [_counted(keys, t) for t in texts]
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(ids, pa.int64()), "toxic": pa.array(toxic, pa.int32()),
-                    "terms": pa.array([k for k, _ in found], pa.list_(pa.int64())),
-                    "n": pa.array([n for _, n in found], pa.list_(pa.int32()))})
-
-        def frequencies(batches):
-            keys = _Keys()
-            for (texts,) in rows_of(batches, TEXTS_AT_ONCE):
-                found, n = np.unique(np.concatenate([_counted(keys, t)[0] for t in texts]), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"term": found, "docs": n})
-
-        known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int"))
-        examples = materialize(docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id")
-                               .select("doc_id", "text", "toxic")
-                               .mapInArrow(count, "doc_id long, toxic int, terms array<long>, n array<int>"), f"{folder}/examples")
-        rows = examples.select("doc_id", "toxic").orderBy("doc_id", "toxic").toArrow()
-        ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
-        self.parts: list[tuple[Shared, np.ndarray, np.ndarray]] = []
-        self.prior = float(toxic.mean()) if len(ids) else 0.0
-        self.terms, self.weights = np.zeros(0, np.int64), np.zeros(0)
-        if not len(ids):
-            return
-        in_examples = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term") \
-            .agg(F.sum("toxic").alias("bad"), F.count("*").alias("have"))
-        in_docs = docs.select("text").mapInArrow(frequencies, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
-        table = in_examples.join(in_docs, "term").toArrow().sort_by("term")
-        self.terms = table["term"].to_numpy()
-        self.weights = term_weights(*(table[c].to_numpy() for c in ("bad", "have", "docs")), int(toxic.sum()), len(ids), docs.count())
-        starts = np.unique(ids[::PART])
-        for low, high in zip(starts.tolist(), [*starts[1:].tolist(), None]):
-            inside = (F.col("doc_id") >= low) & (F.lit(True) if high is None else F.col("doc_id") < high)
-            part = examples.where(inside).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
-            sizes = pc.list_value_length(part["terms"]).to_numpy()
-            vectors = self.vectors(sizes, pc.list_flatten(part["terms"]).to_numpy(), pc.list_flatten(part["n"]).to_numpy())
-            self.parts.append((Shared(spark, Index(vectors, len(self.terms))), part["doc_id"].to_numpy(), part["toxic"].to_numpy()))
-
-    def vectors(self, sizes: np.ndarray, keys: np.ndarray, n: np.ndarray) -> Vectors:
-        """Vectors of texts with `sizes` terms each. Terms that no example has can't bring a text near to any."""
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        if not len(self.terms):
-            return Vectors(len(sizes), owner[:0], owner[:0], np.zeros(0))
-        places = np.minimum(np.searchsorted(self.terms, keys), len(self.terms) - 1)
-        known = self.terms[places] == keys
-        places = places[known]
-        return Vectors(len(sizes), owner[known], places, (1 + np.log(n[known])) * self.weights[places])
-
-
-def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score, neighbours) of every row: how likely its text is toxic, and the examples that say so.
-
-    The score is the toxic share of the NEIGHBOURS labelled examples with the
-    highest cosine, weighted by that cosine. Vectors hold all terms of a text by
-    TF-IDF, with more weight on those that tell toxic examples from others. A
-    text without any term of an example gets the toxic share of all examples, as
-    do null and empty texts. Without labels the score is 0. Every row gives a
-    row, with repeated or null ids too; other columns are ignored.
+
+def _examples(docs: DataFrame, labels: DataFrame, folder: str) -> pa.Table:
+    """(doc_id, toxic, terms, n) of at most MOST_EXAMPLES labelled documents, by doc_id."""
+    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int"))
+    ids = docs.select(F.col("doc_id").cast("long")).join(known, "doc_id").distinct()
+    chosen = materialize(ids.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(MOST_EXAMPLES), f"{folder}/chosen")
+
+    def count(batches):
+        terms = _Terms()
+        for ids, texts, toxic in rows_of(batches, TEXTS_AT_ONCE):
+            owner, term, n = count_terms(texts, terms)
+            ends = np.searchsorted(owner, np.arange(len(ids) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(ids, pa.int64()), "toxic": pa.array(toxic, pa.int32()),
+                "terms": pa.ListArray.from_arrays(ends, term), "n": pa.ListArray.from_arrays(ends, n)})
+
+    # The chosen rows have a fixed bound, so they go to where the texts are.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
+    return texts.mapInArrow(count, "doc_id long, toxic int, terms array<long>, n array<long>").toArrow() \
+        .sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
+
+
+def _document_frequencies(docs: DataFrame, known: np.ndarray) -> np.ndarray:
+    """In how many documents each known term occurs."""
+    shared = Shared(docs.sparkSession, known)
+
+    def run(batches):
+        known = shared.value
+        terms, total = _Terms(known), np.zeros(len(known), np.int64)
+        for (texts,) in rows_of(batches, TEXTS_AT_ONCE):
+            np.add.at(total, count_terms(texts, terms)[1], 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"term": found.astype(np.int32), "docs": total[found]})
+
+    counted = docs.select("text").mapInArrow(run, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    frequencies = np.ones(len(known), np.int64)
+    frequencies[counted["term"].to_numpy()] = counted["docs"].to_numpy()
+    return frequencies
+
+
+def train(docs: DataFrame, labels: DataFrame) -> Voter | None:
+    """Index labelled documents and calibrate their votes on each other; None if there are none."""
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "toxicity")
+    examples = _examples(docs, labels, folder)
+    if not examples.num_rows:
+        return None
+    entries = {name: examples[name].combine_chunks() for name in ("terms", "n")}
+    sizes = np.diff(entries["terms"].offsets.to_numpy())
+    known, term = np.unique(entries["terms"].flatten().to_numpy(), return_inverse=True)
+    weights = np.log(1 + docs.count() / _document_frequencies(docs, known))
+    voter = Voter(examples["doc_id"].to_numpy(), examples["toxic"].to_numpy(), known, weights)
+    vectors = voter.vectors(len(sizes), np.repeat(np.arange(len(sizes)), sizes), term, entries["n"].flatten().to_numpy())
+    voter.index = Index(vectors, len(known))
+    shared = Shared(spark, (voter, vectors))
+
+    def run(batches):
+        voter, vectors = shared.value
+        for (places,) in rows_of(batches, TEXTS_AT_ONCE):
+            own = np.array(places)
+            yield pa.RecordBatch.from_pydict({"place": own, "vote": voter.vote(vectors.rows(own), own)[0]})
+
+    votes = spark.range(len(sizes)).mapInArrow(run, "place long, vote double").toArrow()
+    voter.curve = calibrated(votes["vote"].to_numpy(), voter.toxic[votes["place"].to_numpy()])
+    return voter
+
+
+def toxicity(docs: DataFrame, labels: DataFrame, evidence: int = 5) -> DataFrame:
+    """(doc_id, score, neighbours) of every row: how likely its text is toxic, and the nearest examples.
+
+    One in VOTING labelled examples votes on a text, those with the highest cosine
+    of TF-IDF vectors, weighted by that cosine. The score is the probability that
+    such a vote means, learnt from the examples' votes on each other. `neighbours`
+    are the `evidence` nearest ones. A text without any term of an example, such as
+    a null or empty one, has none, and its vote is the toxic share of all examples. Without
+    labels the score is 0. At most MOST_EXAMPLES labelled documents are used.
+    Every row gives a row, with repeated or null ids too; other columns are ignored.
     """
-    voter = Voter(docs, labels)
-    parts, voter.parts = voter.parts, []
-    shared = Shared(docs.sparkSession, voter)
+    shared = Shared(docs.sparkSession, train(docs, labels))
 
     def run(batches):
-        voter, keys = shared.value, _Keys()
+        voter = shared.value
+        terms = _Terms(voter.terms) if voter else None
         for ids, texts in rows_of(batches, TEXTS_AT_ONCE):
-            found = [_counted(keys, t) for t in texts]
-            groups = [voter.vectors(np.array([len(k) for k, _ in group]), *map(np.concatenate, zip(*group)))
-                      for group in (found[i:i + QUERIES_AT_ONCE] for i in range(0, len(found), QUERIES_AT_ONCE))]
-            best: list[list[tuple[float, int, int]]] = [[] for _ in ids]
-            for copy, doc_ids, toxic in parts:
-                index, doc_ids, toxic = copy.value, doc_ids.tolist(), toxic.tolist()
-                for start, group in zip(range(0, len(ids), QUERIES_AT_ONCE), groups):
-                    least = np.array([-b[-1][0] if len(b) == NEIGHBOURS else 0.0 for b in best[start:start + group.size]])
-                    for row, near in enumerate(nearest(index.cosines(group), NEIGHBOURS, least), start):
-                        if near:
-                            best[row] = sorted([*best[row], *[(c, doc_ids[e], toxic[e]) for c, e in near]])[:NEIGHBOURS]
-            scores = [sum(c * t for c, _, t in b) / sum(c for c, _, _ in b) if b else voter.prior for b in best]
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "score": pa.array(scores, pa.float64()),
-                                              "neighbours": pa.array([[i for _, i, _ in b] for b in best], pa.list_(pa.int64()))})
+            scores, near = np.zeros(len(ids)), [[] for _ in ids]
+            if voter:
+                votes, cosines, examples = voter.vote(voter.vectors(len(ids), *count_terms(texts, terms)))
+                scores = 1 / (1 + np.exp(-voter.curve[0] - voter.curve[1] * votes))
+                near = [voter.ids[e[:evidence][c[:evidence] > 0]].tolist() for c, e in zip(cosines, examples)]
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "score": scores,
+                                              "neighbours": pa.array(near, pa.list_(pa.int64()))})
 
     return docs.select(F.col("doc_id").cast("long"), "text") \
         .mapInArrow(run, "doc_id long, score double, neighbours array<long>")

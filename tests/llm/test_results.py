@@ -1,7 +1,9 @@
 """Operators against brute force, exact round trips and held-out labels, on small tables."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -206,27 +208,61 @@ def test_toxic_texts_on_held_out_labels(spark):
     assert all((r.score >= 0.7) == (r.doc_id % 5 == 0) for r in found)
 
 
-def test_examples_without_telling_words_are_neighbours(spark):
-    rows = [(1, "green river", 0), (2, "stone walk", 1), (3, "walk by the stone", None), (4, "a river", None)]
-    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    found = {r.doc_id: r for r in toxicity.toxicity(table.drop("toxic"), table.select("doc_id", "toxic")).collect()}
-    assert (found[3].neighbours, found[3].score) == ([2], 1) and (found[4].neighbours, found[4].score) == ([1], 0)
+def test_votes_equal_comparing_with_all_examples(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 400")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic")).where("doc_id % 2 = 0")
+    texts, toxic = {r.doc_id: r.text or "" for r in docs.collect()}, dict(map(tuple, labels.collect()))
+
+    def terms(text):
+        words = re.findall(r"[^\W\d_]+", text.lower())
+        return Counter(words) + Counter(w[:k] + "-" for w in words for k in (4, 6) if len(w) > k)
+
+    counted = {i: terms(t) for i, t in texts.items()}
+    frequency = Counter(t for c in counted.values() for t in c)
+    known = {t for i in toxic for t in counted[i]}
+    vectors = {i: {t: (1 + math.log(n)) * math.log(1 + len(texts) / frequency[t]) for t, n in c.items() if t in known} for i, c in counted.items()}
+    norm = {i: math.sqrt(sum(w * w for w in v.values())) or 1 for i, v in vectors.items()}
+
+    def vote(i, examples):
+        near = sorted((-sum(w * vectors[e].get(t, 0) for t, w in vectors[i].items()) / norm[i] / norm[e], e) for e in examples)
+        near = near[:len(toxic) // toxicity.VOTING]
+        total = -sum(c for c, _ in near)
+        return (-sum(c * toxic[e] for c, e in near) / total if total else np.mean(list(toxic.values()))), [e for c, e in near[:5] if c < 0]
+
+    curve = toxicity.calibrated(np.array([vote(i, toxic.keys() - {i})[0] for i in toxic]), np.array(list(toxic.values())))
+    found = toxicity.toxicity(docs, labels).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        share, near = vote(r.doc_id, toxic)
+        assert r.score == pytest.approx(1 / (1 + math.exp(-curve[0] - curve[1] * share)), abs=1e-6) and r.neighbours == near
 
 
-def test_nearest_examples_equal_all_cosines():
+@pytest.mark.parametrize("in_block", [20, 64, 1000])
+def test_nearest_examples_equal_all_cosines(in_block):
     draw = np.random.default_rng(7)
-    vectors = [{int(t): float(w) for t, w in zip(draw.integers(0, 30, 4), draw.random(4) + 0.1)} for _ in range(700)]
-    flat = lambda some: toxicity.Vectors(len(some), np.repeat(np.arange(len(some)), [len(v) for v in some]),
-                                         np.array([t for v in some for t in v]), np.array([w for v in some for w in v.values()]))
-    index = toxicity.Index(flat(vectors), 30)
-    dense = np.zeros((700, 30))
-    for row, vector in zip(dense, vectors):
-        row[list(vector)] = list(vector.values())
-    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    for i in range(0, 700, 50):
-        cosine = dense @ dense[i]
-        (near,) = toxicity.nearest(index.cosines(flat([vectors[i]])), 9, np.zeros(1))
-        assert [-s for s, _ in near] == pytest.approx(sorted(cosine, reverse=True)[:9])
+    dense = draw.random((700, 30)) * (draw.random((700, 30)) < 0.2)
+    dense[350:, :15] = dense[:350, 15:] = 0  # two kinds of texts
+    dense[11] = dense[10]
+    owner, term = np.nonzero(dense)
+    vectors = toxicity.Vectors(700, owner, term, dense[owner, term])
+    index, places = toxicity.Index(vectors, 30, in_block), np.arange(0, 700, 10)
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
+    cosines, examples = index.nearest(vectors.rows(places), 9, places)
+    for place, found, near in zip(places, cosines, examples):
+        cosine = (dense @ dense[place]).round(9)
+        cosine[place] = -1
+        order = np.lexsort((np.arange(700), -cosine))[:9]
+        assert found == pytest.approx(cosine[order], abs=1e-8)
+        assert near[found > 0].tolist() == order[found > 0].tolist()
+
+
+def test_blocks_that_cannot_be_nearer_are_skipped(monkeypatch):
+    vectors = toxicity.Vectors(40, np.arange(40), np.arange(40) // 20, np.ones(40))
+    index, scored = toxicity.Index(vectors, 2, 20), []
+    cosines = toxicity.Block.cosines
+    monkeypatch.setattr(toxicity.Block, "cosines", lambda block, queries: scored.append(queries.size) or cosines(block, queries))
+    index.nearest(vectors.rows(np.arange(3)), 5)
+    assert scored == [3]
 
 
 def test_rates_reach_the_targets(spark):
