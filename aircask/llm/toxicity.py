@@ -171,16 +171,21 @@ def calibrated(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 class Voter:
-    """The index of the labelled examples, their labels, and the weights of their terms."""
+    """The labelled examples as counts of terms, in small types, as every executor gets a copy. `ready` makes the index."""
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, terms: np.ndarray, weights: np.ndarray):
-        self.ids, self.toxic, self.terms, self.weights = ids, toxic, terms, weights
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, known: np.ndarray, weights: np.ndarray, sizes: np.ndarray, term: np.ndarray, n: np.ndarray):
+        self.ids, self.toxic, self.known, self.weights = ids, toxic.astype(np.int8), known, weights.astype(np.float32)
+        self.sizes, self.term, self.n = sizes.astype(np.int32), term.astype(np.int32), n.astype(np.int32)
         self.prior, self.k = float(toxic.mean()), max(1, len(ids) // VOTING)
-        self.curve: tuple[float, float] | None = None
 
     def vectors(self, size: int, owner: np.ndarray, term: np.ndarray, n: np.ndarray) -> Vectors:
         return Vectors(size, owner, term, (1 + np.log(n)) * self.weights[term])
 
+    def ready(self) -> Voter:
+        self.examples = self.vectors(len(self.ids), np.repeat(np.arange(len(self.ids)), self.sizes), self.term, self.n)
+        self.index = Index(self.examples, len(self.known))
+        return self
+
     def vote(self, queries: Vectors, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(votes, cosines, examples): the toxic share of each query's nearest examples, weighted by cosine."""
         cosines, examples = self.index.nearest(queries, self.k, own)
@@ -228,30 +233,27 @@ def _document_frequencies(docs: DataFrame, known: np.ndarray) -> np.ndarray:
     return frequencies
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Voter | None:
-    """Index labelled documents and calibrate their votes on each other; None if there are none."""
+def train(docs: DataFrame, labels: DataFrame) -> tuple[Shared, tuple[float, float]] | None:
+    """The labelled examples, and the curve that calibrates votes, learnt from their votes on each other; None if there are none."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "toxicity")
     examples = _examples(docs, labels, folder)
     if not examples.num_rows:
         return None
     entries = {name: examples[name].combine_chunks() for name in ("terms", "n")}
-    sizes = np.diff(entries["terms"].offsets.to_numpy())
     known, term = np.unique(entries["terms"].flatten().to_numpy(), return_inverse=True)
     weights = np.log(1 + docs.count() / _document_frequencies(docs, known))
-    voter = Voter(examples["doc_id"].to_numpy(), examples["toxic"].to_numpy(), known, weights)
-    vectors = voter.vectors(len(sizes), np.repeat(np.arange(len(sizes)), sizes), term, entries["n"].flatten().to_numpy())
-    voter.index = Index(vectors, len(known))
-    shared = Shared(spark, (voter, vectors))
+    toxic = examples["toxic"].to_numpy()
+    shared = Shared(spark, Voter(examples["doc_id"].to_numpy(), toxic, known, weights, np.diff(entries["terms"].offsets.to_numpy()),
+                                 term, entries["n"].flatten().to_numpy()))
 
     def run(batches):
-        voter, vectors = shared.value
+        voter = shared.value.ready()
         for (places,) in rows_of(batches, TEXTS_AT_ONCE):
             own = np.array(places)
-            yield pa.RecordBatch.from_pydict({"place": own, "vote": voter.vote(vectors.rows(own), own)[0]})
+            yield pa.RecordBatch.from_pydict({"place": own, "vote": voter.vote(voter.examples.rows(own), own)[0]})
 
-    votes = spark.range(len(sizes)).mapInArrow(run, "place long, vote double").toArrow()
-    voter.curve = calibrated(votes["vote"].to_numpy(), voter.toxic[votes["place"].to_numpy()])
-    return voter
+    votes = spark.range(len(toxic)).mapInArrow(run, "place long, vote double").toArrow()
+    return shared, calibrated(votes["vote"].to_numpy(), toxic[votes["place"].to_numpy()])
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, evidence: int = 5) -> DataFrame:
@@ -265,16 +267,16 @@ def toxicity(docs: DataFrame, labels: DataFrame, evidence: int = 5) -> DataFrame
     labels the score is 0. At most MOST_EXAMPLES labelled documents are used.
     Every row gives a row, with repeated or null ids too; other columns are ignored.
     """
-    shared = Shared(docs.sparkSession, train(docs, labels))
+    shared, curve = train(docs, labels) or (None, None)
 
     def run(batches):
-        voter = shared.value
-        terms = _Terms(voter.terms) if voter else None
+        voter = shared and shared.value.ready()
+        terms = voter and _Terms(voter.known)
         for ids, texts in rows_of(batches, TEXTS_AT_ONCE):
             scores, near = np.zeros(len(ids)), [[] for _ in ids]
             if voter:
                 votes, cosines, examples = voter.vote(voter.vectors(len(ids), *count_terms(texts, terms)))
-                scores = 1 / (1 + np.exp(-voter.curve[0] - voter.curve[1] * votes))
+                scores = 1 / (1 + np.exp(-curve[0] - curve[1] * votes))
                 near = [voter.ids[e[:evidence][c[:evidence] > 0]].tolist() for c, e in zip(cosines, examples)]
             yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "score": scores,
                                               "neighbours": pa.array(near, pa.list_(pa.int64()))})
