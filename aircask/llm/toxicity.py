@@ -27,11 +27,10 @@ MOST_EXAMPLES = 5000
 VOTING = 25
 # Terms are words and their first letters, for words that are longer.
 BEGINNINGS = (4, 6)
-IN_BLOCK = 500
-TEXTS_AT_ONCE = 64
+IN_BLOCK = 1000
+TEXTS_AT_ONCE = 256
 # Terms in more than this share of a block are multiplied as a dense matrix.
 COMMON = 1 / 16
-KEPT_WORDS = 500_000
 # A cosine and the number of its example share one integer, so that equal cosines are told apart the same way everywhere.
 COSINE_BITS, EXAMPLE_BITS = 40, 20
 
@@ -39,32 +38,46 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 
 class _Terms(dict):
-    """The numbers of each word's terms, -1 for none: their places among the known terms, or else their keys."""
+    """A number for each word met so far. `table` holds its terms: their places among the known terms, or else their keys; -1 for none."""
 
     def __init__(self, known: np.ndarray | None = None):
         super().__init__()
         self.places = None if known is None else dict(zip(known.tolist(), range(len(known))))
+        self.table = np.zeros((0, 1 + len(BEGINNINGS)), np.int64)
+        self.new: list[list[int]] = []
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> int:
         keys = [xxhash.xxh64_intdigest(t) >> 1 if t else -1 for t in (word, *(word[:k] + "-" if len(word) > k else "" for k in BEGINNINGS))]
-        found = self[word] = tuple(keys if self.places is None else [self.places.get(k, -1) for k in keys])
-        return found
+        self.new.append(keys if self.places is None else [self.places.get(k, -1) for k in keys])
+        number = self[word] = len(self)
+        return number
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """A row of terms for each word number."""
+        if self.new:
+            self.table, self.new = np.concatenate([self.table, np.array(self.new, np.int64)]), []
+        return self.table[words]
 
 
 def count_terms(texts: list[str | None], terms: _Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, term, n): how often each text has each term, ordered by text and term."""
-    if len(terms) > KEPT_WORDS:
-        terms.clear()
     words = [Counter(_WORDS.findall((t or "").lower())) for t in texts]
+    sizes = [len(w) for w in words]
+    term = terms.of(np.fromiter(map(terms.__getitem__, chain.from_iterable(words)), np.int64, sum(sizes))).ravel()
     each = 1 + len(BEGINNINGS)
-    term = np.array([terms[w] for w in chain.from_iterable(words)], np.int64).ravel()
-    n = np.repeat(np.fromiter(chain.from_iterable(w.values() for w in words), np.int64), each)
-    owner = np.repeat(np.arange(len(texts)), [len(w) * each for w in words])
-    kept = np.flatnonzero(term >= 0)
-    kept = kept[np.lexsort((term[kept], owner[kept]))]
-    owner, term = owner[kept], term[kept]
-    new = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(term, prepend=-1))
-    return owner[new], term[new], np.add.reduceat(n[kept], new) if len(new) else n[:0]
+    n = np.repeat(np.fromiter(chain.from_iterable(w.values() for w in words), np.int64, sum(sizes)), each)
+    owner = np.repeat(np.arange(len(texts)), np.array(sizes, np.int64) * each)
+    kept = term >= 0
+    term, n, owner, keys = term[kept], n[kept], owner[kept], None
+    if terms.places is None:  # keys are too long to share a number with their text
+        keys, term = np.unique(term, return_inverse=True)
+    span = int(term.max(initial=0)) + 1
+    both = owner * span + term
+    order = np.argsort(both)
+    both = both[order]
+    new = np.flatnonzero(np.diff(both, prepend=-1))
+    owner, term = np.divmod(both[new], span)
+    return owner, term if keys is None else keys[term], np.add.reduceat(n[order], new) if len(new) else n[:0]
 
 
 class Vectors:
@@ -97,7 +110,9 @@ class Block:
         term, owner, weight = examples.term[order], examples.owner[order], examples.weight[order]
         self.size, counts = examples.size, np.bincount(term, minlength=n_terms)
         self.highest = np.zeros(n_terms, np.float32)
-        np.maximum.at(self.highest, term, np.nextafter(weight.astype(np.float32), np.float32(2)))
+        first = np.flatnonzero(np.diff(term, prepend=-1))
+        if len(first):
+            self.highest[term[first]] = np.nextafter(np.maximum.reduceat(weight, first).astype(np.float32), np.float32(2))
         common = np.flatnonzero(counts > COMMON * self.size)
         self.column = np.full(n_terms, -1, np.int32)
         self.column[common] = np.arange(len(common))
@@ -127,15 +142,21 @@ class Block:
 
 
 class Index:
-    """All examples in blocks. Those with the same leading term, thus mostly of one language, lie together."""
+    """All examples in blocks. Those with the same most common term, thus mostly of one language, lie together by length.
+
+    The few terms of short texts weigh much, so blocks of longer ones have lower bounds without them.
+    """
 
     def __init__(self, examples: Vectors, n_terms: int, in_block: int = IN_BLOCK):
         self.size = examples.size
-        heaviest = np.lexsort((examples.term, -examples.weight, examples.owner))
-        first = heaviest[np.flatnonzero(np.diff(examples.owner, prepend=-1))]
+        # Terms ranked from the most to the least common.
+        rank = np.empty(n_terms, np.int64)
+        rank[np.argsort(-np.bincount(examples.term, minlength=n_terms), kind="stable")] = np.arange(n_terms)
+        first = np.flatnonzero(np.diff(examples.owner, prepend=-1))
         leading = np.full(examples.size, -1)
-        leading[examples.owner[first]] = examples.term[first]
-        order = np.argsort(leading, kind="stable")
+        if len(first):
+            leading[examples.owner[first]] = np.minimum.reduceat(rank[examples.term], first)
+        order = np.lexsort((np.bincount(examples.owner, minlength=examples.size), leading))
         self.blocks = [(part, Block(examples.rows(part), n_terms)) for part in np.split(order, range(in_block, len(order), in_block))]
 
     def nearest(self, queries: Vectors, k: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
