@@ -11,6 +11,17 @@ from collections.abc import Callable
 import regex
 
 
+# Letters and numbers that came into Unicode after the version that tokenizer files are used with, as hexadecimal code points.
+# There they count as neither.
+LATER = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF
+18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+3D000-3FC3F
+"""
+
+
 def tokenizer_json(folder: str | None, name: str) -> str:
     """The text of a tokenizer file in `folder`, which defaults to the folder that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -37,11 +48,14 @@ def word_cutter(pattern: str) -> Callable[[str], list[str]]:
     classes = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
     latin = {k: "".join(re.escape(chr(c)) for c in range(256) if regex.match(v, chr(c))) for k, v in classes.items()}
     short, full = re.compile(pattern.format(**latin)), regex.compile(pattern.format(**classes))
+    later = re.compile("[" + "".join("-".join(chr(int(c, 16)) for c in span.split("-")) for span in LATER.split()) + "]")
 
     def words(text: str) -> list[str]:
         try:
             text.encode("latin-1")
         except UnicodeEncodeError:
+            if later.search(text):  # cut as if a character without any class stood there
+                return [text[slice(*word.span())] for word in full.finditer(later.sub("\uffff", text))]
             return full.findall(text)
         return short.findall(text)
 

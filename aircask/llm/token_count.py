@@ -13,11 +13,18 @@ from aircask.llm.bpe import Vocabulary, word_cutter
 # How the lower-case word vocabulary cuts normalised text into words; white space is dropped.
 WORDS = "'s|'t|'re|'ve|'m|'ll|'d|[{L}]+|[{N}]|[^{S}{L}{N}]+"
 KEPT_WORDS = 400_000
+# Recent capital letters, each with its small letter, that Python's own tables may lack.
+CAPITALS = ["\ua7cb\u0264", "\ua7cc\ua7cd", "\ua7da\ua7db", "\ua7dc\u019b"]
 
 
 def normalise(text: str) -> str:
     """Composed and lower-cased character by character, so that a final sigma is like any other."""
-    return text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+    if text.isascii():
+        return text.lower()
+    text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+    for capital, small in CAPITALS:
+        text = text.replace(capital, small)
+    return text.lower()
 
 
 class _Counts(dict):

@@ -86,6 +86,20 @@ def test_token_counts_equal_the_tokenizers_library(docs):
         assert count(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_all_characters_are_cut_as_the_tokenizers_library_cuts_them(name):
+    content = tokenizer_json(None, name)
+    library = Tokenizer.from_str(content)
+    texts = ["".join(f"a{c}1{c}({c} " for c in map(chr, range(start, start + 64))) for start in range(0, 0x40000, 64) if not 0xD800 <= start < 0xE000]
+    wanted = [w.ids for w in library.encode_batch(texts, add_special_tokens=False)]
+    if name.startswith("byte"):
+        assert [e.tolist() for e in token_codec.Codec(content).encode(texts)] == wanted
+    else:
+        count = token_count.token_counter(content)
+        different = [hex(ord(t[1])) for t, w in zip(texts, wanted) if count(t) != len(w)]
+        assert different == []
+
+
 @pytest.mark.parametrize("key_digits", [64, 1])
 def test_exact_duplicates_for_any_length_of_key(docs, key_digits):
     same = {}
