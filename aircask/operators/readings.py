@@ -6,6 +6,8 @@ of them make sense. Everything else keeps its place and gets a reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +30,17 @@ def _instant(written: Column) -> Column:
     return F.when(~written.startswith("0000"), F.timestamp_seconds(F.unix_timestamp(clock) - ahead))
 
 
-def check_readings(records: DataFrame) -> DataFrame:
+def number(written: Column) -> Column:
+    """The number that a text gives in plain digits, or null."""
+    return F.when(written.rlike(NUMBER), written.try_cast("double"))
+
+
+def check_readings(records: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Each record's typed columns, and in `reason` why it is no reading (null if it is one).
 
     Takes `fields` (array of text) and passes the other columns on. Header lines
-    are left out. A byte-order mark before the first field is ignored.
+    are left out. A byte-order mark before the first field is ignored. `more`
+    names further fields to keep, as text.
     """
     others = [c for c in records.columns if c != "fields"]
     first = F.get("fields", F.lit(0))
@@ -42,7 +50,7 @@ def check_readings(records: DataFrame) -> DataFrame:
         .where(F.col("fields") != F.array(*map(F.lit, COLUMNS))) \
         .select(*others, F.size("fields").alias("width"), *[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(COLUMNS)])
     typed = named.withColumn("measured_at", _instant(F.col("datetime"))) \
-        .withColumn("number", F.when(F.col("value").rlike(NUMBER), F.col("value").try_cast("double")))
+        .withColumn("number", number(F.col("value")))
     reason = (
         F.when(F.col("width") != len(COLUMNS), "not nine fields")
         .when(~F.col("location_id").rlike(DIGITS), "location is no number")
@@ -55,15 +63,15 @@ def check_readings(records: DataFrame) -> DataFrame:
         *others, "location_id", "sensor_id", "measured_at",
         F.substring("datetime", 1, 10).try_cast("date").alias("local_date"),
         F.substring("datetime", 12, 2).try_cast("int").alias("local_hour"),
-        "parameter", "units", F.col("number").alias("value"), reason.alias("reason"))
+        "parameter", "units", F.col("number").alias("value"), *more, reason.alias("reason"))
 
 
-def last_readings(readings: DataFrame, *order: str) -> DataFrame:
-    """One reading per sensor and instant: the last by `order`."""
-    rest = [c for c in READING if c not in ("sensor_id", "measured_at")]
+def last_readings(readings: DataFrame, *order: str, more: Sequence[str] = ()) -> DataFrame:
+    """One reading per sensor and instant: the last by `order`, with the further columns `more`."""
+    rest = [c for c in [*READING, *more] if c not in ("sensor_id", "measured_at")]
     return readings.groupBy("sensor_id", "measured_at") \
         .agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("last")) \
-        .select("sensor_id", "measured_at", "last.*").select(READING)
+        .select("sensor_id", "measured_at", "last.*").select(*READING, *more)
 
 
 def daily_summary(readings: DataFrame) -> DataFrame:
