@@ -24,6 +24,10 @@ QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)\z'
 # Unicode categories Cc, Cf, Cs, Co, Cn, Zl, Zp and Zs, except the ASCII space and
 # the tab, LF and CR, which have their own short escapes.
 NON_PRINTABLE = r"[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}\p{Zs}&&[^ \t\n\r]]"
+# One field of a list literal, in single or double quotes; a backslash escapes what follows it.
+LITERAL = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+# One escape within such a field, or the plain text up to the next one.
+ESCAPE_OR_TEXT = r"\\(?:x[0-9a-f]{2}|u[0-9a-f]{4}|U[0-9a-f]{8}|.)|[^\\]++"
 
 
 def split_lines(text: Column) -> Column:
@@ -89,6 +93,29 @@ def render_record(fields: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(fields, _render_field), ", "), F.lit("]"))
 
 
+def _unescape(piece: Column) -> Column:
+    """The text of one escape such as \\n or \\xa0; other text stays as it is."""
+    # A decoder drops the first byte-order mark, so that one in the text stays.
+    code = F.concat(F.lit("0000FEFF"), F.lpad(F.substring(piece, F.lit(3), F.length(piece)), 8, "0"))
+    return (
+        F.when(~piece.startswith("\\"), piece)
+        .when(F.length(piece) > 2, F.decode(F.unhex(code), "UTF-32"))
+        .when(piece == "\\t", "\t").when(piece == "\\n", "\n").when(piece == "\\r", "\r")
+        .otherwise(F.substring(piece, 2, 1))
+    )
+
+
+def parse_record(payload: Column) -> Column:
+    """The text fields of a list literal, as `render_record` took them; no fields if it is none."""
+    def field(literal: Column) -> Column:
+        body = F.substring(literal, F.lit(2), F.length(literal) - 2)
+        pieces = F.regexp_extract_all(body, F.lit(ESCAPE_OR_TEXT), 0)
+        return F.when(body.contains("\\"), F.array_join(F.transform(pieces, _unescape), "")).otherwise(body)
+
+    fields = F.transform(F.regexp_extract_all(payload, F.lit(LITERAL), 0), field)
+    return F.when(payload.startswith("[") & payload.endswith("]"), fields).otherwise(F.array().cast("array<string>"))
+
+
 def is_utf8(data: Column) -> Column:
     """True when the bytes are well-formed UTF-8 (no overlongs, surrogates or > U+10FFFF)."""
     return F.is_valid_utf8(data.cast("string"))

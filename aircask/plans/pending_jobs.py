@@ -126,6 +126,12 @@ def pending_replay(spark: SparkSession, tables: str) -> DataFrame:
     return _replay(R.snapshot(_deliveries(spark, tables)), run_dir(spark, "pending_replay"), 0)
 
 
+def replay_to_feed(spark: SparkSession, tables: str, folder: str) -> str:
+    """Replay the snapshot once and return the folder of its text feed."""
+    _replay(R.snapshot(_deliveries(spark, tables)), folder, 0)
+    return f"{folder}/sink"
+
+
 def replay_unretired(deliveries: DataFrame, ledger: DataFrame, folder: str) -> DataFrame:
     """Replay the snapshot without the deliveries that `ledger` marks as processed.
 

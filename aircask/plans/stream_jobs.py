@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircask.plans.pending_jobs import replay_to_feed
 from aircask.session import run_dir
 from aircask.sources.readers import read_table
 from aircask.streaming import drain as D
 from aircask.streaming.arrivals import ArrivingRows, table_stream
+from aircask.streaming.feed import feed_readings
 from aircask.streaming.hourly import keep_hours
 from aircask.streaming.landing import StreamLanding
 
@@ -56,3 +58,9 @@ def archive_stream_land(spark: SparkSession, tables: str) -> DataFrame:
 def hourly_air_quality_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly means per location and pollutant, kept current while files arrive."""
     return keep_hours(_arriving(spark, tables, "pending_files"), run_dir(spark, "hourly_air_quality"))
+
+
+def feed_readings_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed readings, taken from the text feed that a replay of the pending folder sends."""
+    folder = run_dir(spark, "feed_readings")
+    return feed_readings(spark, replay_to_feed(spark, tables, f"{folder}/replay"), f"{folder}/out").drop("local_hour")
