@@ -21,7 +21,7 @@ class Linear:
     def posteriors(self, features: np.ndarray) -> np.ndarray:
         """The probability of each class (columns) for each row of features."""
         logits = features @ self.weights.T + self.intercepts
-        shares = np.exp(logits - logits.max(axis=1, keepdims=True))
+        shares = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
         return shares / shares.sum(axis=1, keepdims=True)
 
 

@@ -11,8 +11,9 @@ from aircask.llm.batches import Shared, map_rows
 from aircask.session import materialize, run_dir
 
 MOST_EXAMPLES = 5_000
-STEPS = 60
 CLOSE = 1e-6
+# The fit ends once so many steps haven't halved what is missing.
+PATIENCE = 20
 WIDTH = 256
 
 
@@ -59,7 +60,7 @@ def _rate(moves: list[np.ndarray], posteriors: Column) -> Column:
     return F.aggregate(steps, rate, lambda r, move: F.greatest(F.lit(0.0), r + along(move)))
 
 
-def fit_rates(memberships: DataFrame, targets: list[float], steps: int = STEPS) -> DataFrame:
+def fit_rates(memberships: DataFrame, targets: list[float]) -> DataFrame:
     """Adds `rate` to `memberships(n_tokens, posteriors, ...)`, so that domains get `targets` as shares of all tokens.
 
     This is projected gradient descent on the squared gap between expected and
@@ -67,8 +68,11 @@ def fit_rates(memberships: DataFrame, targets: list[float], steps: int = STEPS)
     The gap is measured in units that make a step of 1 safe. A step needs only
     the domains' totals, which one aggregation gives, and each document can
     work out its rate from the steps so far. The total number of tokens stays.
-    If no rates reach the targets, the rates come as near as they can.
+    If no rates reach the targets, the rates come as near as they can. Without
+    targets all rates are 1.
     """
+    if not targets:
+        return memberships.withColumn("rate", F.lit(1.0))
     size = range(len(targets))
     member = [F.col("posteriors")[i] for i in size]
     sums = memberships.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)),
@@ -78,10 +82,12 @@ def fit_rates(memberships: DataFrame, targets: list[float], steps: int = STEPS)
     wanted = tokens * np.array(targets, float) / sum(targets)
     inverse = np.linalg.pinv(gram, rcond=1e-9)
     moves: list[np.ndarray] = []
-    while tokens and len(moves) < steps:
+    gaps: list[float] = []
+    while tokens:
         rated = memberships.withColumn("rate", _rate(moves, F.col("posteriors")))
         found = np.array(rated.agg(*[F.sum(F.col("rate") * F.col("n_tokens") * m) for m in member]).first(), float)
-        if np.abs(found - wanted).max() <= CLOSE * tokens:
+        gaps.append(np.abs(found - wanted).max())
+        if gaps[-1] <= CLOSE * tokens or len(gaps) > PATIENCE and gaps[-1] > gaps[-1 - PATIENCE] / 2:
             break
         moves.append(inverse @ (wanted - found))
     return memberships.withColumn("rate", _rate(moves, F.col("posteriors")))

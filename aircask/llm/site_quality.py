@@ -49,15 +49,19 @@ def _shrunk(prior: Column, spread: float) -> Column:
     return (F.col("good") + spread * prior) / (F.col("n") + spread)
 
 
-def _strength(groups: DataFrame, mean: float) -> float:
-    """How many documents a prior is worth: large if groups differ no more than chance makes them differ."""
-    chance = mean * (1 - mean)
-    share_, n = F.col("good") / F.col("n"), F.col("n")
-    found = groups.agg(F.sum(n * (share_ - mean) ** 2), F.sum(n), F.count("*")).first()
-    if not found[1] or chance <= 0:
+def _strength(groups: DataFrame) -> float:
+    """How many documents a prior is worth: large if groups differ no more than chance makes them differ.
+
+    Each group (good, n) is compared with the mean of what it is part of, `all_good` of `all_n` documents.
+    """
+    n, mean = F.col("n"), F.col("all_good") / F.col("all_n")
+    # A group takes part in that mean, which brings the two closer together.
+    free, chance = 1 - n / F.col("all_n"), mean * (1 - mean)
+    found = groups.agg(F.sum(n * (F.col("good") / n - mean) ** 2), F.sum(chance * free), F.sum(n * free),
+                       F.sum(n * chance) / F.sum(n)).first()
+    if not found[2] or found[0] <= found[1]:
         return 1e6
-    between = (found[0] - found[2] * chance) / found[1]
-    return float(np.clip(chance / between - 1 if between > 0 else 1e6, 1, 1e6))
+    return float(np.clip(found[3] * found[2] / (found[0] - found[1]) - 1, 1, 1e6))
 
 
 def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, most: int = MOST_EXAMPLES) -> DataFrame:
@@ -97,12 +101,12 @@ def site_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
                         f"{folder}/paths")
     hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     good, n = paths.agg(F.sum("good"), F.sum("n")).first()
-    mean = good / n if n else 0.5
-    host_means = hosts.select(F.col("host").alias("of_host"), _shrunk(F.lit(mean), _strength(hosts, mean))
-                              .alias("host_quality"))
-    site = _shrunk(F.col("host_quality"), _strength(paths, mean))
-    sites = paths.join(host_means, F.col("host").eqNullSafe(F.col("of_host"))) \
-        .select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), site.alias("site_quality"))
+    host_strength = _strength(hosts.withColumn("all_good", F.lit(good)).withColumn("all_n", F.lit(n)))
+    of_hosts = hosts.select(F.col("host").alias("of_host"), F.col("good").alias("all_good"), F.col("n").alias("all_n"),
+                            _shrunk(F.lit(good / n if n else 0.5), host_strength).alias("host_quality"))
+    placed = paths.join(of_hosts, F.col("host").eqNullSafe(F.col("of_host")))
+    sites = placed.select("of_host", F.col("path").alias("of_path"),
+                          _shrunk(F.col("host_quality"), _strength(placed)).alias("site_quality"))
     log_odds = F.col("evidence") + F.log(F.col("site_quality") / (1 - F.col("site_quality")))
     return judged.join(sites, F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path"))) \
         .select("doc_id", "host", "path", "evidence", "site_quality", (1 / (1 + F.exp(-log_odds))).alias("quality")) \

@@ -14,6 +14,9 @@ from aircask.session import materialize, run_dir
 SCALE = 64
 QUERIES_IN_BLOCK = 512
 VECTORS_IN_BLOCK = 4096
+# Vector blocks that one task holds, and the number of tasks that small tables are spread over.
+BLOCKS_IN_PART = 64
+PARTS = 24
 
 
 def quantised(vectors: DataFrame) -> DataFrame:
@@ -93,17 +96,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Queries and vectors are packed into blocks. Every pair of blocks is scored
     on its own and keeps k results a query; the kept ones are merged at the end.
+    Vector blocks are sent once, to parts of bounded size, and the queries, of
+    which there are fewer, to each part.
     """
     folder = run_dir(vectors.sparkSession, "topk")
     asked = materialize(_blocks(quantised(queries), QUERIES_IN_BLOCK, "query"), f"{folder}/queries")
     held = materialize(_blocks(quantised(vectors), VECTORS_IN_BLOCK, "vector"), f"{folder}/vectors")
     n_asked, n_held = asked.count(), held.count()
-    # Each block meets each other block once: both sides carry the pair's numbers, and the pairs spread over all tasks.
-    last_asked, last_held = asked.agg(F.max("query")).first()[0] or 0, held.agg(F.max("vector")).first()[0] or 0
-    left = asked.withColumn("vector", F.explode(F.sequence(F.lit(0), F.lit(last_held))))
-    right = held.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(last_asked))))
+    parts = max(math.ceil(n_held / BLOCKS_IN_PART), min(n_held, PARTS))
     if not n_asked or not n_held:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    left = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    right = held.withColumn("part", F.col("vector") % parts)
 
     def run(batches):
         for batch in batches:
@@ -119,7 +123,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     columns = [f"{side}_{part}" for side in ("query", "vector") for part in ("ids", "sizes", "weights")]
     # Packed blocks look small to the optimiser, but neither side has a size bound, so none is broadcast.
-    found = left.join(right.hint("merge"), ["query", "vector"]).select(*columns) \
+    found = left.join(right.hint("merge"), "part").select(*columns) \
         .mapInArrow(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
