@@ -1,7 +1,10 @@
 """A corpus ready for training: cleaned, deduplicated, mixed and encoded.
 
 Each stage works on all documents that the one before kept, and its result is
-written before the next stage reads it.
+written before the next stage reads it. Documents are told apart by doc_id:
+rows that share one are kept or dropped together, and rows without one stay
+until the end. Null texts count as empty, and columns other than those of
+documents are left out.
 
     spark-submit --py-files aircask.zip corpus_pipeline.py TABLES OUT
 """
