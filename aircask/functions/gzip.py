@@ -57,8 +57,8 @@ DECODED_FIELDS = [
     ("error", pa.string(), T.StringType()),
     ("bad_offset", pa.int64(), T.LongType()),
 ]
-# Decoded text emitted per Arrow batch; keeps 32-bit string offsets far from overflow.
-MAX_BATCH_TEXT_BYTES = 64 << 20
+# Decoded bytes that are put together in one Arrow batch. A worker holds a few times as much, whatever its input.
+MAX_BATCH_BYTES = 4 << 20
 
 
 def _decode_one(blob: bytes | None, compressed: bool) -> tuple:
@@ -112,7 +112,7 @@ def decode_content(df: DataFrame, content: str = "content", gzipped: str | None
                     row = row[:2] + (None,) + row[3:]
                 rows.append(row)
                 size += row[1] or 0
-                if size >= MAX_BATCH_TEXT_BYTES:
+                if size >= MAX_BATCH_BYTES:
                     yield emit(batch, lo, i + 1, rows)
                     lo, rows, size = i + 1, [], 0
             if rows or batch.num_rows == 0:
@@ -121,39 +121,30 @@ def decode_content(df: DataFrame, content: str = "content", gzipped: str | None
     return source.mapInArrow(run, out_schema)
 
 
-def gunzip_content(df: DataFrame, content: str = "content", gzipped: str = "gzipped",
-                   keep: list[str] | None = None) -> DataFrame:
+def gunzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decompress `content` where `gzipped` is true, keeping other rows' bytes as they are.
 
-    Adds data (the bytes to land, null on failure) and error; drops `content`.
+    The other columns pass through. `error` says why a row has no content; `gzipped`
+    is dropped. Rows come out a few at a time, so that few files are ever held decompressed.
     """
-    keep = list(keep or [c for c in df.columns if c not in (content, gzipped)])
-    source = df.select(*keep, F.col(content).alias("__content"), F.col(gzipped).alias("__gz"))
-    out_schema = T.StructType(
-        [source.schema[name] for name in keep]
-        + [T.StructField("data", T.BinaryType()), T.StructField("error", T.StringType())]
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blobs = batch.column("__content")
-            flags = batch.column("__gz")
-            for lo in range(0, max(batch.num_rows, 1), 64):
-                hi = min(lo + 64, batch.num_rows)
-                data, errors = [], []
-                for i in range(lo, hi):
-                    blob = blobs[i].as_py()
-                    if blob is not None and flags[i].as_py():
-                        try:
-                            blob = gunzip(blob)
-                        except ValueError as exc:
-                            data.append(None)
-                            errors.append(str(exc))
-                            continue
-                    data.append(blob)
-                    errors.append(None if blob is not None else "no content")
-                cols = [batch.column(name).slice(lo, hi - lo) for name in keep]
-                cols += [pa.array(data, pa.binary()), pa.array(errors, pa.string())]
-                yield pa.RecordBatch.from_arrays(cols, names=keep + ["data", "error"])
-
-    return source.mapInArrow(run, out_schema)
+    for batch in batches:
+        flags = batch.column("gzipped")
+        others = [c for c in batch.schema.names if c not in ("content", "gzipped")]
+        lo, data, errors, size = 0, [], [], 0
+        for i, blob in enumerate(batch.column("content")):
+            blob, error = blob.as_py(), None
+            if blob is None:
+                error = "no content"
+            elif flags[i].as_py():
+                try:
+                    blob = gunzip(blob)
+                except ValueError as exc:
+                    blob, error = None, str(exc)
+            data.append(blob)
+            errors.append(error)
+            size += len(blob or b"")
+            if size >= MAX_BATCH_BYTES or i + 1 == batch.num_rows:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(c).slice(lo, len(data)) for c in others] + [pa.array(data, pa.binary()), pa.array(errors, pa.string())],
+                    names=[*others, "content", "error"])
+                lo, data, errors, size = i + 1, [], [], 0

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircask.functions.gzip import decode_content, gunzip_content
+from aircask.functions.gzip import decode_content, gunzip_batches
 from aircask.functions.text import base_name, render_record
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
@@ -65,12 +65,11 @@ def land(objects: DataFrame, landing: str) -> DataFrame:
     """Fetch, decompress and write each object; returns the landing log rows.
 
     Names ending in '.csv.gz' are decompressed (all members); other names land
-    byte for byte. An object that fails to decompress is not written.
+    byte for byte. An object that fails to decompress is not written. Each file is
+    decompressed by the task that writes it.
     """
     fetched = A.fetch(objects).withColumn("gzipped", base_name(F.col("key")).endswith(".csv.gz"))
-    unzipped = gunzip_content(fetched.select("file_name", "key", "content", "gzipped"),
-                              keep=["file_name", "key"])
-    status = write_named_files(unzipped, landing, content="data", keep=["key", "error"])
+    status = write_named_files(fetched.drop("length"), landing, keep=["key"], unpack=gunzip_batches)
     return status.select(
         "file_name",
         "key",

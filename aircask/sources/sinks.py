@@ -10,7 +10,7 @@ name with the same bytes.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,18 +30,24 @@ def filesystem(folder: str):
 
 
 def write_named_files(df: DataFrame, folder: str, name: str = "file_name",
-                      content: str = "content", keep: list[str] | None = None) -> DataFrame:
+                      content: str = "content", keep: list[str] | None = None,
+                      unpack: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None) -> DataFrame:
     """Write each row's `content` as the file `<folder>/<name>`; lazy.
 
     Returns a frame of (keep..., name, n_bytes written) that performs the writes
     when it is evaluated; rows with null content are not written. A storage error
     fails the task, so that Spark tries it again.
     Names must be unique per call: one flat folder holds one file per name.
+
+    `unpack` turns all of `df`'s columns into the bytes to write and a text column
+    `error`, which is returned too. It runs in the task that writes, so unpacked
+    bytes go straight to their file.
     """
     keep = [c for c in (keep or []) if c != name]
-    source = df.select(*keep, name, content)
+    source = df if unpack else df.select(*keep, name, content)
     out_schema = T.StructType(
         [source.schema[c] for c in keep]
+        + ([T.StructField("error", T.StringType())] if unpack else [])
         + [
             T.StructField(name, T.StringType()),
             T.StructField("n_bytes", T.LongType()),
@@ -51,7 +57,8 @@ def write_named_files(df: DataFrame, folder: str, name: str = "file_name",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = filesystem(folder)
         store.create_dir(base, recursive=True)
-        for batch in batches:
+        passed = keep + (["error"] if unpack else [])
+        for batch in unpack(batches) if unpack else batches:
             names = batch.column(name).to_pylist()
             blobs = batch.column(content)
             written = []
@@ -67,9 +74,9 @@ def write_named_files(df: DataFrame, folder: str, name: str = "file_name",
                 store.move(tmp, final)
                 written.append(len(blob))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in keep]
+                [batch.column(c) for c in passed]
                 + [pa.array(names, pa.string()), pa.array(written, pa.int64())],
-                names=keep + [name, "n_bytes"],
+                names=passed + [name, "n_bytes"],
             )
 
     return source.mapInArrow(run, out_schema)
