@@ -1,16 +1,14 @@
 """Archive sources: a parquet table of objects, or an object store / file system root.
 
 Both answer `objects(prefixes)`, the objects under the given partition prefixes,
-and `only(wanted)`, the objects with the given keys. No other object is
-read, however many prefixes or keys there are. The table source turns them into
-ranges of keys that are pushed into the parquet scan; the store source lists
-and reads only the named folders or files.
+and `only(wanted)`, the objects with the given keys. The table source turns them
+into ranges of keys that are pushed into one parquet scan, however many prefixes
+or keys there are; the store source lists and reads only the named folders or files.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from aircask.functions.text import key_partition_prefixes
 from aircask.session import materialize, run_dir
 from aircask.sources.readers import archive_from_store, archive_objects_at
 
-# Terms in the predicate of one scan. More terms take several scans.
+# Terms in the predicate of a scan.
 MOST_TERMS = 500
 
 
@@ -54,20 +52,31 @@ def key_ranges(keys: DataFrame, wanted: DataFrame) -> list[tuple[str, str]]:
 
 
 def _any_of(frame: DataFrame, terms: list[F.Column]) -> DataFrame:
-    """The rows that meet one of the terms, which exclude each other, with at most MOST_TERMS terms in each scan."""
-    def either(some: list[F.Column]) -> F.Column:
-        while len(some) > 1:  # a balanced tree keeps the expression shallow
-            some = [some[i] | some[i + 1] if i + 1 < len(some) else some[i] for i in range(0, len(some), 2)]
-        return some[0]
-
-    scans = [frame.where(either(terms[i:i + MOST_TERMS])) for i in range(0, len(terms), MOST_TERMS)]
-    return reduce(DataFrame.unionAll, scans) if scans else frame.where(F.lit(False))
+    """The rows that meet one of the terms."""
+    while len(terms) > 1:  # a balanced tree keeps the expression shallow
+        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return frame.where(terms[0] if terms else F.lit(False))
 
 
 def _in_ranges(frame: DataFrame, ranges: list[tuple[str, str]]) -> DataFrame:
     return _any_of(frame, [F.col("key").between(*r) if r[0] != r[1] else F.col("key") == r[0] for r in ranges])
 
 
+def _with_keys(frame: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of `frame` that have the keys in `wanted`, read in one scan.
+
+    Few keys make exact ranges. Many are put into ranges that may hold other keys
+    too, and a join takes those out.
+    """
+    wanted = materialize(wanted.select("key").distinct(), f"{run_dir(frame.sparkSession, 'wanted-keys')}/keys")
+    if wanted.count() <= MOST_TERMS:
+        return _in_ranges(frame, key_ranges(frame, wanted))
+    ends = wanted.repartitionByRange(100, "key").groupBy(F.spark_partition_id().alias("slice")) \
+        .agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    return _in_ranges(frame, [(r["first"], r["last"]) for r in ends.collect()]) \
+        .join(wanted, "key", "left_semi").select(*frame.columns)
+
+
 @dataclass
 class ArchiveTable:
     """Objects held in a table with columns key, last_modified, size, etag, content."""
@@ -79,13 +88,12 @@ class ArchiveTable:
             return self.frame
         if len(prefixes) <= MOST_TERMS:
             return _any_of(self.frame, [F.col("key").startswith(p) for p in sorted(set(prefixes))])
-        # Neighbouring partitions share a range, so that few scans are needed.
         keys, asked = self.frame.select("key"), self.frame.sparkSession.createDataFrame([(p,) for p in set(prefixes)], "prefix string")
         under = keys.select("key", F.explode(key_partition_prefixes(F.col("key"))).alias("prefix")).join(asked, "prefix")
-        return _in_ranges(self.frame, key_ranges(keys, under))
+        return _with_keys(self.frame, under)
 
     def only(self, wanted: DataFrame) -> DataFrame:
-        return _in_ranges(self.frame, key_ranges(self.frame, wanted))
+        return _with_keys(self.frame, wanted)
 
 
 @dataclass
