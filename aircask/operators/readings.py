@@ -67,9 +67,13 @@ def check_readings(records: DataFrame, more: Sequence[str] = ()) -> DataFrame:
 
 
 def last_readings(readings: DataFrame, *order: str, more: Sequence[str] = ()) -> DataFrame:
-    """One reading per sensor and instant: the last by `order`, with the further columns `more`."""
+    """One reading per sensor and instant: the last by `order`, with the further columns `more`.
+
+    Readings are dealt out first, as there is little to sum up before that and each
+    reading task would have to sort all that it read.
+    """
     rest = [c for c in [*READING, *more] if c not in ("sensor_id", "measured_at")]
-    return readings.groupBy("sensor_id", "measured_at") \
+    return readings.repartition("sensor_id", "measured_at").groupBy("sensor_id", "measured_at") \
         .agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("last")) \
         .select("sensor_id", "measured_at", "last.*").select(*READING, *more)
 
