@@ -2,8 +2,8 @@
 
 The sequence number is built in two levels so that no record-level window
 ever runs: a distributed running total over one row per file gives each file
-its offset, and a record's position inside its file's array (computed on the
-file's own row) is added to it.
+its offset, and a record's position inside its file (known since the file was
+parsed) is added to it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aircask.functions.text import n_items
 from aircask.session import materialize
 
 
@@ -37,21 +36,29 @@ def file_offsets(counts: DataFrame, work_path: str, name: str = "file_name", n:
         name, (F.col("base") + F.coalesce(F.sum(n).over(within), F.lit(0))).cast("bigint").alias("offset"))
 
 
+def item_rows(files: DataFrame, items: str, *keep: str) -> DataFrame:
+    """One row per item of each file's array: the columns `keep`, pos (from 0) and item.
+
+    A file without items has one row, whose pos is null. Written like this, readers
+    hold a batch of items and not one of whole files.
+    """
+    return files.select(*keep, F.posexplode_outer(items).alias("pos", "item"))
+
+
 def number_items(files: DataFrame, items: str, work_path: str, name: str = "file_name",
                  stored: bool = False) -> DataFrame:
     """Explode `items` (an array per file row) with a gapless seq in (name, position) order.
 
-    The file rows are first written under `work_path` as parquet, so the
-    per-file counts are read from a narrow column and the upstream work
-    (decoding, parsing) is not repeated for the second pass. `stored` says
-    `files` is already such a written table, so it is read as it is.
+    The items are first written under `work_path` as parquet, so they are counted
+    per file from a narrow column and the upstream work (decoding, parsing) is
+    not repeated for the second pass. `stored` says that `files` is already such a
+    written table, made by `item_rows`.
     """
-    base = files.select(name, items) if stored else materialize(files.select(name, items), f"{work_path}/files")
-    counts = base.select(name, n_items(F.col(items)).alias("n"))
+    base = files if stored else materialize(item_rows(files, items, name), f"{work_path}/items")
+    counts = base.groupBy(name).agg(F.count("pos").alias("n"))
     offsets = materialize(file_offsets(counts, f"{work_path}/counts", name), f"{work_path}/offsets")
-    return base.join(offsets, name, "inner").select(
-        name, "offset", F.posexplode_outer(items).alias("pos", "item")
-    ).where(F.col("pos").isNotNull()).select((F.col("offset") + F.col("pos") + 1).alias("seq"), name, "item")
+    return base.where(F.col("pos").isNotNull()).join(offsets, name, "inner").select(
+        (F.col("offset") + F.col("pos") + 1).alias("seq"), name, "item")
 
 
 def ordered_records(files: DataFrame, work_path: str, stored: bool = False) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircask.operators import readings as Q
-from aircask.operators import records as R
 from aircask.operators import sensors as S
 from aircask.operators.air_index import air_index
-from aircask.plans.ingest import requested_files
+from aircask.plans.ingest import requested_records
 from aircask.session import materialize, run_dir
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
@@ -20,9 +19,10 @@ from aircask.sources.readers import read_table
 def _readings(spark: SparkSession, tables: str, more: Sequence[str] = ()) -> DataFrame:
     """The readings table of the requested archive files, with the fields `more`; rejected records are written beside it."""
     folder = run_dir(spark, "readings")
-    files = requested_files(spark, read_table(spark, tables, "site_manifest"),
-                            ArchiveTable(read_table(spark, tables, "archive_objects")), folder)
-    checked = materialize(Q.check_readings(R.record_rows(files, "valid"), more), f"{folder}/checked")
+    records = requested_records(spark, read_table(spark, tables, "site_manifest"),
+                                ArchiveTable(read_table(spark, tables, "archive_objects")), folder)
+    checked = materialize(Q.check_readings(records.where("pos is not null").select("file_name", "item.line_no", "item.fields"), more),
+                          f"{folder}/checked")
     checked.where("reason is not null").select("file_name", "line_no", "reason").write.parquet(f"{folder}/quarantine")
     return materialize(Q.last_readings(checked.where("reason is null"), "file_name", "line_no", more=more), f"{folder}/readings")
 

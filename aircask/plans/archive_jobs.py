@@ -15,7 +15,7 @@ from aircask.functions.text import render_record
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
 from aircask.operators.replay import ordered_records
-from aircask.plans.ingest import ingest, requested_files, requested_prefixes, winning_objects
+from aircask.plans.ingest import ingest, requested_prefixes, requested_records, winning_objects
 from aircask.session import materialize, run_dir
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
@@ -140,8 +140,8 @@ def archive_ingest(spark: SparkSession, tables: str) -> DataFrame:
 def manifest_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Every record of the files that the manifest asks for, in order."""
     folder = run_dir(spark, "manifest_replay")
-    files = requested_files(spark, _manifest(spark, tables), ArchiveTable(_objects(spark, tables)), folder)
-    return ordered_records(files, f"{folder}/numbering", stored=True).select(
+    records = requested_records(spark, _manifest(spark, tables), ArchiveTable(_objects(spark, tables)), folder)
+    return ordered_records(records, f"{folder}/numbering", stored=True).select(
         "seq", "file_name", "line_no", render_record(F.col("fields")).alias("payload"))
 
 

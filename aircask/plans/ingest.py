@@ -13,7 +13,7 @@ from the scan to the writer inside one stage.
 
 `replay_landing` is the second half: read the landed folder, split, clean and
 parse lines, and number the records in file-name then line order.
-`requested_files` parses the same files without landing them.
+`requested_records` parses the same files without landing them.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from aircask.functions.text import base_name, render_record
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
 from aircask.operators import records as R
-from aircask.operators.replay import ordered_records
+from aircask.operators.replay import item_rows, ordered_records
 from aircask.session import materialize
 from aircask.sources.sinks import write_named_files
 
@@ -120,17 +120,18 @@ def ingest(spark: SparkSession, manifest: DataFrame, archive, folder: str,
     return IngestRun(folder, landing, chosen.rejected, chosen.missing, log)
 
 
-def requested_files(spark: SparkSession, manifest: DataFrame, archive, folder: str) -> DataFrame:
-    """The parsed archive files that the manifest asks for, under their landing names, without landing them.
+def requested_records(spark: SparkSession, manifest: DataFrame, archive, folder: str) -> DataFrame:
+    """The records of the archive files that the manifest asks for, as `item_rows`, without landing the files.
 
+    They are under the files' landing names. The table has one row per record, however large a file is.
     Files that don't decompress, or aren't UTF-8, are also listed in `<folder>/undecodable`.
     """
     chosen = choose_files(spark, manifest, archive, folder)
     fetched = A.fetch(chosen.objects).withColumn("gzipped", F.col("key").endswith(".csv.gz"))
     decoded = decode_content(fetched, gzipped="gzipped", keep=["file_name", "key"]).withColumnRenamed("ok", "decoded")
-    files = materialize(R.with_records(decoded).select("file_name", "key", "decoded", "error", "valid"), f"{folder}/files")
-    files.where(~F.col("decoded")).select("file_name", "key", "error").write.parquet(f"{folder}/undecodable")
-    return files
+    records = materialize(item_rows(R.with_records(decoded), "valid", "file_name", "key", "decoded", "error"), f"{folder}/records")
+    records.where(~F.col("decoded")).select("file_name", "key", "error").write.parquet(f"{folder}/undecodable")
+    return records
 
 
 def replay_landing(spark: SparkSession, run: IngestRun) -> DataFrame:

@@ -15,7 +15,7 @@ from aircask.functions.text import is_utf8, n_items, render_record, split_lines
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
 from aircask.operators import records as R
-from aircask.operators.replay import number_items, ordered_records
+from aircask.operators.replay import item_rows, number_items, ordered_records
 from aircask.plans.ingest import ingest
 from aircask.session import materialize, run_dir
 from aircask.sources.archive import ArchiveTable
@@ -97,15 +97,16 @@ def replay_text_export(spark: SparkSession, tables: str) -> DataFrame:
     return _read_back_text(spark, f"{folder}/text", f"{folder}/read_back")
 
 
-def replay_ledger(files: DataFrame, batch_id: int) -> DataFrame:
-    """Ledger rows for replayed files: processed with its record count, or failed."""
+def replay_ledger(records: DataFrame, batch_id: int) -> DataFrame:
+    """Ledger rows for replayed files, counted from their `item_rows`: processed with its record count, or failed."""
+    files = records.groupBy("path", "file_name", "modified", "decoded").agg(F.count("pos").alias("n_records"))
     return files.select(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "path",
         "file_name",
         "modified",
         F.when(F.col("decoded"), "processed").otherwise("failed").alias("status"),
-        F.when(F.col("decoded"), F.size("valid")).otherwise(0).cast("bigint").alias("n_records"),
+        "n_records",
         F.when(~F.col("decoded"), F.lit("invalid UTF-8")).alias("error"),
     )
 
@@ -113,11 +114,11 @@ def replay_ledger(files: DataFrame, batch_id: int) -> DataFrame:
 def _replay(deliveries: DataFrame, folder: str, batch_id: int) -> DataFrame:
     """Send the records of these deliveries to a text sink in order, then write one ledger row per file."""
     parsed = R.with_records(R.decode_files(deliveries))
-    files = materialize(parsed.select("path", "file_name", "modified", "decoded", "valid"), f"{folder}/snapshot")
-    replay = ordered_records(files, f"{folder}/numbering", stored=True).select(
+    records = materialize(item_rows(parsed, "valid", "path", "file_name", "modified", "decoded"), f"{folder}/snapshot")
+    replay = ordered_records(records, f"{folder}/numbering", stored=True).select(
         "seq", "file_name", "line_no", render_record(F.col("fields")).alias("payload"))
     write_ordered_text(replay, "seq", "payload", f"{folder}/sink")
-    replay_ledger(files, batch_id).write.parquet(f"{folder}/ledger")
+    replay_ledger(records, batch_id).write.parquet(f"{folder}/ledger")
     return replay
 
 
