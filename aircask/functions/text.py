@@ -35,7 +35,10 @@ ESCAPE_OR_TEXT = r"\\(?:x[0-9a-f]{2}|u[0-9a-f]{4}|U[0-9a-f]{8}|.)|[^\\]++"
 def split_lines(text: Column) -> Column:
     """Physical lines of a text, line ends removed; a final line end adds no line."""
     body = F.regexp_replace(text, FINAL_EOL, "")
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, EOL, -1))
+    # Most texts have no CR and are just cut at each LF.
+    plain = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    return F.when(text == "", F.array().cast("array<string>")) \
+        .when(text.contains("\r"), F.split(body, EOL, -1)).otherwise(F.split(plain, "\n", -1))
 
 
 def strip_line(line: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 COLUMNS = ["location_id", "sensor_id", "location", "datetime", "lat", "lon", "parameter", "units", "value"]
 # A time as written, then its UTC offset: sign, hours, minutes.
-TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})([+-])([01][0-9]|2[0-3]):([0-5][0-9])\z"
+TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
 DIGITS = r"\A[0-9]+\z"
 NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # The value that sensors send when they have none.
@@ -24,10 +24,10 @@ READING = ["location_id", "sensor_id", "measured_at", "local_date", "local_hour"
 def _instant(written: Column) -> Column:
     """The instant of a time with its offset, or null if there is no such time."""
     # Read as UTC first, so that the session's time zone has no say.
-    clock = F.concat(F.regexp_extract(written, TIME, 1), F.lit("Z")).try_cast("timestamp")
-    offset = F.regexp_extract(written, TIME, 3).try_cast("int") * 3600 + F.regexp_extract(written, TIME, 4).try_cast("int") * 60
-    ahead = F.when(F.regexp_extract(written, TIME, 2) == "-", -offset).otherwise(offset)
-    return F.when(~written.startswith("0000"), F.timestamp_seconds(F.unix_timestamp(clock) - ahead))
+    clock = F.concat(F.substring(written, 1, 19), F.lit("Z")).try_cast("timestamp")
+    offset = F.substring(written, 21, 2).try_cast("int") * 3600 + F.substring(written, 24, 2).try_cast("int") * 60
+    ahead = F.when(F.substring(written, 20, 1) == "-", -offset).otherwise(offset)
+    return F.when(written.rlike(TIME) & ~written.startswith("0000"), F.timestamp_seconds(F.unix_timestamp(clock) - ahead))
 
 
 def number(written: Column) -> Column:
