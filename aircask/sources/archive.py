@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +89,8 @@ class ArchiveTable:
             return self.frame
         if len(prefixes) <= MOST_TERMS:
             return _any_of(self.frame, [F.col("key").startswith(p) for p in sorted(set(prefixes))])
-        keys, asked = self.frame.select("key"), self.frame.sparkSession.createDataFrame([(p,) for p in set(prefixes)], "prefix string")
+        # An Arrow table becomes part of the plan, so no Python workers are started to read it.
+        keys, asked = self.frame.select("key"), self.frame.sparkSession.createDataFrame(pa.table({"prefix": sorted(set(prefixes))}))
         under = keys.select("key", F.explode(key_partition_prefixes(F.col("key"))).alias("prefix")).join(asked, "prefix")
         return _with_keys(self.frame, under)
 
