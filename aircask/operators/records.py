@@ -90,6 +90,19 @@ def with_records(files: DataFrame) -> DataFrame:
     )
 
 
+def parsed_lines(files: DataFrame, *keep: str) -> DataFrame:
+    """The records of decoded files as rows: the columns `keep`, line_no and fields.
+
+    They are those of `with_records`, but each line is parsed on its own row, so no file's
+    records are ever held together. A file that has no lines, or did not decode, has one
+    row, whose line_no and fields are null.
+    """
+    lines = F.when(F.col("decoded"), split_lines(F.col("text")))
+    return files.select(*keep, F.posexplode_outer(lines).alias("pos", "line")) \
+        .withColumn("line", strip_line(F.col("line"))).where("line is null or line != ''") \
+        .select(*keep, (F.col("pos") + 1).cast("bigint").alias("line_no"), parse_csv_line(F.col("line")).alias("fields"))
+
+
 def line_rows(files: DataFrame) -> DataFrame:
     """Physical lines: file_name, line_no from 1, line (empty lines included)."""
     return files.select("file_name", F.posexplode_outer("lines").alias("pos", "line")).where(

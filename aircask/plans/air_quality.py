@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from aircask.operators import readings as Q
 from aircask.operators import sensors as S
 from aircask.operators.air_index import air_index
-from aircask.plans.ingest import requested_records
+from aircask.operators.records import parsed_lines
+from aircask.plans.ingest import requested_texts
 from aircask.session import materialize, run_dir
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
@@ -19,11 +20,14 @@ from aircask.sources.readers import read_table
 def _readings(spark: SparkSession, tables: str, more: Sequence[str] = ()) -> DataFrame:
     """The readings table of the requested archive files, with the fields `more`; rejected records are written beside it."""
     folder = run_dir(spark, "readings")
-    records = requested_records(spark, read_table(spark, tables, "site_manifest"),
-                                ArchiveTable(read_table(spark, tables, "archive_objects")), folder)
-    checked = materialize(Q.check_readings(records.where("pos is not null").select("file_name", "item.line_no", "item.fields"), more),
-                          f"{folder}/checked")
-    checked.where("reason is not null").select("file_name", "line_no", "reason").write.parquet(f"{folder}/quarantine")
+    texts = requested_texts(spark, read_table(spark, tables, "site_manifest"),
+                            ArchiveTable(read_table(spark, tables, "archive_objects")), folder)
+    # Files that can't be read, or are empty, have one row here, without a line number.
+    lines = parsed_lines(texts, "file_name", "key", "decoded", "error").withColumn("fields", F.coalesce("fields", F.array()))
+    checked = materialize(Q.check_readings(lines, more), f"{folder}/checked")
+    checked.where("not decoded").select("file_name", "key", "error").write.parquet(f"{folder}/undecodable")
+    checked.where("line_no is not null and reason is not null").select("file_name", "line_no", "reason") \
+        .write.parquet(f"{folder}/quarantine")
     return materialize(Q.last_readings(checked.where("reason is null"), "file_name", "line_no", more=more), f"{folder}/readings")
 
 

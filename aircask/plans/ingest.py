@@ -29,7 +29,7 @@ from aircask.operators import archive as A
 from aircask.operators import manifest as M
 from aircask.operators import records as R
 from aircask.operators.replay import item_rows, ordered_records
-from aircask.session import materialize
+from aircask.session import few_files_at_once, materialize
 from aircask.sources.sinks import write_named_files
 
 
@@ -116,20 +116,27 @@ def ingest(spark: SparkSession, manifest: DataFrame, archive, folder: str,
     """
     chosen = choose_files(spark, manifest, archive, folder)
     landing = landing or f"{folder}/landing"
-    log = materialize(land(chosen.objects, landing), f"{folder}/landing_log")
+    with few_files_at_once(spark):
+        log = materialize(land(chosen.objects, landing), f"{folder}/landing_log")
     return IngestRun(folder, landing, chosen.rejected, chosen.missing, log)
 
 
+def requested_texts(spark: SparkSession, manifest: DataFrame, archive, folder: str) -> DataFrame:
+    """(file_name, key, decoded, text, error) of each archive file that the manifest asks for, under its landing name."""
+    chosen = choose_files(spark, manifest, archive, folder)
+    fetched = A.fetch(chosen.objects).withColumn("gzipped", F.col("key").endswith(".csv.gz"))
+    return decode_content(fetched, gzipped="gzipped", keep=["file_name", "key"]).withColumnRenamed("ok", "decoded")
+
+
 def requested_records(spark: SparkSession, manifest: DataFrame, archive, folder: str) -> DataFrame:
     """The records of the archive files that the manifest asks for, as `item_rows`, without landing the files.
 
     They are under the files' landing names. The table has one row per record, however large a file is.
     Files that don't decompress, or aren't UTF-8, are also listed in `<folder>/undecodable`.
     """
-    chosen = choose_files(spark, manifest, archive, folder)
-    fetched = A.fetch(chosen.objects).withColumn("gzipped", F.col("key").endswith(".csv.gz"))
-    decoded = decode_content(fetched, gzipped="gzipped", keep=["file_name", "key"]).withColumnRenamed("ok", "decoded")
-    records = materialize(item_rows(R.with_records(decoded), "valid", "file_name", "key", "decoded", "error"), f"{folder}/records")
+    parsed = R.with_records(requested_texts(spark, manifest, archive, folder))
+    with few_files_at_once(spark):
+        records = materialize(item_rows(parsed, "valid", "file_name", "key", "decoded", "error"), f"{folder}/records")
     records.where(~F.col("decoded")).select("file_name", "key", "error").write.parquet(f"{folder}/undecodable")
     return records
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,14 +51,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Within this block, new streams keep their state in RocksDB on disk rather than in executor memory."""
-    wanted = {
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        # Without preallocation a small partition takes little room.
-        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-    }
+def _set(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Settings of the session that hold within this block only."""
     before = {key: spark.conf.get(key, None) for key in wanted}
     for key, value in wanted.items():
         spark.conf.set(key, value)
@@ -67,3 +61,21 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, new streams keep their state in RocksDB on disk rather than in executor memory."""
+    return _set(spark, {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Without preallocation a small partition takes little room.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    })
+
+
+def few_files_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs run within this block hand files to Python workers a few megabytes at a time.
+
+    Otherwise a worker gets up to 10,000 files at once, and takes more memory the more there are.
+    """
+    return _set(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)})

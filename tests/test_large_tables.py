@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from aircask.functions.gzip import gunzip_batches
 from aircask.operators import readings as Q
+from aircask.operators import records as R
+from aircask.plans import ingest as ingest_plan
 from aircask.plans.ingest import requested_records
 from aircask.session import materialize, run_dir
 from aircask.sources.archive import ArchiveTable
@@ -68,3 +70,30 @@ def test_readings_are_sorted_only_after_they_are_dealt_out(spark):
     readings = spark.range(5).select(*[F.col("id").alias(c) for c in [*Q.READING, "line_no"]])
     before = plan(Q.last_readings(readings, "line_no")).partition("Exchange")[2]
     assert before and "Sort" not in before
+
+
+def test_lines_are_parsed_one_to_a_row(spark):
+    texts = ["a,b\n\n \"c,\"\"d\" \n", "a\r\nb\rc\n\n", "\n", "", "last line\n\tx", " \n \n", None]
+    files = spark.createDataFrame([(f"{i}.csv", t, t is not None) for i, t in enumerate(texts)], "file_name string, text string, decoded boolean")
+    rows = R.parsed_lines(files, "file_name")
+    whole = R.record_rows(R.with_records(files), "valid")
+    assert sorted(map(tuple, rows.where("line_no is not null").collect())) == sorted(map(tuple, whole.collect()))
+    assert {r.file_name for r in rows.where("line_no is null").collect()} == {"3.csv", "6.csv"}
+
+
+def test_landing_hands_few_files_at_once_to_python(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            for out in gunzip_batches(iter([batch])):
+                size = pa.array([str(batch.nbytes)] * out.num_rows)
+                yield out.set_column(out.schema.get_field_index("error"), "error", size)
+
+    monkeypatch.setattr(ingest_plan, "gunzip_batches", sizes)
+    manifest = spark.createDataFrame([(1, "", "1", "2024", "2024")],
+                                     "row_no long, country string, location_id string, start_year string, end_year string")
+    objects = spark.range(0, 40, 1, 1).select(F.format_string(PLACE + "%d.txt", "id").alias("key"), F.lit(None).cast("timestamp").alias("last_modified"),
+                                              F.lit(300_000).cast("long").alias("size"), F.lit("").alias("etag"),
+                                              F.repeat(F.lit("x"), 300_000).cast("binary").alias("content"))
+    table = materialize(objects, f"{run_dir(spark, 'landing-test')}/objects")
+    log = ingest_plan.ingest(spark, manifest, ArchiveTable(table), run_dir(spark, "landing-test")).log.collect()
+    assert len(log) == 40 and max(int(r.error) for r in log) < 3_000_000
