@@ -12,7 +12,7 @@ from aircask.operators import sensors as S
 from aircask.operators.air_index import air_index
 from aircask.operators.records import parsed_lines
 from aircask.plans.ingest import requested_texts
-from aircask.session import materialize, run_dir
+from aircask.session import few_files_at_once, materialize, run_dir
 from aircask.sources.archive import ArchiveTable
 from aircask.sources.readers import read_table
 
@@ -24,7 +24,8 @@ def _readings(spark: SparkSession, tables: str, more: Sequence[str] = ()) -> Dat
                             ArchiveTable(read_table(spark, tables, "archive_objects")), folder)
     # Files that can't be read, or are empty, have one row here, without a line number.
     lines = parsed_lines(texts, "file_name", "key", "decoded", "error").withColumn("fields", F.coalesce("fields", F.array()))
-    checked = materialize(Q.check_readings(lines, more), f"{folder}/checked")
+    with few_files_at_once(spark):
+        checked = materialize(Q.check_readings(lines, more), f"{folder}/checked")
     checked.where("not decoded").select("file_name", "key", "error").write.parquet(f"{folder}/undecodable")
     checked.where("line_no is not null and reason is not null").select("file_name", "line_no", "reason") \
         .write.parquet(f"{folder}/quarantine")
