@@ -18,7 +18,7 @@ from aircask.functions.text import base_name, key_partition_prefixes, landing_fi
 from aircask.operators import archive as A
 from aircask.operators import manifest as M
 from aircask.plans.ingest import land
-from aircask.session import materialize, run_dir, state_on_disk
+from aircask.session import few_files_at_once, materialize, run_dir, state_on_disk
 from aircask.sources.sinks import filesystem
 from aircask.streaming.arrivals import ArrivingRows
 from aircask.streaming.drain import run_batches
@@ -63,7 +63,8 @@ class StreamLanding:
             .write.mode("overwrite").parquet(taken)
         names = self.spark.read.parquet(taken)
         tried = f"{self.folder}/tried/batch_id={batch_id}"
-        land(arriving.with_content(names), self.landing).write.mode("overwrite").parquet(tried)
+        with few_files_at_once(arriving.spark):
+            land(arriving.with_content(names), self.landing).write.mode("overwrite").parquet(tried)
         done = self.spark.read.parquet(tried).join(names.select("file_name", "last_modified", "replaces"), "file_name")
         self._remove(done.where("status = 'failed' and replaces"))
         done.drop("replaces").write.mode("overwrite").parquet(f"{self.folder}/log/batch_id={batch_id}")
