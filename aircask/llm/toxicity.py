@@ -35,6 +35,25 @@ COMMON = 1 / 16
 COSINE_BITS, EXAMPLE_BITS = 40, 20
 
 _WORDS = re.compile(r"[^\W\d_]+")
+_NO_LETTERS = {i: " " for i in range(128) if not chr(i).isalpha()}
+
+
+def _words(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case. Without letters beyond ASCII, splitting at blanks finds them faster."""
+    return text.lower().translate(_NO_LETTERS).split() if text.isascii() else _WORDS.findall(text.lower())
+
+
+class _Places(dict):
+    """The place of each term among the known ones, or else its key; -1 for terms that aren't known."""
+
+    def __init__(self, known: dict[int, int] | None, mark: str = ""):
+        super().__init__()
+        self.known, self.mark = known, mark
+
+    def __missing__(self, term: str) -> int:
+        key = xxhash.xxh64_intdigest(term + self.mark) >> 1
+        place = self[term] = key if self.known is None else self.known.get(key, -1)
+        return place
 
 
 class _Terms(dict):
@@ -43,25 +62,29 @@ class _Terms(dict):
     def __init__(self, known: np.ndarray | None = None):
         super().__init__()
         self.places = None if known is None else dict(zip(known.tolist(), range(len(known))))
+        # Many words share a beginning, so those are looked up once.
+        self.beginnings = [_Places(self.places, "-") for _ in BEGINNINGS]
         self.table = np.zeros((0, 1 + len(BEGINNINGS)), np.int64)
-        self.new: list[list[int]] = []
+        self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
-        keys = [xxhash.xxh64_intdigest(t) >> 1 if t else -1 for t in (word, *(word[:k] + "-" if len(word) > k else "" for k in BEGINNINGS))]
-        self.new.append(keys if self.places is None else [self.places.get(k, -1) for k in keys])
+        self.new.append(word)
         number = self[word] = len(self)
         return number
 
     def of(self, words: np.ndarray) -> np.ndarray:
         """A row of terms for each word number."""
         if self.new:
-            self.table, self.new = np.concatenate([self.table, np.array(self.new, np.int64)]), []
+            place = _Places(self.places).__missing__
+            columns = [list(map(place, self.new))]
+            columns += [[found[w[:k]] if len(w) > k else -1 for w in self.new] for k, found in zip(BEGINNINGS, self.beginnings)]
+            self.table, self.new = np.concatenate([self.table, np.array(columns, np.int64).T]), []
         return self.table[words]
 
 
 def count_terms(texts: list[str | None], terms: _Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, term, n): how often each text has each term, ordered by text and term."""
-    words = [Counter(_WORDS.findall((t or "").lower())) for t in texts]
+    words = [Counter(_words(t or "")) for t in texts]
     sizes = [len(w) for w in words]
     term = terms.of(np.fromiter(map(terms.__getitem__, chain.from_iterable(words)), np.int64, sum(sizes))).ravel()
     each = 1 + len(BEGINNINGS)
@@ -71,13 +94,13 @@ def count_terms(texts: list[str | None], terms: _Terms) -> tuple[np.ndarray, np.
     term, n, owner, keys = term[kept], n[kept], owner[kept], None
     if terms.places is None:  # keys are too long to share a number with their text
         keys, term = np.unique(term, return_inverse=True)
-    span = int(term.max(initial=0)) + 1
-    both = owner * span + term
-    order = np.argsort(both)
-    both = both[order]
+    span, bits = int(term.max(initial=0)) + 1, int(n.max(initial=0)).bit_length()
+    # Text, term and count share one number, as plain numbers are sorted fastest.
+    both = np.sort((owner * span + term) << bits | n)
+    n, both = both & (1 << bits) - 1, both >> bits
     new = np.flatnonzero(np.diff(both, prepend=-1))
     owner, term = np.divmod(both[new], span)
-    return owner, term if keys is None else keys[term], np.add.reduceat(n[order], new) if len(new) else n[:0]
+    return owner, term if keys is None else keys[term], np.add.reduceat(n, new) if len(new) else n[:0]
 
 
 class Vectors:
@@ -236,33 +259,67 @@ def _examples(docs: DataFrame, labels: DataFrame, folder: str) -> pa.Table:
         .sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
 
 
-def _document_frequencies(docs: DataFrame, known: np.ndarray) -> np.ndarray:
-    """In how many documents each known term occurs."""
+def _counted(docs: DataFrame, known: np.ndarray, folder: str) -> DataFrame:
+    """(doc_id, size, entries) of every row: how many known terms it has, and for each its place and count.
+
+    Texts are taken apart once, here. Places are stored as distances from the one before; these are small and pack well.
+    """
     shared = Shared(docs.sparkSession, known)
 
     def run(batches):
-        known = shared.value
-        terms, total = _Terms(known), np.zeros(len(known), np.int64)
-        for (texts,) in rows_of(batches, TEXTS_AT_ONCE):
-            np.add.at(total, count_terms(texts, terms)[1], 1)
+        terms = _Terms(shared.value)
+        for ids, texts in rows_of(batches, TEXTS_AT_ONCE):
+            owner, term, n = count_terms(texts, terms)
+            ends = np.searchsorted(owner, np.arange(len(ids) + 1))
+            gaps, first = np.diff(term, prepend=0), np.flatnonzero(np.diff(owner, prepend=-1))
+            gaps[first] = term[first]
+            entries = np.stack([gaps, n], axis=1).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(ids, pa.int64()), "size": np.diff(ends).astype(np.int32),
+                "entries": pa.array([pa.compress(entries[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(ends, ends[1:])], pa.binary())})
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return materialize(texts.mapInArrow(run, "doc_id long, size int, entries binary"), f"{folder}/counted")
+
+
+def _unpacked(batches):
+    """(rows, text, term, n) for a few hundred rows of `_counted` at a time."""
+    for part in (b.slice(start, TEXTS_AT_ONCE) for b in batches for start in range(0, b.num_rows, TEXTS_AT_ONCE)):
+        sizes = part.column("size").to_numpy()
+        entries = np.frombuffer(b"".join(pa.decompress(packed.as_buffer(), 8 * size, "zstd", asbytes=True)
+                                         for packed, size in zip(part.column("entries"), sizes.tolist())), np.int32).reshape(-1, 2)
+        total = np.append(0, np.cumsum(entries[:, 0], dtype=np.int64))
+        yield part, np.repeat(np.arange(len(sizes)), sizes), total[1:] - np.repeat(total[np.cumsum(sizes) - sizes], sizes), entries[:, 1]
+
+
+def _document_frequencies(counted: DataFrame, size: int) -> np.ndarray:
+    """In how many documents each of the `size` known terms occurs."""
+    def run(batches):
+        total = np.zeros(size, np.int64)
+        for _, _, term, _ in _unpacked(batches):
+            total += np.bincount(term, minlength=size)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"term": found.astype(np.int32), "docs": total[found]})
 
-    counted = docs.select("text").mapInArrow(run, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
-    frequencies = np.ones(len(known), np.int64)
-    frequencies[counted["term"].to_numpy()] = counted["docs"].to_numpy()
+    totals = counted.select("size", "entries").mapInArrow(run, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    frequencies = np.ones(size, np.int64)
+    frequencies[totals["term"].to_numpy()] = totals["docs"].to_numpy()
     return frequencies
 
 
-def train(docs: DataFrame, labels: DataFrame) -> tuple[Shared, tuple[float, float]] | None:
-    """The labelled examples, and the curve that calibrates votes, learnt from their votes on each other; None if there are none."""
+def train(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Shared, tuple[float, float]] | None:
+    """All documents as `_counted` gives them, the labelled examples, and the curve that calibrates votes; None without examples.
+
+    The curve is learnt from the examples' votes on each other.
+    """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "toxicity")
     examples = _examples(docs, labels, folder)
     if not examples.num_rows:
         return None
     entries = {name: examples[name].combine_chunks() for name in ("terms", "n")}
     known, term = np.unique(entries["terms"].flatten().to_numpy(), return_inverse=True)
-    weights = np.log(1 + docs.count() / _document_frequencies(docs, known))
+    counted = _counted(docs, known, folder)
+    weights = np.log(1 + counted.count() / _document_frequencies(counted, len(known)))
     toxic = examples["toxic"].to_numpy()
     shared = Shared(spark, Voter(examples["doc_id"].to_numpy(), toxic, known, weights, np.diff(entries["terms"].offsets.to_numpy()),
                                  term, entries["n"].flatten().to_numpy()))
@@ -274,7 +331,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Shared, tuple[float, floa
             yield pa.RecordBatch.from_pydict({"place": own, "vote": voter.vote(voter.examples.rows(own), own)[0]})
 
     votes = spark.range(len(toxic)).mapInArrow(run, "place long, vote double").toArrow()
-    return shared, calibrated(votes["vote"].to_numpy(), toxic[votes["place"].to_numpy()])
+    return counted, shared, calibrated(votes["vote"].to_numpy(), toxic[votes["place"].to_numpy()])
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, evidence: int = 5) -> DataFrame:
@@ -288,19 +345,17 @@ def toxicity(docs: DataFrame, labels: DataFrame, evidence: int = 5) -> DataFrame
     labels the score is 0. At most MOST_EXAMPLES labelled documents are used.
     Every row gives a row, with repeated or null ids too; other columns are ignored.
     """
-    shared, curve = train(docs, labels) or (None, None)
+    trained = train(docs, labels)
+    if not trained:
+        return docs.select(F.col("doc_id").cast("long"), F.lit(0.0).alias("score"), F.array().cast("array<long>").alias("neighbours"))
+    counted, shared, curve = trained
 
     def run(batches):
-        voter = shared and shared.value.ready()
-        terms = voter and _Terms(voter.known)
-        for ids, texts in rows_of(batches, TEXTS_AT_ONCE):
-            scores, near = np.zeros(len(ids)), [[] for _ in ids]
-            if voter:
-                votes, cosines, examples = voter.vote(voter.vectors(len(ids), *count_terms(texts, terms)))
-                scores = 1 / (1 + np.exp(-curve[0] - curve[1] * votes))
-                near = [voter.ids[e[:evidence][c[:evidence] > 0]].tolist() for c, e in zip(cosines, examples)]
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "score": scores,
+        voter = shared.value.ready()
+        for part, owner, term, n in _unpacked(batches):
+            votes, cosines, examples = voter.vote(voter.vectors(part.num_rows, owner, term, n))
+            near = [voter.ids[e[:evidence][c[:evidence] > 0]].tolist() for c, e in zip(cosines, examples)]
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "score": 1 / (1 + np.exp(-curve[0] - curve[1] * votes)),
                                               "neighbours": pa.array(near, pa.list_(pa.int64()))})
 
-    return docs.select(F.col("doc_id").cast("long"), "text") \
-        .mapInArrow(run, "doc_id long, score double, neighbours array<long>")
+    return counted.mapInArrow(run, "doc_id long, score double, neighbours array<long>")

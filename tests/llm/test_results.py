@@ -251,6 +251,20 @@ def test_votes_equal_comparing_with_all_examples(spark, sf001):
         assert r.score == pytest.approx(1 / (1 + math.exp(-curve[0] - curve[1] * share)), abs=1e-6) and r.neighbours == near
 
 
+def test_beginnings_of_many_words_are_looked_up_once(monkeypatch):
+    looked_up, digest = [], toxicity.xxhash.xxh64_intdigest
+    monkeypatch.setattr(toxicity.xxhash, "xxh64_intdigest", lambda term: looked_up.append(term) or digest(term))
+    words = [f"mutual{a}{b}" for a in "abcdefgh" for b in "abcdefgh"]
+    owner, _, n = toxicity.count_terms([" ".join(words), "mutualab mutualab", None], toxicity._Terms())
+    assert sorted(looked_up) == sorted([*words, "mutu-", "mutual-"])
+    assert np.bincount(owner, n).tolist() == [3 * 64, 3 * 2] and sorted(n[owner == 1]) == [2, 2, 2]
+
+
+def test_words_of_ascii_texts_are_those_of_all_texts():
+    text = "".join(map(chr, range(128))) + "It's 2 snake_case\x1cWORDS"
+    assert toxicity._words(text) == toxicity._words(text + " é")[:-1] == re.findall("[a-z]+", text.lower())
+
+
 @pytest.mark.parametrize("in_block", [20, 64, 1000])
 def test_nearest_examples_equal_all_cosines(in_block):
     draw = np.random.default_rng(7)
