@@ -3,60 +3,91 @@
 Every word and every pair of words that occurs is counted, in tables that are
 partitioned by hash keys. Those that make up at least SHARE of the training
 tokens are frequent. There are at most 1 / SHARE of them, so they fit in memory
-everywhere. All other words and pairs are looked up by joins, which hot words
-thus never enter.
+everywhere. All other words and pairs are dealt out by key, as packed arrays, so
+that counts and lookups of one key meet in one part of bounded size. Lookups
+take TURNS, so that only one turn's keys are on disk at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aircask.llm.batches import Shared
-from aircask.session import materialize, run_dir
+from aircask.session import materialize, run_dir, shuffles_removed
 
 SHARE = 1e-6
 DISCOUNTED = 5
-END = b""
-TOKENS_AT_ONCE = 1_000_000
+END = b"\xff"  # no UTF-8 text has this byte
+TOKENS_AT_ONCE = 500_000
+BYTES_AT_ONCE = 1 << 18
+TOKENS_IN_PART = 2_000_000
+MOST_PARTS = 1 << 16
+TURNS = 2
 ROTATED = 33
+_BASE = 0x9E3779B97F4A7C15
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_LETTERS = np.where(_SPACE, 0, np.random.default_rng(1).integers(1, 2**64, 256, np.uint64))
+
+
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of _BASE modulo 2 ** 64, and their inverses."""
+    return tuple(np.multiply.accumulate(np.full(size, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+
+
+def word_keys(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The odd numbers that stand for the words of a text, 63 bits of their hashes, and where they start. Pairs have even keys."""
+    text = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[text], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    keys = np.zeros(len(starts), np.uint64)
+    cuts = np.unique(np.searchsorted(starts, [*range(0, len(text), BYTES_AT_ONCE), len(text)]))
+    for some in map(slice, cuts[:-1], cuts[1:]):
+        # A word's hash is a polynomial of its bytes, whatever its place in the text.
+        begin, end = starts[some][0], ends[some][-1]
+        up, down = _powers(max(2 * BYTES_AT_ONCE, 1 << int(end - begin).bit_length()))
+        sums = np.zeros(end - begin + 1, np.uint64)
+        np.cumsum(_LETTERS[text[begin:end]] * up[:end - begin], out=sums[1:])
+        keys[some] = (sums[ends[some] - begin] - sums[starts[some] - begin]) * down[starts[some] - begin]
+    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (keys ^ keys >> np.uint64(32) | np.uint64(1)).view(np.int64), starts
+
+
+def _tokenised(batches) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """(doc_ids, number of tokens, keys of all tokens), about half a million tokens at a time. Each text ends with END."""
+    ids, texts, sizes, parts, size, total = [], [], [], [], 0, 0
+
+    def cut() -> int:
+        keys, starts = word_keys(b"".join(texts).lower())
+        ends = np.searchsorted(starts, np.cumsum([len(t) for t in texts]))
+        sizes.append(np.diff(ends, prepend=0))
+        parts.append(keys)
+        texts.clear()
+        return len(keys)
 
-
-def word_key(word: bytes) -> int:
-    """The odd number that stands for a word: 63 bits of its hash. Pairs have even keys."""
-    return xxhash.xxh64_intdigest(word) | 1
-
-
-class _Keys(dict):
-    def __missing__(self, word: bytes) -> int:
-        key = self[word] = word_key(word)
-        return key
-
-
-def _tokenised(batches):
-    """(doc_ids, number of tokens, keys of all tokens), about a million tokens at a time. Each text ends with END."""
-    keys = _Keys()
-    ids, sizes, parts, total = [], [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = (text.as_py() or b"").lower().split()
-            words.append(END)
             ids.append(doc_id)
-            sizes.append(len(words))
-            parts.append(np.fromiter(map(keys.__getitem__, words), np.uint64, len(words)))
-            total += len(words)
+            texts.append((text.as_py() or b"") + b" " + END + b" ")
+            size += len(texts[-1])
+            if size >= BYTES_AT_ONCE:
+                total, size = total + cut(), 0
             if total >= TOKENS_AT_ONCE:
-                yield ids, np.array(sizes), np.concatenate(parts).view(np.int64)
+                yield pa.array(ids, pa.int64()), np.concatenate(sizes), np.concatenate(parts)
                 ids, sizes, parts, total = [], [], [], 0
-                if len(keys) > TOKENS_AT_ONCE:
-                    keys.clear()
+    if texts:
+        cut()
     if ids:
-        yield ids, np.array(sizes), np.concatenate(parts).view(np.int64)
+        yield pa.array(ids, pa.int64()), np.concatenate(sizes), np.concatenate(parts)
 
 
 def _sums(keys: np.ndarray) -> pa.RecordBatch:
@@ -64,6 +95,53 @@ def _sums(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"key": found, "n": n})
 
 
+def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that brings the keys of each part together, the parts that have any, and where these start in that order."""
+    mixed = keys.view(np.uint64) * np.uint64(_BASE) >> np.uint64(32)
+    part = (mixed % np.uint64(parts)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    return order, found.astype(np.int32), starts
+
+
+def _packed(values: np.ndarray, starts) -> pa.Array:
+    """The slices of an array of 8-byte numbers that begin at `starts`. Their first bytes stand together, and so on, to compress well."""
+    return pa.array([pa.compress(v.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+                     for v in np.split(values, starts[1:])[:len(starts)]], pa.binary())
+
+
+def _unpacked(packed: pa.BinaryScalar, kind: type = np.int64) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(packed.as_buffer()), "zstd") as stream:
+        return np.frombuffer(stream.read(), np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def _lists(values: pa.Array, starts) -> pa.ListArray:
+    """The slices of an array that begin at `starts`."""
+    return pa.ListArray.from_arrays(pa.array([*starts, len(values)], pa.int32()), values)
+
+
+def _gathered(batches) -> Iterator[pa.Table]:
+    """The rows of many batches together, about half a million at a time."""
+    some, total = [], 0
+    for batch in batches:
+        some.append(batch)
+        total += batch.num_rows
+        if total >= TOKENS_AT_ONCE:
+            yield pa.Table.from_batches(some)
+            some, total = [], 0
+    if total:
+        yield pa.Table.from_batches(some)
+
+
+def _sorted(offers: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """The keys, counts and weights of one part, in the order of the keys."""
+    if not offers:
+        return [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+    columns = [np.concatenate(column) for column in zip(*offers)]
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
+
+
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key, or -1."""
     if not len(sorted_keys):
@@ -73,17 +151,12 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Even keys of pairs of word codes; `_pair_key` gives the same for columns."""
+    """Even keys of pairs of word codes."""
     first, second = first.view(np.uint64), second.view(np.uint64)
     turned = first << np.uint64(ROTATED) | first >> np.uint64(64 - ROTATED)
     return ((turned ^ second) & np.uint64(2**64 - 2)).view(np.int64)
 
 
-def _pair_key() -> Column:
-    turned = F.shiftleft("first", ROTATED).bitwiseOR(F.shiftrightunsigned("first", 64 - ROTATED))
-    return turned.bitwiseXOR(F.col("second")).bitwiseAND(F.lit(-2).cast("long"))
-
-
 def _before(codes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     """The code of the word before each token. A text starts after an END."""
     before = np.roll(codes, 1)
@@ -91,11 +164,6 @@ def _before(codes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     return before
 
 
-def _rows(ids: list, owner: np.ndarray, keys: np.ndarray, n: np.ndarray, settled: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()).take(pa.array(owner)), "key": keys, "n": n,
-                                       "settled": settled})
-
-
 def discounts(times: dict[int, int], most: int = DISCOUNTED) -> np.ndarray:
     """Good-Turing factors for counts 1 to `most`; place 0 isn't used.
 
@@ -123,6 +191,12 @@ class Frequent:
     pair_log: np.ndarray
     tokens: int
     distinct: int
+    near: np.ndarray | None = None  # the first place for each beginning of a key, made where it is used
+
+    @property
+    def parts(self) -> int:
+        """How many parts rarer words and pairs are dealt out to."""
+        return min(MOST_PARTS, self.tokens // TOKENS_IN_PART + 1)
 
     @property
     def room(self) -> int:
@@ -131,7 +205,16 @@ class Frequent:
 
     def codes(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each word, or -1, and its code: twice the place if it is frequent, else its odd key."""
-        places = _find(self.words, keys)
+        # Keys are hashes, so their first bits lead close to their places.
+        if self.near is None:
+            bits = len(self.words).bit_length() + 2
+            self.shift = 64 - bits
+            self.near = np.searchsorted(self.words, np.arange(-1 << bits - 1, 1 << bits - 1) << self.shift)
+            self.steps = int(np.diff(self.near, append=len(self.words)).max())
+        at, places = self.near[(keys >> self.shift) + len(self.near) // 2], np.full(len(keys), -1)
+        for step in range(self.steps):
+            place = np.minimum(at + step, len(self.words) - 1)
+            np.copyto(places, place, where=self.words[place] == keys)
         return places, np.where(places >= 0, 2 * places, keys)
 
 
@@ -149,12 +232,6 @@ class Model:
     frequent: Frequent
 
 
-def _with_word(pairs: DataFrame, name: str, often: DataFrame, rare: DataFrame) -> DataFrame:
-    """`pairs` with what is known of the word in column `name`. A frequent word is in many pairs, so those aren't shuffled."""
-    frequent = F.col(name) % 2 == 0
-    return pairs.where(frequent).join(F.broadcast(often), name).unionByName(pairs.where(~frequent).join(rare, name))
-
-
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
@@ -173,10 +250,11 @@ def train(docs: DataFrame, share: float = SHARE) -> Model:
         for _, _, keys in _tokenised(batches):
             yield _sums(keys)
 
-    words = materialize(_texts(docs).mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
-                        f"{folder}/words")
+    with shuffles_removed(spark):
+        words = materialize(_texts(docs).mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
+                            f"{folder}/words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    end_key = int(np.array([word_key(END)], np.uint64).view(np.int64)[0])
+    end_key = int(word_keys(END)[0][0])
     listed = words.where((F.col("n") >= share * tokens) | (F.col("key") == end_key)).toPandas().sort_values("key")
     keys, counts = listed["key"].to_numpy(np.int64), listed["n"].to_numpy(np.int64)
     if not len(keys):
@@ -190,38 +268,61 @@ def train(docs: DataFrame, share: float = SHARE) -> Model:
         for _, sizes, found in _tokenised(batches):
             _, second = f.codes(found)
             first = _before(second, sizes, f.end)
-            _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"first": first[at], "second": second[at], "n": n})
-
-    pairs = materialize(_texts(docs).mapInArrow(count_pairs, "first long, second long, n long")
-                        .groupBy("first", "second").agg(F.sum("n").alias("n")), f"{folder}/pair-counts")
+            keys, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+            first, second = first[at], second[at]
+            # All pairs that end in the same rare word meet, which tells how often it occurs.
+            order, part, starts = _dealt(np.where(second % 2, second, keys), f.parts)
+            yield pa.RecordBatch.from_pydict({"part": part, **{name: _packed(v[order], starts) for name, v in
+                                                               {"first": first, "second": second, "n": n}.items()}})
+
+    def add_pairs(packed: pa.Table) -> pa.Table:
+        first, second, n = (np.concatenate([*map(_unpacked, packed[name])]) for name in ("first", "second", "n"))
+        keys = pair_keys(first, second)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        n, at = np.add.reduceat(n[order], starts), order[starts]
+        keys, first, second = keys[at], first[at], second[at]
+        rare = second % 2 != 0
+        single = np.append(shared.value.counts, 0)[np.where(rare, -1, second // 2)]
+        _, word = np.unique(second[rare], return_inverse=True)
+        # Each token has one before it, so its pairs add up to the count of the word itself.
+        single[rare] = np.bincount(word, n[rare])[word]
+        return pa.table({"key": keys, "first": first, "n": n, "single": single + 1})
+
+    with shuffles_removed(spark):
+        pairs = materialize(
+            _texts(docs).mapInArrow(count_pairs, "part int, first binary, second binary, n binary")
+            .groupBy("part").applyInArrow(add_pairs, "key long, first long, n long, single long"),
+            f"{folder}/pairs", compression="zstd")
     times = dict(map(tuple, pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()))
     factors = F.array(*[F.lit(float(f)) for f in discounts(times)[1:]])
     kept = F.when(F.col("n") <= DISCOUNTED, F.col("n") * F.element_at(factors, F.col("n").cast("int"))) \
         .otherwise(F.col("n").cast("double"))
-    often = spark.createDataFrame(pa.table({"second": 2 * np.arange(len(keys)), "single": counts + 1}))
-    valued = _with_word(pairs, "second", often, words.select(F.col("key").alias("second"), (F.col("n") + 1).alias("single")))
     # Where no follower is discounted, one more token stands for all that weren't seen there.
     total = F.when(F.col("kept") < F.col("n"), F.col("n")).otherwise(F.col("n") + 1)
     # Each token has one follower, so n is also the count of the word itself.
-    weights = materialize(
-        valued.groupBy("first").agg(F.sum("n").alias("n"), F.sum(kept).alias("kept"), F.sum("single").alias("seen"))
-        .select("first", "n", F.log10(total).alias("total"),
-                F.log10((total - F.col("kept")) / total * room / (room - F.col("seen"))).alias("backoff")),
-        f"{folder}/weights")
+    with shuffles_removed(spark):
+        weights = materialize(
+            pairs.groupBy("first").agg(F.sum("n").alias("n"), F.sum(kept).alias("kept"), F.sum("single").alias("seen"))
+            .select("first", "n", F.log10(total).alias("total"),
+                    F.log10((total - F.col("kept")) / total * room / (room - F.col("seen"))).alias("backoff")),
+            f"{folder}/weights")
     is_frequent = F.col("first") % 2 == 0
     top = weights.where(is_frequent).toPandas()
     frequent.backoff[top["first"].to_numpy(np.int64) // 2] = top["backoff"].to_numpy(float)
     by_first = weights.select("first", (F.col("total") + F.col("backoff")).alias("unseen"))
-    scored = materialize(
-        _with_word(valued, "first", by_first.where(is_frequent), by_first.where(~is_frequent))
-        .select(_pair_key().alias("key"), "n", (F.log10(kept) - F.col("unseen") - F.log10(F.col("single") / room)).alias("log")),
-        f"{folder}/pairs")
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        # A frequent word begins many pairs, so those aren't shuffled.
+        return pairs.where(is_frequent).join(F.broadcast(by_first.where(is_frequent)), "first") \
+            .unionByName(pairs.where(~is_frequent).join(by_first.where(~is_frequent), "first")) \
+            .select("key", (F.log10(kept) - F.col("unseen") - F.log10(F.col("single") / room)).alias("log"))
+
     is_often = F.col("n") >= share * tokens
-    top = scored.where(is_often).toPandas().sort_values("key")
+    top = scored(pairs.where(is_often)).toPandas().sort_values("key")
     frequent.pairs, frequent.pair_log = top["key"].to_numpy(np.int64), top["log"].to_numpy(float)
     return Model(weights.where(~is_frequent).select(F.col("first").alias("key"), "n", F.col("backoff").alias("log")),
-                 scored.where(~is_often).select("key", "log"), frequent)
+                 scored(pairs.where(~is_often)), frequent)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -233,42 +334,91 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     each count. Rows that share a doc_id are scored together; a null text counts
     as empty.
     """
-    shared, room = Shared(docs.sparkSession, model.frequent), model.frequent.room
+    shared, room, parts = Shared(docs.sparkSession, model.frequent), model.frequent.room, model.frequent.parts
 
-    def run(batches):
+    def ask(batches, turn):
         f = shared.value
-        for ids, sizes, keys in _tokenised(batches):
-            rows, owner = np.arange(len(ids)), np.repeat(np.arange(len(ids)), sizes)
+        for block, (ids, sizes, keys) in enumerate(_tokenised(batches), TaskContext.get().partitionId() << 32):
+            owner = np.repeat(np.arange(len(ids)), sizes)
             places, codes = f.codes(keys)
             pairs = pair_keys(_before(codes, sizes, f.end), codes)
             pair_places = _find(f.pairs, pairs)
             word, pair = places >= 0, pair_places >= 0
-            more = np.append(f.counts, 0)[places] + 1
-            # The words before the tokens of a text are its tokens again, as END is before the first and is the last.
-            log = np.append(f.backoff, 0)[places] + np.append(f.pair_log, 0)[pair_places]
-            known, base, log = (np.bincount(owner, values, len(ids)) for values in
-                                (word & (more > 1), np.where(word, np.log10(more / room), 0), log))
-            # What the frequent entries settle is one row a text. Its negative even key is in no table.
-            settled = pa.StructArray.from_arrays([pa.array(known.astype(np.int64)), pa.array(base), pa.array(log)],
-                                                 ["known", "base", "log"])
-            yield _rows(ids, rows, -2 - 2 * rows, sizes, settled)
-            # Rarer words and pairs are one row a text each.
-            keys, owner = np.concatenate([keys[~word], pairs[~pair]]), np.concatenate([owner[~word], owner[~pair]])
-            order = np.lexsort((keys, owner))
-            keys, owner = keys[order], owner[order]
-            new = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) | np.diff(owner, prepend=-1))
-            yield _rows(ids, owner[new], keys[new], np.diff(new, append=len(keys)), pa.nulls(len(new), settled.type))
-
-    parts = _texts(docs).mapInArrow(
-        run, "doc_id long, key long, n long, settled struct<known: long, base: double, log: double>")
-    table = model.words.unionByName(model.pairs.withColumn("n", F.lit(0).cast("long"))) \
-        .select("key", F.col("n").alias("seen"), "log")
-    word, total = F.col("key") % 2 != 0, F.col("settled").isNotNull()
-    single = F.when(total, F.col("settled.base")) \
-        .when(word, F.col("n") * F.log10((F.coalesce("seen", F.lit(0)) + 1) / room)).otherwise(0.0)
-    log = F.when(total, F.col("settled.log")).otherwise(F.col("n") * F.coalesce("log", F.lit(0.0)))
-    return parts.join(table, "key", "left").groupBy("doc_id").agg(
-        F.sum(F.when(total, F.col("n")).otherwise(0)).alias("n_tokens"),
-        F.sum(F.when(total, F.col("settled.known")).when(word & F.col("seen").isNotNull(), F.col("n")).otherwise(0))
-        .alias("n_known"),
-        F.sum(single).alias("base_score"), F.sum(single + log).alias("score"))
+            settled = [np.zeros(4 * len(ids))]
+            if turn == 0:
+                more = np.append(f.counts, 0)[places] + 1
+                base = np.where(word, np.log10(more / room), 0)
+                # The words before the tokens of a text are its tokens again, as END is before the first and is the last.
+                log = base + np.append(f.backoff, 0)[places] + np.append(f.pair_log, 0)[pair_places]
+                settled = [sizes, *(np.bincount(owner, values, len(ids)) for values in (word & (more > 1), base, log))]
+            # What the frequent entries settle goes along with any part.
+            yield pa.RecordBatch.from_pydict({
+                "part": np.array([sizes.sum() % parts], np.int32), "block": [block], "ids": _lists(ids, [0]), "owner": pa.nulls(1, pa.binary()),
+                "sizes": pa.nulls(1, pa.binary()), "keys": pa.nulls(1, pa.binary()),
+                "settled": _packed(np.concatenate(settled, dtype=float), [0])})
+            # Rarer words and pairs are asked for in their parts, text by text.
+            keys = np.column_stack([keys, pairs])
+            rare = ~np.column_stack([word, pair]) & ((keys >> 1) % TURNS == turn)
+            keys, owner = keys[rare], np.repeat(owner, 2)[rare.ravel()]
+            order, part, starts = _dealt(keys, parts)
+            owner = owner[order]
+            new = np.union1d(np.flatnonzero(np.diff(owner, prepend=-1)), starts)
+            bounds = np.searchsorted(new, starts)
+            yield pa.RecordBatch.from_pydict({
+                "part": part, "block": np.full(len(part), block), "ids": pa.nulls(len(part), pa.list_(pa.int64())),
+                "owner": _packed(owner[new], bounds), "sizes": _packed(np.diff(new, append=len(owner)), bounds), "keys": _packed(keys[order], starts), "settled": pa.nulls(len(part), pa.binary())})
+
+    def offer(batches):
+        for table in _gathered(batches):
+            order, part, starts = _dealt(table["key"].to_numpy(), parts)
+            yield pa.RecordBatch.from_pydict({"part": part, **{name: _packed(table[column].to_numpy()[order], starts) for name, column in
+                                                               {"keys": "key", "seen": "seen", "log": "log"}.items()}})
+
+    def answer(batches):
+        part, table = None, None
+        for batch in batches:
+            for row in (dict(zip(batch.schema.names, values)) for values in zip(*batch.columns)):
+                if row["part"].as_py() != part:
+                    part, offers, table = row["part"].as_py(), [], None
+                if row["log"].is_valid:
+                    offers.append([_unpacked(row["keys"]), _unpacked(row["seen"]), _unpacked(row["log"], float)])
+                    continue
+                sums = row["settled"].as_py()
+                if sums is None:
+                    table = table or _sorted(offers)
+                    keys, sizes = _unpacked(row["keys"]), _unpacked(row["sizes"])
+                    at, word = _find(table[0], keys), keys % 2 != 0
+                    # Place -1 is that of no entry.
+                    seen, log = np.append(table[1], 0)[at], np.append(table[2], 0)[at]
+                    single = np.where(word, np.log10((seen + 1) / room), 0)
+                    sums = _packed(np.concatenate([np.add.reduceat(v, np.cumsum(sizes) - sizes) for v in
+                                                   ((word & (seen > 0)) * 1.0, single, single + log)]), [0])[0].as_py()
+                yield pa.RecordBatch.from_pydict({"block": [row["block"].as_py()], "ids": _lists(row["ids"].values, [0]) if row["ids"].is_valid
+                                                  else pa.nulls(1, pa.list_(pa.int64())), "owner": pa.array([row["owner"].as_py()], pa.binary()),
+                                                  "sums": pa.array([sums], pa.binary())})
+
+    def add_answers(table: pa.Table) -> pa.Table:
+        texts, answers = table.filter(pc.is_valid(table["ids"])), table.filter(pc.is_null(table["ids"]))
+        sums = _unpacked(texts["sums"][0], float).reshape(4, -1).copy()
+        for owner, more in zip(answers["owner"], answers["sums"]):
+            sums[1:, _unpacked(owner)] += _unpacked(more, float).reshape(3, -1)
+        return pa.table({"doc_id": texts["ids"][0].values, "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64),
+                         "base_score": sums[2], "score": sums[3]})
+
+    def added(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+
+    folder, answers = run_dir(docs.sparkSession, "language-model-scores"), []
+    for turn in range(TURNS):
+        own = F.pmod(F.shiftright("key", 1), F.lit(TURNS)) == turn
+        offers = model.words.where(own).unionByName(model.pairs.where(own).withColumn("n", F.lit(0).cast("long"))) \
+            .select("key", F.col("n").alias("seen"), "log").mapInArrow(offer, "part int, keys binary, seen binary, log binary")
+        asked = _texts(docs).mapInArrow(
+            partial(ask, turn=turn), "part int, block long, ids array<long>, owner binary, sizes binary, keys binary, settled binary")
+        answered = offers.unionByName(asked, allowMissingColumns=True) \
+            .repartitionById(parts, "part").sortWithinPartitions("part", F.col("log").isNull()) \
+            .mapInArrow(answer, "block long, ids array<long>, owner binary, sums binary") \
+            .groupBy("block").applyInArrow(add_answers, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        with shuffles_removed(docs.sparkSession):
+            answers.append(materialize(added(answered), f"{folder}/{turn}"))
+    return added(reduce(DataFrame.unionByName, answers))

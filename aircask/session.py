@@ -40,13 +40,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as parquet at `path` and read it back, cutting its lineage.
+def materialize(df: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write `df` as parquet at `path`, with these options of the writer, and read it back, cutting its lineage.
 
     Later steps read only the columns they need from the columnar copy, and
     a lost executor never forces the upstream work to run again.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -79,3 +79,8 @@ def few_files_at_once(spark: SparkSession) -> AbstractContextManager[None]:
     Otherwise a worker gets up to 10,000 files at once, and takes more memory the more there are.
     """
     return _set(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)})
+
+
+def shuffles_removed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, each query's shuffle files go when it ends. Otherwise they stay until the driver collects garbage."""
+    return _set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
