pending_replay: render payloads once, and join plain fields

Symptom: pending_replay spent most of its CPU time on turning records into list literals.
Evidence: Each record was rendered twice, for the sink and for the result, and each field went through eight string functions. Both stages took 37 s of task time on 2.2 million records.
Fix: Payloads are stored once instead of fields. Records with nothing to escape are joined in one step; all others are rendered as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1432 -> 624 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.98 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7596 -> 2572 s, shuffle 3.73 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 5.87 GB, longest task 160 -> 105 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1424 -> 601 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.98 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -25,7 +25,10 @@ QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)\z'
 # Characters that a list literal must escape as \xhh, \uhhhh or \Uhhhhhhhh: the
 # Unicode categories Cc, Cf, Cs, Co, Cn, Zl, Zp and Zs, except the ASCII space and
 # the tab, LF and CR, which have their own short escapes.
-NON_PRINTABLE = r"[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}\p{Zs}&&[^ \t\n\r]]"
+UNSEEN = r"\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}\p{Zs}"
+NON_PRINTABLE = rf"[{UNSEEN}&&[^ \t\n\r]]"
+# Text that a list literal takes as it is, in single quotes. ASCII comes first, as it is quickly seen.
+PLAIN = rf"\A[ -&(-\[\]-~[^\x00-\x7f{UNSEEN}]]+\z"
 # One field of a list literal, in single or double quotes; a backslash escapes what follows it.
 LITERAL = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 # One escape within such a field, or the plain text up to the next one.
@@ -97,7 +100,10 @@ def _render_field(field: Column) -> Column:
 
 def render_record(fields: Column) -> Column:
     """Render a list of text fields as a list literal such as ['a', 'b']."""
-    return F.concat(F.lit("["), F.array_join(F.transform(fields, _render_field), ", "), F.lit("]"))
+    rendered = F.concat(F.lit("["), F.array_join(F.transform(fields, _render_field), ", "), F.lit("]"))
+    # Most records have nothing to escape and are just joined.
+    plain = F.concat(F.lit("['"), F.array_join(fields, "', '"), F.lit("']"))
+    return F.when(F.array_join(fields, "").rlike(PLAIN), plain).otherwise(rendered)
 
 
 def _unescape(piece: Column) -> Column:

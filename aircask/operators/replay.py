@@ -61,8 +61,8 @@ def number_items(files: DataFrame, items: str, work_path: str, name: str = "file
         (F.col("offset") + F.col("pos") + 1).alias("seq"), name, "item")
 
 
-def ordered_records(files: DataFrame, work_path: str, stored: bool = False) -> DataFrame:
-    """Valid records in replay order: seq, file_name, line_no, fields."""
+def ordered_records(files: DataFrame, work_path: str, stored: bool = False, content: str = "fields") -> DataFrame:
+    """Valid records in replay order: seq, file_name, line_no and their `content`, which is fields unless stored otherwise."""
     numbered = number_items(files, "valid", work_path, stored=stored)
     return numbered.select("seq", "file_name", F.col("item.line_no").alias("line_no"),
-                           F.col("item.fields").alias("fields"))
+                           F.col(f"item.{content}").alias(content))

@@ -114,9 +114,11 @@ def replay_ledger(records: DataFrame, batch_id: int) -> DataFrame:
 def _replay(deliveries: DataFrame, folder: str, batch_id: int) -> DataFrame:
     """Send the records of these deliveries to a text sink in order, then write one ledger row per file."""
     parsed = R.with_records(R.decode_files(deliveries))
-    records = materialize(item_rows(parsed, "valid", "path", "file_name", "modified", "decoded"), f"{folder}/snapshot")
-    replay = ordered_records(records, f"{folder}/numbering", stored=True).select(
-        "seq", "file_name", "line_no", render_record(F.col("fields")).alias("payload"))
+    # Records are stored as the payloads that the sink, and whoever reads the replay, both take.
+    payload = F.struct("item.line_no", render_record(F.col("item.fields")).alias("payload"))
+    records = materialize(item_rows(parsed, "valid", "path", "file_name", "modified", "decoded").withColumn("item", payload),
+                          f"{folder}/snapshot")
+    replay = ordered_records(records, f"{folder}/numbering", stored=True, content="payload")
     write_ordered_text(replay, "seq", "payload", f"{folder}/sink")
     replay_ledger(records, batch_id).write.parquet(f"{folder}/ledger")
     return replay

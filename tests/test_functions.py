@@ -57,6 +57,11 @@ def test_render_edge_cases(spark):
     assert run(spark, lines, lambda c: render_record(parse_csv_line(c))) == [EDGE_PAYLOADS[x] for x in lines]
 
 
+def test_render_leaves_out_null_fields(spark):
+    records = {"[]": [], "['']": [""], "['', '']": ["", ""], "['a', 'b']": ["a", None, "b"], "['\\n']": [None, "\n"]}
+    assert run(spark, [None, [None], *records.values()], render_record, "array<string>") == [None, "[]", *records]
+
+
 def test_strip_keeps_inner_space_and_bom(spark):
     values = ["\t a, b \t", "﻿h ", "\x1c x \x1f", "　y ", "​z"]
     assert run(spark, values, strip_line) == [v.strip() for v in values]

@@ -62,6 +62,10 @@ def test_replay_numbering_runs_no_window_over_records(spark, sf001):
     assert "Window" not in text
 
 
+def test_replay_returns_payloads_as_they_were_stored(spark, sf001):
+    assert "transform(" not in plan(pending_jobs.pending_replay(spark, sf001))
+
+
 @pytest.mark.parametrize("job", [pending_jobs.csv_parse, pending_jobs.location_replay_counts, pending_jobs.repeated_header_lines,
                                  pending_jobs.duplicate_records, pending_jobs.record_width_profile], ids=lambda job: job.__name__)
 def test_each_file_is_parsed_once(spark, sf001, job):
