feed_readings_stream: count records once, and parse each payload once

Symptom: feed_readings_stream read its stored records several times and parsed each payload again to leave out headers.
Evidence: On 2.2 million records it read 13.0 million rows. The plan had the whole parser in the filter on headers as well as in the result.
Fix: One count of records per file serves both the sequence and the ledger. Each batch is checked after its payloads are parsed. Payloads without escapes are cut between their fields.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1959 -> 1240 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.71 GB, longest task 50 -> 31 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 8162 -> 5402 s, shuffle 8.09 -> 8.09 GB, spill 0.00 -> 0.00 GB, read 22.87 -> 22.71 GB, longest task 107 -> 86 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1769 -> 1294 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.71 GB, longest task 43 -> 33 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -33,6 +33,8 @@ PLAIN = rf"\A[ -&(-\[\]-~[^\x00-\x7f{UNSEEN}]]+\z"
 LITERAL = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 # One escape within such a field, or the plain text up to the next one.
 ESCAPE_OR_TEXT = r"\\(?:x[0-9a-f]{2}|u[0-9a-f]{4}|U[0-9a-f]{8}|.)|[^\\]++"
+# A list literal whose fields are all in single quotes and have no escapes.
+PLAIN_LIST = r"\A\['[^'\\]*+(?:', '[^'\\]*+)*+'\]\z"
 
 
 def split_lines(text: Column) -> Column:
@@ -126,7 +128,10 @@ def parse_record(payload: Column) -> Column:
         return F.when(body.contains("\\"), F.array_join(F.transform(pieces, _unescape), "")).otherwise(body)
 
     fields = F.transform(F.regexp_extract_all(payload, F.lit(LITERAL), 0), field)
-    return F.when(payload.startswith("[") & payload.endswith("]"), fields).otherwise(F.array().cast("array<string>"))
+    # Most payloads have no escapes and are just cut between their fields.
+    plain = F.split(F.substring(payload, F.lit(3), F.length(payload) - 4), "', '", -1)
+    return F.when(payload.rlike(PLAIN_LIST), plain) \
+        .when(payload.startswith("[") & payload.endswith("]"), fields).otherwise(F.array().cast("array<string>"))
 
 
 def is_utf8(data: Column) -> Column:

@@ -46,23 +46,28 @@ def item_rows(files: DataFrame, items: str, *keep: str) -> DataFrame:
 
 
 def number_items(files: DataFrame, items: str, work_path: str, name: str = "file_name",
-                 stored: bool = False) -> DataFrame:
+                 stored: bool = False, counts: DataFrame | None = None) -> DataFrame:
     """Explode `items` (an array per file row) with a gapless seq in (name, position) order.
 
     The items are first written under `work_path` as parquet, so they are counted
     per file from a narrow column and the upstream work (decoding, parsing) is
     not repeated for the second pass. `stored` says that `files` is already such a
-    written table, made by `item_rows`.
+    written table, made by `item_rows`. Its items needn't be counted if `counts` has
+    each name once, with their number `n`.
     """
     base = files if stored else materialize(item_rows(files, items, name), f"{work_path}/items")
-    counts = base.groupBy(name).agg(F.count("pos").alias("n"))
+    counts = counts or base.groupBy(name).agg(F.count("pos").alias("n"))
     offsets = materialize(file_offsets(counts, f"{work_path}/counts", name), f"{work_path}/offsets")
     return base.where(F.col("pos").isNotNull()).join(offsets, name, "inner").select(
         (F.col("offset") + F.col("pos") + 1).alias("seq"), name, "item")
 
 
-def ordered_records(files: DataFrame, work_path: str, stored: bool = False, content: str = "fields") -> DataFrame:
-    """Valid records in replay order: seq, file_name, line_no and their `content`, which is fields unless stored otherwise."""
-    numbered = number_items(files, "valid", work_path, stored=stored)
+def ordered_records(files: DataFrame, work_path: str, stored: bool = False, content: str = "fields",
+                    counts: DataFrame | None = None) -> DataFrame:
+    """Valid records in replay order: seq, file_name, line_no and their `content`, which is fields unless stored otherwise.
+
+    `stored` and `counts` are those of `number_items`.
+    """
+    numbered = number_items(files, "valid", work_path, stored=stored, counts=counts)
     return numbered.select("seq", "file_name", F.col("item.line_no").alias("line_no"),
                            F.col(f"item.{content}").alias(content))

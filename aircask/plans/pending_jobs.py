@@ -97,9 +97,13 @@ def replay_text_export(spark: SparkSession, tables: str) -> DataFrame:
     return _read_back_text(spark, f"{folder}/text", f"{folder}/read_back")
 
 
-def replay_ledger(records: DataFrame, batch_id: int) -> DataFrame:
-    """Ledger rows for replayed files, counted from their `item_rows`: processed with its record count, or failed."""
-    files = records.groupBy("path", "file_name", "modified", "decoded").agg(F.count("pos").alias("n_records"))
+def count_records(records: DataFrame) -> DataFrame:
+    """Each replayed file with the number of its records, counted from their `item_rows`."""
+    return records.groupBy("path", "file_name", "modified", "decoded").agg(F.count("pos").alias("n_records"))
+
+
+def replay_ledger(files: DataFrame, batch_id: int) -> DataFrame:
+    """Ledger rows for replayed files, given by `count_records`: processed with its record count, or failed."""
     return files.select(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "path",
@@ -118,9 +122,12 @@ def _replay(deliveries: DataFrame, folder: str, batch_id: int) -> DataFrame:
     payload = F.struct("item.line_no", render_record(F.col("item.fields")).alias("payload"))
     records = materialize(item_rows(parsed, "valid", "path", "file_name", "modified", "decoded").withColumn("item", payload),
                           f"{folder}/snapshot")
-    replay = ordered_records(records, f"{folder}/numbering", stored=True, content="payload")
+    # Counted once, for both the sequence and the ledger.
+    files = materialize(count_records(records), f"{folder}/files")
+    counts = files.groupBy("file_name").agg(F.sum("n_records").alias("n"))
+    replay = ordered_records(records, f"{folder}/numbering", stored=True, content="payload", counts=counts)
     write_ordered_text(replay, "seq", "payload", f"{folder}/sink")
-    replay_ledger(records, batch_id).write.parquet(f"{folder}/ledger")
+    replay_ledger(files, batch_id).write.parquet(f"{folder}/ledger")
     return replay
 
 

@@ -35,13 +35,14 @@ def take_feed(spark: SparkSession, feed: str, out: str, max_files: int | None =
         .select(F.col("_metadata.file_path").alias("file_name"), F.posexplode(lines).alias("line_no", "payload")) \
         .select("file_name", (F.col("line_no") + 1).cast("long").alias("line_no"), "payload", parse_record(F.col("payload")).alias("fields"))
     is_reading = F.col("reason").isNull()
-    records = Q.check_readings(payloads).withColumn("kind", F.when(is_reading, "reading").otherwise("quarantine")) \
-        .withColumn("payload", F.when(~is_reading, F.col("payload")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/records/batch_id={batch_id}")
+        # The batch comes with its payloads parsed. In the stream itself, the filter on headers would parse them again.
+        records = Q.check_readings(batch).withColumn("kind", F.when(is_reading, "reading").otherwise("quarantine")) \
+            .withColumn("payload", F.when(~is_reading, F.col("payload")))
+        records.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/records/batch_id={batch_id}")
 
-    run_batches(records, f"{out}/checkpoint", write)
+    run_batches(payloads, f"{out}/checkpoint", write)
     return spark.read.schema(RECORD).parquet(f"{out}/records")
 
 

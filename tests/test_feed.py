@@ -44,6 +44,20 @@ def test_feed_gives_the_last_readings(spark, data_dir, which):
     assert_same(spark_rows(stream_jobs.feed_readings_stream(spark, folder)), expected, "feed")
 
 
+def test_payloads_are_parsed_before_they_are_checked(spark, monkeypatch):
+    plans, check = [], Q.check_readings
+
+    def checked(records):
+        plans.append(records._jdf.queryExecution().analyzed().toString())
+        return check(records)
+
+    monkeypatch.setattr(Q, "check_readings", checked)
+    folder = run_dir(spark, "feed-test")
+    write_ordered_text(spark.createDataFrame([(1, "['a']")], "seq long, payload string"), "seq", "payload", f"{folder}/feed")
+    assert take_feed(spark, f"{folder}/feed", f"{folder}/out").count() == 1
+    assert plans and not any("regexp_extract_all" in plan for plan in plans)
+
+
 def test_feed_in_small_batches(spark, odd):
     """The same feed in many files, a few in a batch, with nothing new on a second run."""
     folder = run_dir(spark, "feed-test")

@@ -62,6 +62,20 @@ def test_replay_numbering_runs_no_window_over_records(spark, sf001):
     assert "Window" not in text
 
 
+def test_replay_counts_its_records_once(spark, sf001, monkeypatch):
+    """The sequence is numbered by the counts that the ledger gives."""
+    given = []
+
+    def ordered(records, work, **options):
+        given.append(sorted((r.file_name, r.n) for r in options["counts"].collect()))
+        return ordered_records(records, work, **options)
+
+    monkeypatch.setattr(pending_jobs, "ordered_records", ordered)
+    folder = run_dir(spark, "replay-test")
+    pending_jobs.replay_to_feed(spark, sf001, folder)
+    assert given == [sorted((r.file_name, r.n_records) for r in spark.read.parquet(f"{folder}/ledger").collect())]
+
+
 def test_replay_returns_payloads_as_they_were_stored(spark, sf001):
     assert "transform(" not in plan(pending_jobs.pending_replay(spark, sf001))
 
