op9_katz: look up each word pair in one turn only, and copy less

Symptom: op9_katz spent a large part of its CPU time in Python, on work that it did twice or threw away.
Evidence: Timed on their own, both turns looked up every frequent pair. Each answer copied the counts and weights of its whole part, and packing arrays took most of its time for reordering bytes.
Fix: Each turn looks up and sums its own pairs. The entry for unknown keys is added once per part. Bytes are reordered by a faster copy, and pairs are counted by a faster sort.
Effect: at 0.6 GB of input CPU 859 -> 921 s, shuffle 3.39 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 5.84 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11670 -> 7985 s, shuffle 38.67 -> 38.72 GB, spill 0.00 -> 0.00 GB, read 47.09 -> 47.09 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 531 -> 516 s, shuffle 1.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -31,7 +31,7 @@ TOKENS_AT_ONCE = 500_000
 BYTES_AT_ONCE = 1 << 18
 TOKENS_IN_PART = 2_000_000
 MOST_PARTS = 1 << 16
-TURNS = 2
+TURNS = 2  # a power of 2
 ROTATED = 33
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -95,6 +95,12 @@ def _sums(keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"key": found, "n": n})
 
 
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings equal keys together, and where each key starts in that order."""
+    order = np.argsort(keys)
+    return order, np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+
+
 def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that brings the keys of each part together, the parts that have any, and where these start in that order."""
     mixed = keys.view(np.uint64) * np.uint64(_BASE) >> np.uint64(32)
@@ -106,7 +112,7 @@ def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def _packed(values: np.ndarray, starts) -> pa.Array:
     """The slices of an array of 8-byte numbers that begin at `starts`. Their first bytes stand together, and so on, to compress well."""
-    return pa.array([pa.compress(v.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    return pa.array([pa.compress(pa.py_buffer(v.view(np.uint8).reshape(-1, 8).T.copy()), "zstd", asbytes=True)
                      for v in np.split(values, starts[1:])[:len(starts)]], pa.binary())
 
 
@@ -134,12 +140,12 @@ def _gathered(batches) -> Iterator[pa.Table]:
 
 
 def _sorted(offers: list[list[np.ndarray]]) -> list[np.ndarray]:
-    """The keys, counts and weights of one part, in the order of the keys."""
+    """The keys, counts and weights of one part, in the order of the keys. Counts and weights end with those of no entry, 0."""
     if not offers:
-        return [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-    columns = [np.concatenate(column) for column in zip(*offers)]
-    order = np.argsort(columns[0])
-    return [column[order] for column in columns]
+        return [np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(1)]
+    keys, *values = (np.concatenate(column) for column in zip(*offers))
+    order = np.argsort(keys)
+    return [keys[order], *(np.append(column[order], 0) for column in values)]
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -268,8 +274,10 @@ def train(docs: DataFrame, share: float = SHARE) -> Model:
         for _, sizes, found in _tokenised(batches):
             _, second = f.codes(found)
             first = _before(second, sizes, f.end)
-            keys, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
-            first, second = first[at], second[at]
+            keys = pair_keys(first, second)
+            order, starts = _grouped(keys)
+            at, n = order[starts], np.diff(starts, append=len(keys))
+            keys, first, second = keys[at], first[at], second[at]
             # All pairs that end in the same rare word meet, which tells how often it occurs.
             order, part, starts = _dealt(np.where(second % 2, second, keys), f.parts)
             yield pa.RecordBatch.from_pydict({"part": part, **{name: _packed(v[order], starts) for name, v in
@@ -278,8 +286,7 @@ def train(docs: DataFrame, share: float = SHARE) -> Model:
     def add_pairs(packed: pa.Table) -> pa.Table:
         first, second, n = (np.concatenate([*map(_unpacked, packed[name])]) for name in ("first", "second", "n"))
         keys = pair_keys(first, second)
-        order = np.argsort(keys)
-        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        order, starts = _grouped(keys)
         n, at = np.add.reduceat(n[order], starts), order[starts]
         keys, first, second = keys[at], first[at], second[at]
         rare = second % 2 != 0
@@ -342,23 +349,25 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             owner = np.repeat(np.arange(len(ids)), sizes)
             places, codes = f.codes(keys)
             pairs = pair_keys(_before(codes, sizes, f.end), codes)
-            pair_places = _find(f.pairs, pairs)
-            word, pair = places >= 0, pair_places >= 0
-            settled = [np.zeros(4 * len(ids))]
+            # Rarer words and pairs are asked for in their parts, text by text. Each turn has its own.
+            keys = np.column_stack([keys, pairs])
+            rare = (keys >> 1 & TURNS - 1) == turn
+            own = np.flatnonzero(rare[:, 1])
+            pair_places = _find(f.pairs, pairs[own])
+            rare[own, 1] = pair_places < 0
+            rare[:, 0] &= places < 0
+            settled = np.zeros((4, len(ids)))
+            settled[3] = np.bincount(owner[own], np.append(f.pair_log, 0)[pair_places], len(ids))
             if turn == 0:
-                more = np.append(f.counts, 0)[places] + 1
-                base = np.where(word, np.log10(more / room), 0)
+                base = np.log10((f.counts + 1) / room)
                 # The words before the tokens of a text are its tokens again, as END is before the first and is the last.
-                log = base + np.append(f.backoff, 0)[places] + np.append(f.pair_log, 0)[pair_places]
-                settled = [sizes, *(np.bincount(owner, values, len(ids)) for values in (word & (more > 1), base, log))]
+                settled += [sizes, *(np.bincount(owner, np.append(values, 0)[places], len(ids))
+                                     for values in (f.counts > 0, base, base + f.backoff))]
             # What the frequent entries settle goes along with any part.
             yield pa.RecordBatch.from_pydict({
                 "part": np.array([sizes.sum() % parts], np.int32), "block": [block], "ids": _lists(ids, [0]), "owner": pa.nulls(1, pa.binary()),
                 "sizes": pa.nulls(1, pa.binary()), "keys": pa.nulls(1, pa.binary()),
-                "settled": _packed(np.concatenate(settled, dtype=float), [0])})
-            # Rarer words and pairs are asked for in their parts, text by text.
-            keys = np.column_stack([keys, pairs])
-            rare = ~np.column_stack([word, pair]) & ((keys >> 1) % TURNS == turn)
+                "settled": _packed(settled.ravel(), [0])})
             keys, owner = keys[rare], np.repeat(owner, 2)[rare.ravel()]
             order, part, starts = _dealt(keys, parts)
             owner = owner[order]
@@ -388,8 +397,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                     table = table or _sorted(offers)
                     keys, sizes = _unpacked(row["keys"]), _unpacked(row["sizes"])
                     at, word = _find(table[0], keys), keys % 2 != 0
-                    # Place -1 is that of no entry.
-                    seen, log = np.append(table[1], 0)[at], np.append(table[2], 0)[at]
+                    seen, log = table[1][at], table[2][at]
                     single = np.where(word, np.log10((seen + 1) / room), 0)
                     sums = _packed(np.concatenate([np.add.reduceat(v, np.cumsum(sizes) - sizes) for v in
                                                    ((word & (seen > 0)) * 1.0, single, single + log)]), [0])[0].as_py()
